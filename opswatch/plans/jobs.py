@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import cost
+from opswatch.operators import cost, performance
 from opswatch.sources.tables import Tables
 
 
@@ -79,3 +79,50 @@ def cost_forecast(spark: SparkSession, root: str) -> DataFrame:
 def cost_per_request(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return cost.cost_per_request(t.billing, t.prices, t.gateway)
+
+
+# ------------------------------------------------------------ performance
+
+
+def endpoint_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return performance.endpoint_metrics(Tables(spark, root).gateway)
+
+
+def endpoint_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return performance.endpoint_baseline(Tables(spark, root).gateway)
+
+
+def live_sla_status(spark: SparkSession, root: str) -> DataFrame:
+    return performance.live_sla_status(Tables(spark, root).gateway)
+
+
+def sla_violations(spark: SparkSession, root: str) -> DataFrame:
+    return performance.sla_violations(Tables(spark, root).gateway)
+
+
+def hourly_latency_trend(spark: SparkSession, root: str) -> DataFrame:
+    return performance.hourly_latency_trend(Tables(spark, root).gateway)
+
+
+def serving_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return performance.serving_rollup(Tables(spark, root).gateway)
+
+
+def token_usage_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return performance.token_usage_by_model(Tables(spark, root).gateway)
+
+
+def throughput_profile(spark: SparkSession, root: str) -> DataFrame:
+    return performance.throughput_profile(Tables(spark, root).gateway)
+
+
+def error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return performance.error_breakdown(Tables(spark, root).gateway)
+
+
+def sla_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return performance.sla_episodes(Tables(spark, root).gateway)
+
+
+def uptime(spark: SparkSession, root: str) -> DataFrame:
+    return performance.uptime(Tables(spark, root).gateway)
