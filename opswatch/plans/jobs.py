@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import cost, performance
+from opswatch.operators import cost, performance, quality
 from opswatch.sources.tables import Tables
 
 
@@ -126,3 +126,42 @@ def sla_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def uptime(spark: SparkSession, root: str) -> DataFrame:
     return performance.uptime(Tables(spark, root).gateway)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def quality_signals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_signals(Tables(spark, root).gateway)
+
+
+def quality_score(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_score(Tables(spark, root).gateway)
+
+
+def daily_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_quality(Tables(spark, root).gateway)
+
+
+def quality_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_baseline(Tables(spark, root).gateway)
+
+
+def quality_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_drift(Tables(spark, root).gateway)
+
+
+def live_quality_score(spark: SparkSession, root: str) -> DataFrame:
+    return quality.live_quality_score(Tables(spark, root).gateway)
+
+
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_trend(Tables(spark, root).gateway)
+
+
+def evaluation_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return quality.evaluation_scorecard(Tables(spark, root).scores)
+
+
+def evaluation_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.evaluation_drift(Tables(spark, root).scores)

@@ -95,7 +95,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.12g}")
     if isinstance(v, dt.datetime):
@@ -125,7 +125,15 @@ def rows_of_duck(con, sql):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, root: str, sql: str, ordered: bool = False):
@@ -136,4 +144,4 @@ def assert_same_rows(spark_df, root: str, sql: str, ordered: bool = False):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark  {g}\n duckdb {w}"
+        assert _close(g, w), f"first differing row:\n spark  {g}\n duckdb {w}"
