@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import cost, performance, quality
+from opswatch.operators import cost, performance, quality, workload
 from opswatch.sources.tables import Tables
 
 
@@ -165,3 +165,30 @@ def evaluation_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluation_drift(spark: SparkSession, root: str) -> DataFrame:
     return quality.evaluation_drift(Tables(spark, root).scores)
+
+
+# ---------------------------------------------------------- query workload
+
+
+def expensive_queries(spark: SparkSession, root: str) -> DataFrame:
+    return workload.expensive_queries(Tables(spark, root).history)
+
+
+def query_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return workload.query_patterns(Tables(spark, root).history)
+
+
+def failed_queries(spark: SparkSession, root: str) -> DataFrame:
+    return workload.failed_queries(Tables(spark, root).history)
+
+
+def top_query_users(spark: SparkSession, root: str) -> DataFrame:
+    return workload.top_query_users(Tables(spark, root).history)
+
+
+def query_costs(spark: SparkSession, root: str) -> DataFrame:
+    return workload.query_costs(Tables(spark, root).history)
+
+
+def query_advice(spark: SparkSession, root: str) -> DataFrame:
+    return workload.query_advice(Tables(spark, root).history)
