@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import cost, performance, quality, workload
+from opswatch.operators import cost, performance, quality, security, workload
 from opswatch.sources.tables import Tables
 
 
@@ -192,3 +192,46 @@ def query_costs(spark: SparkSession, root: str) -> DataFrame:
 
 def query_advice(spark: SparkSession, root: str) -> DataFrame:
     return workload.query_advice(Tables(spark, root).history)
+
+
+# --------------------------------------------------------------- security
+
+
+def failed_logins(spark: SparkSession, root: str) -> DataFrame:
+    return security.failed_logins(Tables(spark, root).audit)
+
+
+def permission_changes(spark: SparkSession, root: str) -> DataFrame:
+    return security.permission_changes(Tables(spark, root).audit)
+
+
+def token_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return security.token_bursts(Tables(spark, root).audit)
+
+
+def high_volume_actions(spark: SparkSession, root: str) -> DataFrame:
+    return security.high_volume_actions(Tables(spark, root).audit)
+
+
+def sensitive_actions(spark: SparkSession, root: str) -> DataFrame:
+    return security.sensitive_actions(Tables(spark, root).audit)
+
+
+def security_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    return security.security_risk_score(security.security_monitor_rows(Tables(spark, root).audit))
+
+
+def fallback_security_alert(spark: SparkSession, root: str) -> DataFrame:
+    return security.fallback_security_alert(Tables(spark, root).audit)
+
+
+def suspicious_ips(spark: SparkSession, root: str) -> DataFrame:
+    return security.suspicious_ips(Tables(spark, root).audit)
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    return security.user_activity(Tables(spark, root).audit)
+
+
+def action_volume_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return security.action_volume_vs_baseline(Tables(spark, root).audit)
