@@ -121,6 +121,17 @@ def z_score(value: Column, mean: Column, std: Column) -> Column:
     return F.try_divide(value - mean, std)
 
 
+# Scores are compared with a margin far below any meaningful difference, so a
+# value exactly on a threshold (such as z = -2 from integer counts) is judged
+# the same whatever order the engine summed in.
+SCORE_EPS = 1e-9
+
+
+def beyond(score: Column, threshold: float) -> Column:
+    """``abs(score) > threshold``, treating values within SCORE_EPS of it as on it."""
+    return F.abs(score) > F.lit(float(threshold) + SCORE_EPS)
+
+
 def deviation_pct(value: Column, mean: Column) -> Column:
     """100 x (value - mean) / mean; null when the mean is 0."""
     return F.try_divide((value - mean) * F.lit(100.0), mean)

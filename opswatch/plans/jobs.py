@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import cost, performance, quality, security, workload
+from opswatch.operators import anomaly, cost, performance, quality, security, workload
 from opswatch.sources.tables import Tables
 
 
@@ -235,3 +235,37 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def action_volume_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     return security.action_volume_vs_baseline(Tables(spark, root).audit)
+
+
+# -------------------------------------------------------------- anomalies
+
+
+def cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.cost_anomalies(Tables(spark, root).billing)
+
+
+def latency_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.latency_anomalies(Tables(spark, root).gateway)
+
+
+def error_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.error_spikes(Tables(spark, root).gateway)
+
+
+def audit_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.audit_volume_anomalies(Tables(spark, root).audit)
+
+
+def all_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return anomaly.all_anomalies(t.billing, t.gateway, t.audit)
+
+
+def correlate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return anomaly.correlate_anomalies(anomaly.all_anomalies(t.billing, t.gateway, t.audit))
+
+
+def rolling_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return anomaly.rolling_anomalies(t.billing, t.gateway, t.scores)
