@@ -600,3 +600,38 @@ SELECT {_AS_OF} AS run_timestamp, analysis_type, agent_name, CAST(ROUND(cur * 0.
          AS cost_change_pct
 FROM rows
 """
+
+AGENT_COST_BREAKDOWN_SQL = _PRICED + f""",
+g AS (
+  SELECT agent_name, sku_name,
+         CAST(COALESCE(ROUND(SUM(line_cost) FILTER (WHERE usage_date BETWEEN DATE '2026-12-25' AND DATE '2026-12-31'
+                                               AND usage_start_time <= {_AS_OF}), 2), 0) AS DECIMAL(28,2)) AS current_cost,
+         CAST(COALESCE(ROUND(SUM(line_cost) FILTER (WHERE usage_date BETWEEN DATE '2026-12-18' AND DATE '2026-12-24'), 2), 0)
+              AS DECIMAL(28,2)) AS previous_cost
+  FROM priced
+  WHERE (usage_date BETWEEN DATE '2026-12-25' AND DATE '2026-12-31' AND usage_start_time <= {_AS_OF})
+     OR usage_date BETWEEN DATE '2026-12-18' AND DATE '2026-12-24'
+  GROUP BY 1, 2)
+SELECT agent_name, sku_name, current_cost, previous_cost,
+       CAST(current_cost * 100 AS DOUBLE) / NULLIF(CAST(SUM(current_cost) OVER () AS DOUBLE), 0) AS share_pct,
+       CAST(rank() OVER (ORDER BY current_cost DESC) AS INTEGER) AS cost_rank,
+       CAST((current_cost - previous_cost) * 100 AS DOUBLE) / NULLIF(CAST(previous_cost AS DOUBLE), 0) AS change_pct
+FROM g
+"""
+
+DAILY_SPEND_PROFILE_SQL = _PRICED + f""",
+d AS (
+  SELECT agent_name, usage_date, COALESCE(CAST(SUM(line_cost) AS DOUBLE), 0) AS cost FROM priced
+  WHERE usage_date BETWEEN DATE '2026-12-25' AND DATE '2026-12-31' AND usage_start_time <= {_AS_OF}
+    AND agent_name IS NOT NULL
+  GROUP BY 1, 2),
+f AS (
+  SELECT a.agent_name, CAST(day AS DATE) AS usage_date, COALESCE(d.cost, 0) AS cost
+  FROM (SELECT DISTINCT agent_name FROM d) a
+  CROSS JOIN generate_series(DATE '2026-12-25', DATE '2026-12-31', INTERVAL 1 DAY) t(day)
+  LEFT JOIN d ON d.agent_name = a.agent_name AND d.usage_date = CAST(t.day AS DATE))
+SELECT agent_name, SUM(cost) AS total_cost, SUM(cost) / 7.0 AS avg_daily_cost,
+       arg_min(usage_date, (-cost, usage_date)) AS peak_date, MAX(cost) AS peak_cost,
+       arg_min(usage_date, (cost, usage_date)) AS low_date, MIN(cost) AS low_cost
+FROM f GROUP BY 1
+"""

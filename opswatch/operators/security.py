@@ -388,3 +388,9 @@ SELECT action_name, COUNT(*) FILTER (WHERE CAST(event_time AS DATE) = DATE '2026
          > 2 * (COUNT(*) FILTER (WHERE CAST(event_time AS DATE) < DATE '2026-12-31') / 7.0) AS alert
 FROM {_da(f"event_time >= TIMESTAMPTZ '2026-12-24 00:00:00+00' AND event_time <= {q.AS_OF}")} GROUP BY 1
 """
+
+FALLBACK_SECURITY_ALERT_SQL = f"""
+SELECT {q.AS_OF} AS run_timestamp, 'MEDIUM' AS severity, 'security_scan' AS alert_type, 'system' AS user_name,
+       '{SCAN_DESCRIPTION}' AS description
+WHERE EXISTS ({FAILED_LOGINS_SQL}) OR EXISTS ({HIGH_VOLUME_ACTIONS_SQL}) OR EXISTS ({SENSITIVE_ACTIONS_SQL})
+"""

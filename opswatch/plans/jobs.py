@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import anomaly, cost, performance, quality, security, workload
+from opswatch.operators import anomaly, cost, history, performance, quality, security, workload
 from opswatch.sources.tables import Tables
 
 
@@ -269,3 +269,59 @@ def correlate_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def rolling_anomalies(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return anomaly.rolling_anomalies(t.billing, t.gateway, t.scores)
+
+
+# ------------------------------------------------------- result history
+
+
+def latest_performance_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.latest_performance_run(Tables(spark, root).performance_results)
+
+
+def latest_cost_summary(spark: SparkSession, root: str) -> DataFrame:
+    return history.latest_cost_summary(Tables(spark, root).cost_results)
+
+
+def recent_security_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return history.recent_security_alerts(Tables(spark, root).security_results)
+
+
+def recent_cost_findings(spark: SparkSession, root: str) -> DataFrame:
+    return history.recent_cost_findings(Tables(spark, root).cost_results)
+
+
+def open_sla_violations(spark: SparkSession, root: str) -> DataFrame:
+    return history.open_sla_violations(Tables(spark, root).performance_results)
+
+
+def critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return history.critical_alerts(Tables(spark, root).security_results)
+
+
+def anomaly_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return history.anomaly_run_summary(Tables(spark, root).anomaly_results)
+
+
+def alert_counts(spark: SparkSession, root: str) -> DataFrame:
+    return history.alert_counts(Tables(spark, root).security_results)
+
+
+def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return history.anomaly_counts(Tables(spark, root).anomaly_results)
+
+
+def top_recent_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return history.top_recent_alerts(Tables(spark, root).security_results)
+
+
+def recent_anomaly_sample(spark: SparkSession, root: str) -> DataFrame:
+    return history.recent_anomaly_sample(Tables(spark, root).anomaly_results)
+
+
+def priority_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.priority_alerts(t.performance_results, t.security_results, t.anomaly_results)
+
+
+def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.anomaly_history(Tables(spark, root).anomaly_results)

@@ -22,6 +22,8 @@ ORACLES = [
     (jobs.cost_per_request, cost.COST_PER_REQUEST_SQL, False),
     (jobs.budget_projection, cost.BUDGET_PROJECTION_SQL, False),
     (jobs.cost_forecast, cost.COST_FORECAST_SQL, False),
+    (jobs.agent_cost_breakdown, cost.AGENT_COST_BREAKDOWN_SQL, False),
+    (jobs.daily_spend_profile, cost.DAILY_SPEND_PROFILE_SQL, False),
 ]
 
 

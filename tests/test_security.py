@@ -22,6 +22,7 @@ ORACLES = [
     (jobs.suspicious_ips, security.SUSPICIOUS_IPS_SQL),
     (jobs.user_activity, security.USER_ACTIVITY_SQL),
     (jobs.action_volume_vs_baseline, security.ACTION_VOLUME_VS_BASELINE_SQL),
+    (jobs.fallback_security_alert, security.FALLBACK_SECURITY_ALERT_SQL),
 ]
 IDS = [j.__name__ for j, _ in ORACLES]
 
