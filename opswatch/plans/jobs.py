@@ -10,9 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opswatch.operators import anomaly, cost, history, performance, quality, security, workload
+from opswatch.plans import monitors
+from opswatch.session import state_root
 from opswatch.sources.tables import Tables
 
 
+def results_root(spark: SparkSession) -> str:
+    """Where the monitors keep their result tables: under the shared state root."""
+    return f"{state_root(spark)}/results"
+
+
 # ------------------------------------------------------------------- cost
 
 
@@ -325,3 +332,45 @@ def priority_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
     return history.anomaly_history(Tables(spark, root).anomaly_results)
+
+
+# --------------------------------------------------------------- monitors
+
+
+def cost_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_cost_monitor(Tables(spark, root), results_root(spark))
+
+
+def performance_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_performance_monitor(Tables(spark, root), results_root(spark))
+
+
+def quality_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_quality_monitor(Tables(spark, root), results_root(spark))
+
+
+def query_workload_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_query_workload_monitor(Tables(spark, root), results_root(spark))
+
+
+def security_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_security_monitor(Tables(spark, root), results_root(spark))
+
+
+def anomaly_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_anomaly_monitor(Tables(spark, root), results_root(spark))
+
+
+def setup_readiness_check(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.setup_readiness_check(spark, Tables(spark, root), results_root(spark))
+
+
+def chat_log_append(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.append_chat_log(Tables(spark, root).conversations, results_root(spark))
+
+
+def drifting_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints the latest quality run flags as drifting (the success-rate
+    monitor never flags drift, so this is empty unless a reply says so)."""
+    rows = quality.quality_monitor_rows(Tables(spark, root).gateway)
+    return rows.filter("drift_detected").select("run_timestamp", "endpoint_name", "overall_score", "drift_detected")
