@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import anomaly, cost, history, performance, quality, security, workload
+from opswatch.operators import anomaly, cost, history, performance, quality, replies, security, workload
 from opswatch.plans import monitors
 from opswatch.session import state_root
 from opswatch.sources.tables import Tables
@@ -374,3 +374,39 @@ def drifting_endpoints(spark: SparkSession, root: str) -> DataFrame:
     monitor never flags drift, so this is empty unless a reply says so)."""
     rows = quality.quality_monitor_rows(Tables(spark, root).gateway)
     return rows.filter("drift_detected").select("run_timestamp", "endpoint_name", "overall_score", "drift_detected")
+
+
+# ---------------------------------------------------------------- replies
+
+
+def extract_reply_json(spark: SparkSession, root: str) -> DataFrame:
+    return replies.extract_reply_json(Tables(spark, root).replies)
+
+
+def cost_reply_rows(spark: SparkSession, root: str) -> DataFrame:
+    return replies.cost_reply_rows(Tables(spark, root).replies)
+
+
+def performance_reply_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replies.performance_reply_rows(t.replies, t.gateway)
+
+
+def quality_reply_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replies.quality_reply_rows(t.replies, t.gateway)
+
+
+def query_reply_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replies.query_reply_rows(t.replies, t.history)
+
+
+def security_reply_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replies.security_reply_rows(t.replies, t.audit)
+
+
+def anomaly_reply_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replies.anomaly_reply_rows(t.replies, t.billing, t.gateway)
