@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opswatch.functions import sqltext as q
-from opswatch.functions.common import is_error, rounded_ratio, ratio, ts_lit, utc
+from opswatch.functions.common import is_error, ratio, rounded_ratio, sized_broadcast, ts_lit, utc
 from opswatch.functions.windows import Anchors, anchored
 from opswatch.settings import DEFAULT_AS_OF, SLA, SlaLimits
 
@@ -550,3 +550,63 @@ SELECT e.endpoint_name, CAST(COALESCE(down_hours, 0) AS BIGINT) AS down_hours,
        CAST(COALESCE(incidents, 0) AS BIGINT) AS incidents, 100.0 * (720 - COALESCE(down_hours, 0)) / 720.0 >= 99.9 AS meets_target
 FROM (SELECT DISTINCT endpoint_name FROM h) e LEFT JOIN agg USING (endpoint_name)
 """
+
+
+# --------------------------------------------------------- approximations
+
+
+def approx_latency_percentiles(gateway: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Daily p50/p95/p99 latency per endpoint from a mergeable sketch.
+
+    ``percentile_approx`` returns an actual latency whose rank is within
+    n / accuracy of the exact rank, in a fixed-size buffer per group, so a
+    hot endpoint-day costs no more memory than a quiet one.
+    """
+    return (
+        gateway.dropDuplicates(["request_id"])
+        .groupBy(F.to_date("event_time").alias("event_date"), "endpoint_name")
+        .agg(
+            F.count(F.lit(1)).alias("request_count"),
+            F.count("latency_ms").alias("_n"),
+            F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("_p"),
+        )
+        .filter(F.col("_n") > 0)
+        .select(
+            "event_date",
+            "endpoint_name",
+            "request_count",
+            F.col("_p")[0].alias("p50_latency_ms"),
+            F.col("_p")[1].alias("p95_latency_ms"),
+            F.col("_p")[2].alias("p99_latency_ms"),
+        )
+    )
+
+
+def approx_distinct_requesters(gateway: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Daily distinct requesters per endpoint, within 5% of the true count.
+
+    A HyperLogLog++ sketch (relative standard deviation ``rsd``) sizes every
+    group in one pass.  Below ``exact_below`` distinct values a sketch can
+    be off by one, which is more than 5% of a small count, so those groups
+    alone are counted exactly: their rows are picked by a semi join and
+    deduplicated per (group, requester) before the shuffle.  Large groups
+    keep the sketch, whose error there is far inside the bound.
+    """
+    keys = ["event_date", "endpoint_name"]
+    base = gateway.select(F.to_date("event_time").alias("event_date"), "endpoint_name", "request_id", "requester")
+    sketch = base.groupBy(*keys).agg(
+        F.countDistinct("request_id").alias("request_count"),
+        F.approx_count_distinct("requester", rsd).alias("_estimate"),
+    )
+    small = sized_broadcast(sketch.filter(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys]))
+    on_small = F.col("event_date").eqNullSafe(F.col("_s_event_date")) & F.col("endpoint_name").eqNullSafe(F.col("_s_endpoint_name"))
+    exact = (
+        base.join(small, on_small, "left_semi")
+        .groupBy(*keys)
+        .agg(F.countDistinct("requester").alias("_exact"))
+        .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact")
+    )
+    on_exact = F.col("event_date").eqNullSafe(F.col("_x_event_date")) & F.col("endpoint_name").eqNullSafe(F.col("_x_endpoint_name"))
+    return sketch.join(exact, on_exact, "left").select(
+        *keys, "request_count", F.coalesce(F.col("_exact"), F.col("_estimate")).alias("distinct_requesters")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import anomaly, cost, history, performance, quality, replies, security, workload
+from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
 from opswatch.plans import monitors
 from opswatch.session import state_root
 from opswatch.sources.tables import Tables
@@ -410,3 +410,24 @@ def security_reply_rows(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_reply_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return replies.anomaly_reply_rows(t.replies, t.billing, t.gateway)
+
+
+# ------------------------------------------------- sketches and enrichment
+
+
+def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return performance.approx_latency_percentiles(Tables(spark, root).gateway)
+
+
+def approx_distinct_requesters(spark: SparkSession, root: str) -> DataFrame:
+    return performance.approx_distinct_requesters(Tables(spark, root).gateway)
+
+
+def gateway_with_workspace(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return enrich.with_workspace(t.gateway, t.workspaces)
+
+
+def agent_health(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.agent_health(t.gateway, t.billing, t.prices)
