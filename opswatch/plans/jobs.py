@@ -7,14 +7,27 @@ These are the entry points a scheduler or a notebook calls.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
 from opswatch.plans import monitors
+from opswatch.streaming import ingest as ingest_jobs
+from opswatch.streaming import jobs as streams
 from opswatch.session import state_root
 from opswatch.sources.tables import Tables
 
 
+def stream_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+    """Output table and checkpoint of a streaming job over ``root``.  The
+    same job over the same source always gets the same folders, so a rerun
+    resumes from its checkpoint instead of starting over."""
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    base = f"{state_root(spark)}/streams/{job}-{tag}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
 def results_root(spark: SparkSession) -> str:
     """Where the monitors keep their result tables: under the shared state root."""
     return f"{state_root(spark)}/results"
@@ -431,3 +444,69 @@ def gateway_with_workspace(spark: SparkSession, root: str) -> DataFrame:
 def agent_health(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.agent_health(t.gateway, t.billing, t.prices)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_sla(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "stream_sla", root)
+    streams.run_stream_sla(spark, root, out, ck)
+    return streams.sla_table(out).read(spark)
+
+
+def stream_security_bursts(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "stream_security_bursts", root)
+    streams.run_stream_security_bursts(spark, root, out, ck)
+    return streams.read_security_bursts(spark, out)
+
+
+def stream_audit_watch(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "stream_audit_watch", root)
+    streams.run_stream_audit_watch(spark, root, out, ck)
+    return streams.read_audit_watch(spark, out)
+
+
+def stream_spikes(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "stream_spikes", root)
+    streams.run_stream_spikes(spark, root, out, ck)
+    return streams.read_spikes(spark, out)
+
+
+def stream_latency_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "stream_latency_anomalies", root)
+    streams.run_stream_latency_anomalies(spark, root, out, ck)
+    return streams.read_latency_anomalies(spark, out)
+
+
+def stream_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "stream_daily_usage", root)
+    streams.run_stream_daily_usage(spark, root, out, ck)
+    return streams.daily_table(out).read(spark)
+
+
+# -------------------------------------------------------------- ingestion
+
+
+def ingest_gateway_usage(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "ingest_gateway_usage", root)
+    ingest_jobs.ingest_gateway_usage(spark, root, out, f"{out}_quarantine", ck)
+    return spark.read.schema(ingest_jobs.GATEWAY_CLEAN).parquet(out).select(*ingest_jobs.GATEWAY_CLEAN.fieldNames())
+
+
+def ingest_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "ingest_audit_log", root)
+    ingest_jobs.ingest_audit_log(spark, root, out, f"{out}_quarantine", ck)
+    return spark.read.schema(ingest_jobs.AUDIT_CLEAN).parquet(out).select(*ingest_jobs.AUDIT_CLEAN.fieldNames())
+
+
+def ingest_billing_usage(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "ingest_billing_usage", root)
+    ingest_jobs.ingest_billing_usage(spark, root, out, f"{out}_quarantine", ck)
+    return ingest_jobs.billing_table(out).read(spark)
+
+
+def upsert_query_history(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = stream_dirs(spark, "upsert_query_history", root)
+    ingest_jobs.upsert_query_history(spark, root, out, ck)
+    return ingest_jobs.statement_table(out).read(spark)
