@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opswatch.functions import sqltext as q
-from opswatch.functions.common import dates_between, day_of, is_error, rank_of, ratio, since, ts_lit
+from opswatch.functions.common import date_lit, dates_between, day_of, is_error, rank_of, ratio, since, ts_lit
 from opswatch.operators.cost import priced_records
 from opswatch.settings import DEFAULT_AS_OF, SLA, SlaLimits
 
@@ -152,3 +152,160 @@ SELECT endpoint_name, avg_latency_ms, error_rate, quality_score, cost_7d,
             ELSE own END AS status
 FROM s
 """
+
+
+# -------------------------------------------------------- row bundles
+
+
+def as_json_rows(df: DataFrame, label_cols: dict[str, str]) -> DataFrame:
+    """Each row as one JSON object (ISO timestamps), tagged with labels."""
+    body = F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "dateFormat": "yyyy-MM-dd"})
+    return df.select(*[F.lit(v).alias(k) for k, v in label_cols.items()], body.alias("row_json"))
+
+
+def bundle(parts: list[tuple[dict[str, str], DataFrame]]) -> DataFrame:
+    """Labelled JSON rows of several result sets, as one DataFrame."""
+    out = None
+    for labels, df in parts:
+        rows = as_json_rows(df, labels)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def sections_text(rows: DataFrame, group: list[str], order_col: str, max_rows: int, empty_text: Column) -> DataFrame:
+    """Per group: the row count, and the JSON text of its first ``max_rows``
+    rows as a JSON array.  ``row_number() <= max_rows`` lets Spark keep only
+    that many rows per group before the shuffle; the count is a partial
+    aggregate, so no group is ever gathered whole."""
+    from pyspark.sql import Window
+
+    first = Window.partitionBy(*group).orderBy(order_col)
+    shown = (
+        rows.withColumn("_rn", F.row_number().over(first))
+        .filter(F.col("_rn") <= max_rows)
+        .groupBy(*group)
+        .agg(F.array_sort(F.collect_list(F.struct("_rn", "row_json"))).alias("_rows"))
+    )
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("row_count"))
+    joined = counts.join(shown, group, "left")
+    text = F.concat(F.lit("["), F.concat_ws(",", F.transform("_rows", lambda r: r["row_json"])), F.lit("]"))
+    return joined.select(*group, "row_count", F.when(F.col("row_count") > 0, text).otherwise(empty_text).alias("json_text"))
+
+
+# ------------------------------------------------------ period comparison
+
+PERIOD_MODES = ("day_over_day", "week_over_week", "today_vs_7d_mean", "weekday_vs_weekend")
+# Metrics summed over a period; the others are ratios of summed parts.
+ADDITIVE = ("cost", "requests", "anomalies")
+
+
+def daily_platform_metrics(
+    gateway: DataFrame, billing: DataFrame, prices: DataFrame, scores: DataFrame, anomaly_results: DataFrame, as_of: datetime
+) -> DataFrame:
+    """(metric, day, num, den) per UTC day up to ``as_of`` over the last 28
+    days; a period's value is sum(num) / sum(den) for ratios and sum(num)
+    for additive metrics, so periods aggregate exactly."""
+    from opswatch.operators.quality import SCORES
+
+    d = day_of(as_of)
+    first = d - timedelta(days=27)
+    start = datetime(first.year, first.month, first.day, tzinfo=as_of.tzinfo)
+    req = (
+        gateway.filter((F.col("event_time") >= ts_lit(start)) & (F.col("event_time") <= ts_lit(as_of)))
+        .dropDuplicates(["request_id"])
+        .groupBy(F.to_date("event_time").alias("day"))
+        .agg(
+            F.sum("latency_ms").cast("double").alias("lat_sum"),
+            F.count("latency_ms").cast("double").alias("lat_n"),
+            F.count_if(is_error()).cast("double").alias("errors"),
+            F.count(F.lit(1)).cast("double").alias("requests"),
+        )
+    )
+    requests = req.select(
+        "day",
+        F.expr(
+            "stack(3, 'latency_ms', lat_sum, lat_n, 'error_rate', errors, requests, 'requests', requests, CAST(1.0 AS DOUBLE))"
+            " AS (metric, num, den)"
+        ),
+    )
+    spend = (
+        priced_records(billing.filter(dates_between("usage_date", first, d) & (F.col("usage_start_time") <= ts_lit(as_of))), prices)
+        .groupBy(F.col("usage_date").alias("day"))
+        .agg(F.coalesce(F.sum("line_cost").cast("double"), F.lit(0.0)).alias("num"))
+        .select(F.lit("cost").alias("metric"), "day", "num", F.lit(1.0).alias("den"))
+    )
+    found = (
+        anomaly_results.filter((F.col("run_timestamp") >= ts_lit(start)) & (F.col("run_timestamp") <= ts_lit(as_of)))
+        .groupBy(F.to_date("run_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).cast("double").alias("num"))
+        .select(F.lit("anomalies").alias("metric"), "day", "num", F.lit(1.0).alias("den"))
+    )
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in SCORES), F.lit(0.0))
+    present = sum((F.col(c).isNotNull().cast("int") for c in SCORES), F.lit(0))
+    judged = (
+        scores.filter((F.col("eval_time") >= ts_lit(start)) & (F.col("eval_time") <= ts_lit(as_of)))
+        .dropDuplicates(["eval_id"])
+        .withColumn("_m", F.try_divide(total, present.cast("double")))
+        .filter(F.col("_m").isNotNull())
+        .groupBy(F.to_date("eval_time").alias("day"))
+        .agg(F.sum("_m").alias("num"), F.count(F.lit(1)).cast("double").alias("den"))
+        .select(F.lit("quality").alias("metric"), "day", "num", "den")
+    )
+    return requests.unionByName(spend).unionByName(found).unionByName(judged)
+
+
+def period_comparison(
+    gateway: DataFrame,
+    billing: DataFrame,
+    prices: DataFrame,
+    scores: DataFrame,
+    anomaly_results: DataFrame,
+    as_of: datetime = DEFAULT_AS_OF,
+    modes: tuple[str, ...] = PERIOD_MODES,
+) -> DataFrame:
+    """Platform metrics in a current period against a comparison period.
+
+    day_over_day: today against yesterday; week_over_week: the last 7 days
+    against the 7 before; today_vs_7d_mean: today against the daily mean of
+    the previous 7 days; weekday_vs_weekend: over 28 days, the mean weekday
+    against the mean weekend day (additive metrics per day).
+    """
+    daily = daily_platform_metrics(gateway, billing, prices, scores, anomaly_results, as_of)
+    d = day_of(as_of)
+    back = F.datediff(date_lit(d), F.col("day"))
+    weekend = F.dayofweek("day").isin(1, 7)
+    rules = {
+        "day_over_day": (back == 0, back == 1, False),
+        "week_over_week": (back <= 6, (back >= 7) & (back <= 13), False),
+        "today_vs_7d_mean": (back == 0, (back >= 1) & (back <= 7), True),
+        "weekday_vs_weekend": (~weekend, weekend, True),
+    }
+    out = None
+    for mode in modes:
+        cur, cmp, per_day = rules[mode]
+        agg = daily.groupBy("metric").agg(
+            F.sum(F.when(cur, F.col("num"))).alias("cn"),
+            F.sum(F.when(cur, F.col("den"))).alias("cd"),
+            F.countDistinct(F.when(cur, F.col("day"))).alias("c_days"),
+            F.sum(F.when(cmp, F.col("num"))).alias("pn"),
+            F.sum(F.when(cmp, F.col("den"))).alias("pd"),
+            F.countDistinct(F.when(cmp, F.col("day"))).alias("p_days"),
+        )
+        additive = F.col("metric").isin(*ADDITIVE)
+        cur_days = {"day_over_day": 1, "week_over_week": 7, "today_vs_7d_mean": 1}.get(mode)
+        cmp_days = {"day_over_day": 1, "week_over_week": 7, "today_vs_7d_mean": 7}.get(mode)
+        c_div = F.lit(float(cur_days)) if (per_day and cur_days) else (F.col("c_days").cast("double") if per_day else F.lit(1.0))
+        p_div = F.lit(float(cmp_days)) if (per_day and cmp_days) else (F.col("p_days").cast("double") if per_day else F.lit(1.0))
+        current = F.when(additive, F.try_divide(F.coalesce("cn", F.lit(0.0)), c_div)).otherwise(F.try_divide(F.col("cn"), F.col("cd")))
+        previous = F.when(additive, F.try_divide(F.coalesce("pn", F.lit(0.0)), p_div)).otherwise(F.try_divide(F.col("pn"), F.col("pd")))
+        rows = agg.select(
+            F.lit(mode).alias("mode"),
+            "metric",
+            current.alias("current_value"),
+            previous.alias("comparison_value"),
+        ).withColumn(
+            "change_pct",
+            F.try_divide(F.lit(100.0) * (F.col("current_value") - F.col("comparison_value")), F.col("comparison_value")),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
-from opswatch.plans import monitors
+from opswatch.plans import monitors, prompts
 from opswatch.streaming import ingest as ingest_jobs
 from opswatch.streaming import jobs as streams
 from opswatch.session import state_root
@@ -510,3 +510,31 @@ def upsert_query_history(spark: SparkSession, root: str) -> DataFrame:
     out, ck = stream_dirs(spark, "upsert_query_history", root)
     ingest_jobs.upsert_query_history(spark, root, out, ck)
     return ingest_jobs.statement_table(out).read(spark)
+
+
+# ------------------------------------------------- prompts and dashboards
+
+
+def evidence_pack(spark: SparkSession, root: str) -> DataFrame:
+    return prompts.evidence_pack(spark, Tables(spark, root))
+
+
+def chat_context(spark: SparkSession, root: str) -> DataFrame:
+    return prompts.chat_context(spark, Tables(spark, root))
+
+
+def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
+    return prompts.dashboard_overview(Tables(spark, root))
+
+
+def dashboard_sections(spark: SparkSession, root: str) -> DataFrame:
+    return prompts.dashboard_sections(Tables(spark, root))
+
+
+def training_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return prompts.training_pairs(spark, Tables(spark, root))
+
+
+def period_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.period_comparison(t.gateway, t.billing, t.prices, t.scores, t.anomaly_results)
