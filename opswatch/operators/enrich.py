@@ -21,7 +21,7 @@ def with_workspace(requests: DataFrame, workspaces: DataFrame) -> DataFrame:
     )
     return (
         requests.select("request_id", "workspace_id", "endpoint_name")
-        .dropDuplicates(["request_id"])
+        .dropDuplicates(["request_id", "endpoint_name"])
         .join(dim, "workspace_id", "left")
         .select("request_id", "workspace_id", "endpoint_name", "workspace_name", "workspace_url")
     )

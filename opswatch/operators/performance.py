@@ -16,8 +16,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opswatch.settings import GATEWAY_COPIES
 from opswatch.functions import sqltext as q
-from opswatch.functions.common import is_error, ratio, rounded_ratio, sized_broadcast, ts_lit, utc
+from opswatch.functions.common import is_error, ratio, rounded_ratio, ts_lit, utc
 from opswatch.functions.windows import Anchors, anchored
 from opswatch.settings import DEFAULT_AS_OF, SLA, SlaLimits
 
@@ -42,7 +43,7 @@ def request_aggs(percentiles=(0.5, 0.95, 0.99)) -> list[Column]:
 
 
 def _requests(gateway: DataFrame, anchors: Anchors, span: timedelta, **kw) -> DataFrame:
-    return anchored(gateway, "event_time", anchors, span, copies_of=["request_id"], **kw)
+    return anchored(gateway, "event_time", anchors, span, copies_of=GATEWAY_COPIES, **kw)
 
 
 def _drop_anchor(df: DataFrame, anchors: Anchors) -> DataFrame:
@@ -236,7 +237,7 @@ def hourly_latency_trend(gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
 def serving_rollup(gateway: DataFrame) -> DataFrame:
     """The hourly serving table over all requests, per endpoint and model."""
     return (
-        gateway.dropDuplicates(["request_id"])
+        gateway.dropDuplicates(list(GATEWAY_COPIES))
         .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "endpoint_name", "destination_name")
         .agg(
             *request_aggs(),
@@ -340,7 +341,7 @@ def _hourly_health(gateway: DataFrame, as_of: datetime) -> DataFrame:
     return (
         gateway.filter(F.col("event_time") <= ts_lit(as_of))
         .filter(F.col("endpoint_name").isNotNull())
-        .dropDuplicates(["request_id"])
+        .dropDuplicates(list(GATEWAY_COPIES))
         .groupBy("endpoint_name", F.date_trunc("hour", "event_time").alias("hour_start"))
         .agg(*request_aggs(percentiles=(0.95,)))
     )
@@ -563,7 +564,7 @@ def approx_latency_percentiles(gateway: DataFrame, accuracy: int = 10_000) -> Da
     hot endpoint-day costs no more memory than a quiet one.
     """
     return (
-        gateway.dropDuplicates(["request_id"])
+        gateway.dropDuplicates(list(GATEWAY_COPIES))
         .groupBy(F.to_date("event_time").alias("event_date"), "endpoint_name")
         .agg(
             F.count(F.lit(1)).alias("request_count"),
@@ -582,26 +583,31 @@ def approx_latency_percentiles(gateway: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_distinct_requesters(gateway: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_requesters(gateway: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Daily distinct requesters per endpoint, within 5% of the true count.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) sizes every
-    group in one pass.  Below ``exact_below`` distinct values a sketch can
-    be off by one, which is more than 5% of a small count, so those groups
-    alone are counted exactly: their rows are picked by a semi join and
-    deduplicated per (group, requester) before the shuffle.  Large groups
-    keep the sketch, whose error there is far inside the bound.
+    Copies of a request are dropped first (they share the requester), so the
+    request count is a plain count and the HyperLogLog++ sketch (relative
+    standard deviation ``rsd``; 5% is five of them) sits in an ordinary
+    partial aggregate.  Putting an exact distinct count in the same
+    aggregate would make Spark expand the rows and keep one sketch buffer
+    per distinct request.  Below ``exact_below`` distinct values a sketch can
+    be off by one, more than 5% of a small count, so those groups alone are
+    counted exactly: their rows are picked by a semi join on the (few) small
+    groups, which adaptive execution broadcasts once it has measured them.
     """
     keys = ["event_date", "endpoint_name"]
-    base = gateway.select(F.to_date("event_time").alias("event_date"), "endpoint_name", "request_id", "requester")
-    sketch = base.groupBy(*keys).agg(
-        F.countDistinct("request_id").alias("request_count"),
+    requests = gateway.select(
+        F.to_date("event_time").alias("event_date"), "endpoint_name", "request_id", "requester"
+    ).dropDuplicates(["request_id", "event_date", "endpoint_name", "requester"])
+    sketch = requests.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("request_count"),
         F.approx_count_distinct("requester", rsd).alias("_estimate"),
     )
-    small = sized_broadcast(sketch.filter(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys]))
+    small = sketch.filter(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     on_small = F.col("event_date").eqNullSafe(F.col("_s_event_date")) & F.col("endpoint_name").eqNullSafe(F.col("_s_endpoint_name"))
     exact = (
-        base.join(small, on_small, "left_semi")
+        requests.join(small, on_small, "left_semi")
         .groupBy(*keys)
         .agg(F.countDistinct("requester").alias("_exact"))
         .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact")

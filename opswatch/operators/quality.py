@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opswatch.settings import GATEWAY_COPIES, JUDGE_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import clamp01, is_error, ratio, rounded_ratio, ts_lit
 from opswatch.functions.windows import Anchors, anchored
@@ -24,7 +25,7 @@ SCORES = ("relevance_score", "faithfulness_score", "safety_score", "coherence_sc
 
 
 def _requests(gateway: DataFrame, anchors: Anchors, span: timedelta, **kw) -> DataFrame:
-    return anchored(gateway, "event_time", anchors, span, copies_of=["request_id"], **kw)
+    return anchored(gateway, "event_time", anchors, span, copies_of=GATEWAY_COPIES, **kw)
 
 
 def _counts():
@@ -215,7 +216,7 @@ def _evaluation_mean():
 
 def evaluation_scorecard(scores: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Seven-day judge scorecard per endpoint."""
-    evals = anchored(scores, "eval_time", as_of, WEEK, copies_of=["eval_id"]).withColumn("_mean", _evaluation_mean())
+    evals = anchored(scores, "eval_time", as_of, WEEK, copies_of=JUDGE_COPIES).withColumn("_mean", _evaluation_mean())
     per = evals.groupBy("endpoint_name").agg(
         *[F.avg(c).alias(c) for c in SCORES],
         F.count(F.lit(1)).alias("eval_count"),
@@ -238,7 +239,7 @@ def evaluation_scorecard(scores: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
 def daily_judge_scores(scores: DataFrame) -> DataFrame:
     """Mean evaluation score per endpoint and UTC date (copies once)."""
     return (
-        scores.dropDuplicates(["eval_id"])
+        scores.dropDuplicates(list(JUDGE_COPIES))
         .withColumn("_mean", _evaluation_mean())
         .filter(F.col("_mean").isNotNull())
         .groupBy("endpoint_name", F.to_date("eval_time").alias("eval_date"))

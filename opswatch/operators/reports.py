@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opswatch.settings import GATEWAY_COPIES, JUDGE_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import date_lit, dates_between, day_of, is_error, rank_of, ratio, since, ts_lit
 from opswatch.operators.cost import priced_records
@@ -41,7 +42,7 @@ def agent_health(
     d = day_of(as_of)
     recent = (
         gateway.filter(since("event_time", as_of, WEEK))
-        .dropDuplicates(["request_id"])
+        .dropDuplicates(list(GATEWAY_COPIES))
         .withColumn("_hour", F.col("event_time") >= ts_lit(as_of - HOUR))
     )
     req = recent.rollup("endpoint_name").agg(
@@ -212,7 +213,7 @@ def daily_platform_metrics(
     start = datetime(first.year, first.month, first.day, tzinfo=as_of.tzinfo)
     req = (
         gateway.filter((F.col("event_time") >= ts_lit(start)) & (F.col("event_time") <= ts_lit(as_of)))
-        .dropDuplicates(["request_id"])
+        .dropDuplicates(list(GATEWAY_COPIES))
         .groupBy(F.to_date("event_time").alias("day"))
         .agg(
             F.sum("latency_ms").cast("double").alias("lat_sum"),
@@ -244,7 +245,7 @@ def daily_platform_metrics(
     present = sum((F.col(c).isNotNull().cast("int") for c in SCORES), F.lit(0))
     judged = (
         scores.filter((F.col("eval_time") >= ts_lit(start)) & (F.col("eval_time") <= ts_lit(as_of)))
-        .dropDuplicates(["eval_id"])
+        .dropDuplicates(list(JUDGE_COPIES))
         .withColumn("_m", F.try_divide(total, present.cast("double")))
         .filter(F.col("_m").isNotNull())
         .groupBy(F.to_date("eval_time").alias("day"))

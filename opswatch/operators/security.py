@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opswatch.settings import AUDIT_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import date_lit, day_of, day_start, ts_lit
 from opswatch.functions.windows import Anchors, anchored
@@ -33,7 +34,7 @@ HOUR = timedelta(hours=1)
 
 
 def _events(audit: DataFrame, anchors: Anchors, span: timedelta) -> DataFrame:
-    return anchored(audit, "event_time", anchors, span, copies_of=["event_id"])
+    return anchored(audit, "event_time", anchors, span, copies_of=AUDIT_COPIES)
 
 
 def email() -> Column:
@@ -280,7 +281,7 @@ def action_volume_vs_baseline(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     today = F.to_date("event_time") == date_lit(d)
     return (
         audit.filter((F.col("event_time") >= ts_lit(first)) & (F.col("event_time") <= ts_lit(as_of)))
-        .dropDuplicates(["event_id"])
+        .dropDuplicates(list(AUDIT_COPIES))
         .groupBy("action_name")
         .agg(F.count_if(today).alias("today_count"), F.count_if(~today).alias("_before"))
         .select(

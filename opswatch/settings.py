@@ -35,6 +35,14 @@ DESTRUCTIVE_ACTIONS = (
 )
 SECRET_ACTIONS = ("putSecret", "deleteSecret")
 
+# Rows repeating one of these ids are copies of one event.  The dedup keys also
+# carry the text and struct columns the reports read: copies agree on them, so
+# the result is the same, and Spark can then keep the remaining (numeric)
+# columns in a hash aggregate instead of sorting every row.
+GATEWAY_COPIES = ("request_id", "endpoint_name", "destination_name")
+AUDIT_COPIES = ("event_id", "user_identity", "source_ip_address", "service_name", "action_name", "response")
+JUDGE_COPIES = ("eval_id", "endpoint_name", "judge_model")
+
 # Statement states that end a statement's life; RUNNING is the only other one.
 FINAL_STATES = ("FINISHED", "FAILED", "CANCELED")
 
