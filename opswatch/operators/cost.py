@@ -292,11 +292,11 @@ def agent_cost_breakdown(billing: DataFrame, prices: DataFrame, as_of: datetime
             F.coalesce(F.round(F.sum(F.when(F.col("prev"), F.col("line_cost"))), 2), zero).cast("decimal(28,2)").alias("previous_cost"),
         )
     )
-    # One-row total, joined back by broadcast rather than a global window.
-    total = per_group.agg(F.sum("current_cost").alias("all_current"))
+    # The total is a scalar subquery evaluated once, not a global window.
+    total = per_group.agg(F.sum("current_cost")).scalar()
     everyone = Window.orderBy(F.col("current_cost").desc())
     return (
-        per_group.crossJoin(F.broadcast(total))
+        per_group.withColumn("all_current", total)
         .select(
             "agent_name",
             "sku_name",

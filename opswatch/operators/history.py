@@ -2,7 +2,7 @@
 
 All rows of one monitor run share its ``run_timestamp``; the latest run is
 the one with the largest ``run_timestamp <= as_of`` in the whole table.  It is
-found with a one-row aggregate that is broadcast back, never with a global
+found with a scalar subquery (a partial max per task), never with a global
 sort.  Top-k views order fully, so their rows do not depend on partitioning.
 """
 
@@ -27,8 +27,7 @@ def _upto(results: DataFrame, as_of: datetime) -> DataFrame:
 def latest_run(results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every row of the most recent run up to ``as_of``, repeats kept."""
     rows = _upto(results, as_of)
-    latest = rows.agg(F.max("run_timestamp").alias("_latest"))
-    return rows.join(F.broadcast(latest), F.col("run_timestamp") == F.col("_latest")).drop("_latest")
+    return rows.filter(F.col("run_timestamp") == rows.agg(F.max("run_timestamp")).scalar())
 
 
 def _asc(*cols: str) -> list[Column]:

@@ -90,8 +90,8 @@ def agent_health(
         .otherwise(live_status(F.col("avg_latency_ms"), rate))
         .alias("_own_status"),
     )
-    worst = per.filter(F.col("_all") == 0).agg(F.max(rank_of("_own_status", STATUS_ORDER)).alias("_worst"))
-    return per.crossJoin(F.broadcast(worst)).select(
+    worst = per.filter(F.col("_all") == 0).agg(F.max(rank_of("_own_status", STATUS_ORDER))).scalar()
+    return per.withColumn("_worst", worst).select(
         "endpoint_name",
         "avg_latency_ms",
         "error_rate",

@@ -91,8 +91,8 @@ def chat_context(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT_
     """Every non-empty chat question with the latest cost summary, the
     latest performance run, the top recent alerts and recent anomalies.
 
-    The context is one small row (each part is a latest-run or top-k view)
-    broadcast to the questions."""
+    The context is one small value (each part is a latest-run or top-k view),
+    computed once as a scalar subquery."""
     t = tables
     parts = [
         ("cost_summary", history.latest_cost_summary(t.cost_results, as_of), 1),
@@ -105,13 +105,14 @@ def chat_context(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT_
     names = spark.createDataFrame([(n,) for n, _, _ in parts], "part string")
     context = (
         names.join(texts, "part", "left")
-        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("part", F.coalesce("json_text", F.lit("[]")))))).alias("context"))
+        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("part", F.coalesce("json_text", F.lit("[]")))))))
+        .scalar()
     )
     blank = F.regexp_replace(F.col("text"), r"^\s+|\s+$", "") == ""
     questions = t.conversations.filter((F.col("role") == "user") & F.col("text").isNotNull() & ~blank).dropDuplicates()
     return questions.select(
-        F.col("conv_id").cast("string").alias("session_id"), "turn", F.col("text").alias("question")
-    ).crossJoin(F.broadcast(context))
+        F.col("conv_id").cast("string").alias("session_id"), "turn", F.col("text").alias("question"), context.alias("context")
+    )
 
 
 def dashboard_overview(tables: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
