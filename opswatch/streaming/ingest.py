@@ -223,3 +223,39 @@ def upsert_query_history(spark: SparkSession, root: str, out: str, checkpoint: s
         table.write(rows, epoch)
 
     run_to_end(stream_table(spark, root, "query_history"), checkpoint, on_batch)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements for the loaded tables; tests compare the loaders with them.
+
+INGEST_GATEWAY_USAGE_SQL = """
+SELECT request_id, event_time, CAST(event_time AS DATE) AS event_date, workspace_id, endpoint_name, destination_name,
+       requester, latency_ms, status_code, input_tokens, output_tokens, total_tokens
+FROM gateway_usage
+WHERE event_time IS NOT NULL AND NOT COALESCE(latency_ms < 0, FALSE)
+  AND NOT COALESCE(input_tokens < 0, FALSE) AND NOT COALESCE(output_tokens < 0, FALSE) AND NOT COALESCE(total_tokens < 0, FALSE)
+  AND NOT COALESCE(status_code < 100 OR status_code > 599, FALSE)
+QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+"""
+
+INGEST_AUDIT_LOG_SQL = """
+SELECT event_id, event_time, CAST(event_time AS DATE) AS event_date, workspace_id, user_identity.email AS email,
+       source_ip_address, service_name, action_name, response.status_code AS status_code, request_params
+FROM audit_log WHERE event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+"""
+
+INGEST_BILLING_USAGE_SQL = """
+SELECT record_id, workspace_id, usage_date, sku_name, billing_origin_product, record_type, usage_quantity,
+       usage_metadata.endpoint_name AS endpoint_name
+FROM billing_usage WHERE sku_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY record_id) = 1
+"""
+
+UPSERT_QUERY_HISTORY_SQL = """
+SELECT statement_id, execution_status, executed_by, start_time, end_time, total_duration_ms, read_bytes, spilled_local_bytes,
+       compute.type AS compute_type, compute.warehouse_id AS warehouse_id
+FROM query_history
+QUALIFY row_number() OVER (PARTITION BY statement_id
+          ORDER BY execution_status IN ('FINISHED', 'FAILED', 'CANCELED') DESC, execution_status) = 1
+"""

@@ -396,3 +396,88 @@ def run_stream_audit_watch(spark: SparkSession, root: str, out: str, checkpoint:
 
 def read_audit_watch(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements for the final tables over whole source tables; tests
+# compare the streams with them.
+
+_REQ = "(SELECT * FROM gateway_usage QUALIFY row_number() OVER (PARTITION BY request_id) = 1)"
+_AUD = "(SELECT *, user_identity.email AS email FROM audit_log QUALIFY row_number() OVER (PARTITION BY event_id) = 1)"
+
+
+def _windows(source: str, size_s: int, slide_s: int) -> str:
+    """Each row once per sliding window [s, s + size) holding it, s on slide boundaries."""
+    n = size_s // slide_s
+    return (
+        f"(SELECT x.*, to_timestamp((epoch_us(event_time) // {slide_s * 1_000_000} - k) * {slide_s}) AS window_start,"
+        f" to_timestamp((epoch_us(event_time) // {slide_s * 1_000_000} - k) * {slide_s} + {size_s}) AS window_end"
+        f" FROM {source} x, range(0, {n}) t(k))"
+    )
+
+
+STREAM_SLA_SQL = f"""
+SELECT window_start, window_end, endpoint_name, destination_name, COUNT(*) AS request_count,
+       AVG(latency_ms) AS avg_latency_ms, quantile_cont(latency_ms, 0.95) AS p95_latency_ms,
+       COUNT(*) FILTER (WHERE status_code >= 400) AS error_count,
+       CAST((2 * 10000 * COUNT(*) FILTER (WHERE status_code >= 400) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS error_rate_pct,
+       CASE WHEN 100.0 * COUNT(*) FILTER (WHERE status_code >= 400) / COUNT(*) > 5 THEN 'CRITICAL'
+            WHEN AVG(latency_ms) > 1000 THEN 'WARNING' ELSE 'HEALTHY' END AS sla_status
+FROM {_windows(_REQ, 3600, 900)} GROUP BY 1, 2, 3, 4
+"""
+
+_LOGIN = "action_name IN ('login', 'tokenLogin', 'aadTokenLogin') AND response.status_code >= 400"
+_TOKEN = "service_name = 'tokens' AND action_name IN ('createToken', 'generateToken', 'create')"
+
+STREAM_SECURITY_BURSTS_SQL = f"""
+SELECT 'failed_logins' AS alert_type, window_start, window_end, email, source_ip_address, NULL::VARCHAR AS action_name,
+       NULL::VARCHAR AS service_name, COUNT(*) AS event_count, MIN(event_time) AS first_seen, MAX(event_time) AS last_seen
+FROM {_windows(f"(SELECT * FROM {_AUD} WHERE {_LOGIN})", 1800, 300)} GROUP BY 2, 3, 4, 5 HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'token_burst', window_start, window_end, email, NULL, NULL, NULL, COUNT(*), MIN(event_time), MAX(event_time)
+FROM {_windows(f"(SELECT * FROM {_AUD} WHERE {_TOKEN})", 3600, 300)} GROUP BY 2, 3, 4 HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'high_volume', window_start, window_end, email, NULL, action_name, service_name, COUNT(*), MIN(event_time), MAX(event_time)
+FROM {_windows(_AUD, 1800, 300)} GROUP BY 2, 3, 4, 6, 7 HAVING COUNT(*) >= 50
+"""
+
+STREAM_SPIKES_SQL = f"""
+SELECT 'error_spike' AS anomaly_type, window_start, window_end, endpoint_name AS resource_name, COUNT(*) AS event_count,
+       CAST((2 * 10000 * COUNT(*) FILTER (WHERE status_code >= 400) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS value
+FROM {_windows(_REQ, 3600, 600)} GROUP BY 2, 3, 4 HAVING 100.0 * COUNT(*) FILTER (WHERE status_code >= 400) / COUNT(*) > 5
+UNION ALL
+SELECT 'audit_volume', window_start, window_end, COALESCE(email, '') || ':' || COALESCE(action_name, ''), COUNT(*),
+       CAST(COUNT(*) AS DOUBLE)
+FROM {_windows(_AUD, 1800, 600)} GROUP BY 2, 3, email, action_name HAVING COUNT(*) >= 100
+"""
+
+STREAM_LATENCY_ANOMALIES_SQL = f"""
+WITH h AS (
+  SELECT endpoint_name, date_trunc('hour', event_time) AS hour_start, epoch(date_trunc('hour', event_time)) // 3600 AS hn,
+         AVG(latency_ms) AS v
+  FROM {_REQ} WHERE endpoint_name IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 5 AND AVG(latency_ms) IS NOT NULL),
+s AS (
+  SELECT a.endpoint_name, a.hour_start, a.v, AVG(b.v) AS mean, stddev_samp(b.v) AS sd, COUNT(b.v) AS n
+  FROM h a JOIN h b ON a.endpoint_name = b.endpoint_name AND b.hn BETWEEN a.hn - 48 AND a.hn - 1
+  GROUP BY 1, 2, 3)
+SELECT endpoint_name, hour_start, v AS metric_value, mean AS baseline_value, (v - mean) / sd AS z_score,
+       100.0 * (v - mean) / NULLIF(mean, 0) AS deviation_pct,
+       CASE WHEN abs((v - mean) / sd) > 3 + 1e-9 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+FROM s WHERE n >= 2 AND sd > 0 AND abs((v - mean) / sd) > 2 + 1e-9
+"""
+
+STREAM_DAILY_USAGE_SQL = """
+SELECT usage_date, sku_name, CAST(SUM(usage_quantity) AS DECIMAL(28,6)) AS daily_units, COUNT(*) AS record_count
+FROM (SELECT * FROM billing_usage QUALIFY row_number() OVER (PARTITION BY record_id) = 1) GROUP BY 1, 2
+"""
+
+STREAM_AUDIT_WATCH_SQL = f"""
+SELECT event_id,
+       CASE WHEN action_name IN ('updatePermissions', 'changePermissions', 'grantPermission', 'revokePermission',
+                                 'updateSharePermissions') THEN 'permission_change' ELSE 'sensitive_action' END AS category,
+       event_time, email, source_ip_address, service_name, action_name, response.status_code AS status_code, request_params
+FROM {_AUD}
+WHERE action_name IN ('updatePermissions', 'changePermissions', 'grantPermission', 'revokePermission', 'updateSharePermissions',
+                      'deleteCluster', 'deletePipeline', 'deleteEndpoint', 'deleteWarehouse', 'dropTable', 'dropSchema', 'dropCatalog')
+   OR (action_name IN ('putSecret', 'deleteSecret') AND service_name = 'secrets')
+"""

@@ -10,7 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from opswatch.operators.workload import latest_states
+from opswatch.plans import jobs
 from opswatch.sources.tables import Tables
 from opswatch.streaming import ingest
 from opswatch.streaming import jobs as streams
@@ -223,3 +225,24 @@ def test_a_late_running_row_never_replaces_a_final_state(spark, sf001):
     spark.createDataFrame(running, QUERY_HISTORY).write.mode("append").parquet(os.path.join(live, "query_history.parquet"))
     ingest.upsert_query_history(spark, live, out, ck)
     assert [r.execution_status for r in ingest.statement_table(out).read(spark).collect()] == ["FINISHED"]
+
+
+ORACLES = [
+    (jobs.stream_sla, streams.STREAM_SLA_SQL),
+    (jobs.stream_security_bursts, streams.STREAM_SECURITY_BURSTS_SQL),
+    (jobs.stream_spikes, streams.STREAM_SPIKES_SQL),
+    (jobs.stream_latency_anomalies, streams.STREAM_LATENCY_ANOMALIES_SQL),
+    (jobs.stream_daily_usage, streams.STREAM_DAILY_USAGE_SQL),
+    (jobs.stream_audit_watch, streams.STREAM_AUDIT_WATCH_SQL),
+    (jobs.ingest_gateway_usage, ingest.INGEST_GATEWAY_USAGE_SQL),
+    (jobs.ingest_audit_log, ingest.INGEST_AUDIT_LOG_SQL),
+    (jobs.ingest_billing_usage, ingest.INGEST_BILLING_USAGE_SQL),
+    (jobs.upsert_query_history, ingest.UPSERT_QUERY_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_final_tables_match_reference_sql(spark, request, scale, job, sql):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(job(spark, root), root, sql)
