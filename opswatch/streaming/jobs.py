@@ -110,30 +110,38 @@ def run_stream_sla(spark: SparkSession, root: str, out: str, checkpoint: str) ->
     run_to_end(sla_windows(stream_table(spark, root, "gateway_usage")), checkpoint, _upsert_into(sla_table(out)))
 
 
-# ------------------------------------------------------- security bursts
-
-BURST_SCHEMA = T.StructType(
+# ------------------------------------------------- bursts and spikes
+#
+# Counts, first and last times compose across time buckets, so these streams
+# keep tumbling buckets in their state (each event updates one bucket) and
+# the sliding windows [s, s + w) are summed from the w / slide buckets they
+# cover when the table is read.  One streaming query serves all burst kinds.
+
+BUCKET_SCHEMA = T.StructType(
     [
         T.StructField("alert_type", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
+        T.StructField("bucket_start", T.TimestampType()),
         T.StructField("email", T.StringType()),
         T.StructField("source_ip_address", T.StringType()),
         T.StructField("action_name", T.StringType()),
         T.StructField("service_name", T.StringType()),
         T.StructField("event_count", T.LongType()),
+        T.StructField("error_count", T.LongType()),
         T.StructField("first_seen", T.TimestampType()),
         T.StructField("last_seen", T.TimestampType()),
     ]
 )
-BURST_KEYS = ["alert_type", "window_start", "email", "source_ip_address", "action_name", "service_name"]
+BUCKET_KEYS = ["alert_type", "bucket_start", "email", "source_ip_address", "action_name", "service_name"]
+GROUP_COLS = ("email", "source_ip_address", "action_name", "service_name")
 
-# Per burst kind: window size, the filter on events, the grouping columns and the minimum count.
+# Per burst kind: window length in minutes, the events it counts, its grouping columns and minimum count.
 BURSTS = {
-    "failed_logins": ("30 minutes", sec.is_failed_login, ["email", "source_ip_address"], SECURITY.failed_login_min),
-    "token_burst": ("1 hour", sec.is_token_creation, ["email"], SECURITY.token_burst_min),
-    "high_volume": ("30 minutes", None, ["email", "action_name", "service_name"], SECURITY.high_volume_min),
+    "failed_logins": (30, sec.is_failed_login, ("email", "source_ip_address"), SECURITY.failed_login_min),
+    "token_burst": (60, sec.is_token_creation, ("email",), SECURITY.token_burst_min),
+    "high_volume": (30, None, ("email", "action_name", "service_name"), SECURITY.high_volume_min),
 }
+BURST_SLIDE = 5
+SPIKE_SLIDE = 10
 
 
 def audit_events(audit: DataFrame) -> DataFrame:
@@ -144,100 +152,118 @@ def audit_events(audit: DataFrame) -> DataFrame:
     )
 
 
-def burst_windows(audit: DataFrame, kind: str, slide: str = "5 minutes") -> DataFrame:
-    size, keep, keys, _ = BURSTS[kind]
-    events = audit_events(audit)
-    if keep is not None:
-        events = events.filter(keep())
-    agg = events.groupBy(F.window("event_time", size, slide), *keys).agg(
-        F.count(F.lit(1)).alias("event_count"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+def _tag(kind: str, keep, keys) -> Column:
+    fields = [F.lit(kind).alias("alert_type")] + [
+        (F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in GROUP_COLS
+    ]
+    tag = F.struct(*fields)
+    return tag if keep is None else F.when(keep(), tag)
+
+
+def _buckets(tagged: DataFrame, minutes: int, errors: Column | None = None) -> DataFrame:
+    """Per tumbling bucket and tag (the struct ``t``): events, errors, first and last time."""
+    flat = tagged.select("event_time", "t.*", (errors if errors is not None else F.lit(False)).alias("_err"))
+    agg = flat.groupBy(F.window("event_time", f"{minutes} minutes"), "alert_type", *GROUP_COLS).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        (F.count_if(F.col("_err")) if errors is not None else F.lit(None).cast("long")).alias("error_count"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
     )
-    cols = {k: (F.col(k) if k in keys else F.lit(None).cast("string")) for k in ("email", "source_ip_address", "action_name", "service_name")}
     return agg.select(
-        F.lit(kind).alias("alert_type"), *_window_cols(), *[c.alias(k) for k, c in cols.items()], "event_count", "first_seen", "last_seen"
+        "alert_type", F.col("window.start").alias("bucket_start"), *GROUP_COLS, "event_count", "error_count", "first_seen", "last_seen"
     )
 
 
-def burst_table(out: str, kind: str) -> VersionedTable:
-    return VersionedTable(f"{out}/{kind}", BURST_KEYS, BURST_SCHEMA)
+def burst_buckets(audit: DataFrame) -> DataFrame:
+    """Five-minute buckets of every burst kind, from one pass over the events."""
+    kinds = F.array_compact(F.array(*[_tag(kind, keep, keys) for kind, (_, keep, keys, _) in BURSTS.items()]))
+    tagged = audit_events(audit).select("event_time", F.explode(kinds).alias("t"))
+    return _buckets(tagged, BURST_SLIDE)
 
 
-def run_stream_security_bursts(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    for kind in BURSTS:
-        stream = burst_windows(stream_table(spark, root, "audit_log"), kind)
-        run_to_end(stream, f"{checkpoint}/{kind}", _upsert_into(burst_table(out, kind)))
+def slide(buckets: DataFrame, windows: dict[str, int], minutes: int) -> DataFrame:
+    """Sliding windows [s, s + w) on ``minutes`` boundaries from the buckets
+    they cover: a bucket b lies in the w / minutes windows starting in
+    (b - w, b]."""
+    span = F.element_at(F.create_map(*[x for k, w in windows.items() for x in (F.lit(k), F.lit(w // minutes))]), F.col("alert_type"))
+    per_window = buckets.withColumn("_k", F.explode(F.sequence(F.lit(0), span - 1))).withColumn(
+        "window_start", F.col("bucket_start") - F.make_dt_interval(mins=F.col("_k") * minutes)
+    )
+    length = F.element_at(F.create_map(*[x for k, w in windows.items() for x in (F.lit(k), F.lit(w))]), F.col("alert_type"))
+    return (
+        per_window.groupBy("alert_type", "window_start", *GROUP_COLS)
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.sum("error_count").alias("error_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=length))
+    )
 
 
-def read_security_bursts(spark: SparkSession, out: str) -> DataFrame:
-    frames = [burst_table(out, kind).read(spark).filter(F.col("event_count") >= BURSTS[kind][3]) for kind in BURSTS]
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
+def bucket_table(out: str) -> VersionedTable:
+    return VersionedTable(out, BUCKET_KEYS, BUCKET_SCHEMA)
 
 
-# ---------------------------------------------------------------- spikes
+def run_stream_security_bursts(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
+    run_to_end(burst_buckets(stream_table(spark, root, "audit_log")), checkpoint, _upsert_into(bucket_table(out)))
 
-SPIKE_SCHEMA = T.StructType(
-    [
-        T.StructField("anomaly_type", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("resource_name", T.StringType()),
-        T.StructField("event_count", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("_errors", T.LongType()),
-    ]
-)
-SPIKE_KEYS = ["anomaly_type", "window_start", "resource_name"]
 
+def security_bursts(buckets: DataFrame) -> DataFrame:
+    """Burst windows at or above each kind's minimum count."""
+    windows = slide(buckets, {k: v[0] for k, v in BURSTS.items()}, BURST_SLIDE)
+    minimum = F.element_at(F.create_map(*[x for k, v in BURSTS.items() for x in (F.lit(k), F.lit(v[3]))]), F.col("alert_type"))
+    return windows.filter(F.col("event_count") >= minimum).select(
+        "alert_type", "window_start", "window_end", *GROUP_COLS, "event_count", "first_seen", "last_seen"
+    )
 
-def error_windows(gateway: DataFrame, slide: str = "10 minutes") -> DataFrame:
-    agg = (
+
+def read_security_bursts(spark: SparkSession, out: str) -> DataFrame:
+    return security_bursts(bucket_table(out).read(spark))
+
+
+def error_buckets(gateway: DataFrame) -> DataFrame:
+    requests = (
         gateway.withWatermark("event_time", LATE)
         .dropDuplicates(["request_id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour", slide), "endpoint_name")
-        .agg(F.count(F.lit(1)).alias("event_count"), F.count_if(is_error()).alias("_errors"))
-    )
-    return agg.select(
-        F.lit("error_spike").alias("anomaly_type"),
-        *_window_cols(),
-        F.col("endpoint_name").alias("resource_name"),
-        "event_count",
-        rounded_ratio(F.col("_errors"), F.col("event_count"), 100, 2).alias("value"),
-        "_errors",
+        .withColumn("t", F.struct(F.lit("error_spike").alias("alert_type"), F.col("endpoint_name").alias("email"),
+                                  *[F.lit(None).cast("string").alias(k) for k in GROUP_COLS[1:]]))
     )
+    return _buckets(requests, SPIKE_SLIDE, is_error())
 
 
-def volume_windows(audit: DataFrame, slide: str = "10 minutes") -> DataFrame:
-    agg = audit_events(audit).groupBy(F.window("event_time", "30 minutes", slide), "email", "action_name").agg(
-        F.count(F.lit(1)).alias("event_count")
-    )
-    return agg.select(
-        F.lit("audit_volume").alias("anomaly_type"),
-        *_window_cols(),
-        F.concat_ws(":", F.coalesce("email", F.lit("")), F.coalesce("action_name", F.lit(""))).alias("resource_name"),
-        "event_count",
-        F.col("event_count").cast("double").alias("value"),
-        F.lit(None).cast("long").alias("_errors"),
+def volume_buckets(audit: DataFrame) -> DataFrame:
+    events = audit_events(audit).withColumn(
+        "t", F.struct(F.lit("audit_volume").alias("alert_type"), "email", F.lit(None).cast("string").alias("source_ip_address"),
+                      "action_name", F.lit(None).cast("string").alias("service_name"))
     )
+    return _buckets(events, SPIKE_SLIDE)
 
 
-def spike_table(out: str, kind: str) -> VersionedTable:
-    return VersionedTable(f"{out}/{kind}", SPIKE_KEYS, SPIKE_SCHEMA)
+def run_stream_spikes(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
+    run_to_end(error_buckets(stream_table(spark, root, "gateway_usage")), f"{checkpoint}/errors", _upsert_into(bucket_table(f"{out}/errors")))
+    run_to_end(volume_buckets(stream_table(spark, root, "audit_log")), f"{checkpoint}/volume", _upsert_into(bucket_table(f"{out}/volume")))
 
 
-def run_stream_spikes(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    run_to_end(error_windows(stream_table(spark, root, "gateway_usage")), f"{checkpoint}/errors", _upsert_into(spike_table(out, "errors")))
-    run_to_end(volume_windows(stream_table(spark, root, "audit_log")), f"{checkpoint}/volume", _upsert_into(spike_table(out, "volume")))
+def spikes(error_rows: DataFrame, volume_rows: DataFrame) -> DataFrame:
+    """Hourly error-rate spikes per endpoint and 30-minute action bursts per user."""
+    errors = slide(error_rows, {"error_spike": 60}, SPIKE_SLIDE).filter(
+        ratio(F.col("error_count"), F.col("event_count"), 100.0) > ANOMALY.error_spike_pct
+    ).select(
+        F.lit("error_spike").alias("anomaly_type"), "window_start", "window_end", F.col("email").alias("resource_name"), "event_count",
+        rounded_ratio(F.col("error_count"), F.col("event_count"), 100, 2).alias("value"),
+    )
+    volume = slide(volume_rows, {"audit_volume": 30}, SPIKE_SLIDE).filter(F.col("event_count") >= ANOMALY.audit_volume_min).select(
+        F.lit("audit_volume").alias("anomaly_type"), "window_start", "window_end",
+        F.concat_ws(":", F.coalesce("email", F.lit("")), F.coalesce("action_name", F.lit(""))).alias("resource_name"),
+        "event_count", F.col("event_count").cast("double").alias("value"),
+    )
+    return errors.unionByName(volume)
 
 
 def read_spikes(spark: SparkSession, out: str) -> DataFrame:
-    errors = spike_table(out, "errors").read(spark).filter(
-        ratio(F.col("_errors"), F.col("event_count"), 100.0) > ANOMALY.error_spike_pct
-    )
-    volume = spike_table(out, "volume").read(spark).filter(F.col("event_count") >= ANOMALY.audit_volume_min)
-    return errors.unionByName(volume).drop("_errors")
+    return spikes(bucket_table(f"{out}/errors").read(spark), bucket_table(f"{out}/volume").read(spark))
 
 
 # ------------------------------------------------------- latency anomalies

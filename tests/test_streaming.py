@@ -115,20 +115,16 @@ def test_sla_stream_equals_batch(spark, sf001, arrived):
 
 def test_security_burst_stream_equals_batch(spark, sf001, arrived):
     out, _ = arrived["bursts"]
-    audit = Tables(spark, sf001).audit
-    batch = None
-    for kind, (_, _, _, min_n) in streams.BURSTS.items():
-        part = streams.burst_windows(audit, kind).filter(F.col("event_count") >= min_n)
-        batch = part if batch is None else batch.unionByName(part)
+    batch = streams.security_bursts(streams.burst_buckets(Tables(spark, sf001).audit))
     same(streams.read_security_bursts(spark, out), batch)
+    assert_same_rows(streams.read_security_bursts(spark, out), sf001, streams.STREAM_SECURITY_BURSTS_SQL)
 
 
 def test_spike_stream_equals_batch(spark, sf001, arrived):
     out, _ = arrived["spikes"]
     t = Tables(spark, sf001)
-    errors = streams.error_windows(t.gateway).filter(F.col("_errors") * 100 > F.col("event_count") * 5)
-    volume = streams.volume_windows(t.audit).filter(F.col("event_count") >= 100)
-    same(streams.read_spikes(spark, out), errors.unionByName(volume).drop("_errors"))
+    same(streams.read_spikes(spark, out), streams.spikes(streams.error_buckets(t.gateway), streams.volume_buckets(t.audit)))
+    assert_same_rows(streams.read_spikes(spark, out), sf001, streams.STREAM_SPIKES_SQL)
 
 
 def test_latency_stream_equals_batch(spark, sf001, arrived):
