@@ -75,9 +75,3 @@ def anchored(
     within = (ev_us >= lo) & ((ev_us <= hi) if end_inclusive else (ev_us < hi))
     return df.join(sized_broadcast(a), "_bucket").filter(within).drop("_bucket")
 
-
-def anchor_frame(spark, anchors: Anchors) -> DataFrame:
-    """The anchors as a one-column ``as_of`` DataFrame."""
-    if isinstance(anchors, datetime):
-        return spark.range(1).select(ts_lit(anchors).alias("as_of"))
-    return anchors.select(F.col("as_of").cast("timestamp").alias("as_of")).distinct()

@@ -16,11 +16,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opswatch.settings import GATEWAY_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import is_error, ratio, rounded_ratio, ts_lit, utc
 from opswatch.functions.windows import Anchors, anchored
-from opswatch.settings import DEFAULT_AS_OF, SLA, SlaLimits
+from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, SLA, SlaLimits
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -46,8 +45,6 @@ def _requests(gateway: DataFrame, anchors: Anchors, span: timedelta, **kw) -> Da
     return anchored(gateway, "event_time", anchors, span, copies_of=GATEWAY_COPIES, **kw)
 
 
-def _drop_anchor(df: DataFrame, anchors: Anchors) -> DataFrame:
-    return df.drop("as_of") if isinstance(anchors, datetime) else df
 
 
 # ------------------------------------------------------------ last hour

@@ -14,11 +14,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opswatch.settings import GATEWAY_COPIES, JUDGE_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import clamp01, is_error, ratio, rounded_ratio, ts_lit
 from opswatch.functions.windows import Anchors, anchored
-from opswatch.settings import DEFAULT_AS_OF
+from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, JUDGE_COPIES
 
 WEEK = timedelta(days=7)
 SCORES = ("relevance_score", "faithfulness_score", "safety_score", "coherence_score")

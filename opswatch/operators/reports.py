@@ -10,11 +10,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opswatch.settings import GATEWAY_COPIES, JUDGE_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import date_lit, dates_between, day_of, is_error, rank_of, ratio, since, ts_lit
 from opswatch.operators.cost import priced_records
-from opswatch.settings import DEFAULT_AS_OF, SLA, SlaLimits
+from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, JUDGE_COPIES, SLA, SlaLimits
 
 HOUR = timedelta(hours=1)
 WEEK = timedelta(days=7)

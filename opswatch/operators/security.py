@@ -14,11 +14,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opswatch.settings import AUDIT_COPIES
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import date_lit, day_of, day_start, ts_lit
 from opswatch.functions.windows import Anchors, anchored
 from opswatch.settings import (
+    AUDIT_COPIES,
     DEFAULT_AS_OF,
     DESTRUCTIVE_ACTIONS,
     LOGIN_ACTIONS,

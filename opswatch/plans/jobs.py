@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
 from opswatch.plans import monitors, prompts
-from opswatch.streaming import ingest as ingest_jobs
-from opswatch.streaming import jobs as streams
 from opswatch.session import state_root
 from opswatch.sources.tables import Tables
+from opswatch.streaming import ingest as ingest_jobs
+from opswatch.streaming import jobs as streams
 
 
 def stream_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
@@ -125,7 +125,8 @@ def hourly_latency_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return performance.serving_rollup(Tables(spark, root).gateway)
+    """Rebuild the hourly serving table (replacing it whole) and return it."""
+    return monitors.refresh_serving_rollup(Tables(spark, root), f"{state_root(spark)}/serving_rollup")
 
 
 def token_usage_by_model(spark: SparkSession, root: str) -> DataFrame:

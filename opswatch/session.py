@@ -53,7 +53,3 @@ def state_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
-
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the state root for one run of a job."""
-    return f"{state_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
