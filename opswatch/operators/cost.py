@@ -635,3 +635,55 @@ SELECT agent_name, SUM(cost) AS total_cost, SUM(cost) / 7.0 AS avg_daily_cost,
        arg_min(usage_date, (cost, usage_date)) AS low_date, MIN(cost) AS low_cost
 FROM f GROUP BY 1
 """
+
+
+def token_cost_efficiency(
+    billing: DataFrame, prices: DataFrame, gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Seven-day list-price cost per thousand tokens served, per serving
+    endpoint: the priced billing of the endpoint over D-6 .. D against the
+    tokens of its requests since the start of D-6 (copies once)."""
+    from opswatch.settings import GATEWAY_COPIES
+
+    d = day_of(as_of)
+    first = d - timedelta(days=6)
+    spend = (
+        priced_records(billing.filter(dates_between("usage_date", first, d) & (F.col("usage_start_time") <= ts_lit(as_of))), prices)
+        .filter(F.col("agent_name").isNotNull())
+        .groupBy(F.col("agent_name").alias("endpoint_name"))
+        .agg(F.coalesce(F.sum("line_cost").cast("double"), F.lit(0.0)).alias("cost"))
+    )
+    tokens = (
+        gateway.filter(
+            (F.col("event_time") >= ts_lit(day_start(first))) & (F.col("event_time") <= ts_lit(as_of)) & F.col("endpoint_name").isNotNull()
+        )
+        .dropDuplicates(list(GATEWAY_COPIES))
+        .groupBy("endpoint_name")
+        .agg(F.coalesce(F.sum("total_tokens"), F.lit(0)).alias("total_tokens"))
+    )
+    return (
+        spend.join(tokens, "endpoint_name", "full")
+        .select(
+            "endpoint_name",
+            F.coalesce("cost", F.lit(0.0)).alias("cost"),
+            F.coalesce("total_tokens", F.lit(0)).cast("long").alias("total_tokens"),
+        )
+        .withColumn("cost_per_1k_tokens", F.try_divide(F.col("cost") * F.lit(1000.0), F.col("total_tokens").cast("double")))
+    )
+
+
+TOKEN_COST_EFFICIENCY_SQL = _PRICED + f""",
+cost AS (
+  SELECT agent_name AS endpoint_name, COALESCE(CAST(SUM(line_cost) AS DOUBLE), 0) AS cost FROM priced
+  WHERE usage_date BETWEEN DATE '2026-12-25' AND DATE '2026-12-31' AND usage_start_time <= {_AS_OF}
+    AND agent_name IS NOT NULL GROUP BY 1),
+tok AS (
+  SELECT endpoint_name, COALESCE(SUM(total_tokens), 0) AS total_tokens
+  FROM (SELECT * FROM gateway_usage WHERE event_time >= TIMESTAMPTZ '2026-12-25 00:00:00+00' AND event_time <= {_AS_OF}
+          AND endpoint_name IS NOT NULL QUALIFY row_number() OVER (PARTITION BY request_id) = 1)
+  GROUP BY 1)
+SELECT COALESCE(c.endpoint_name, t.endpoint_name) AS endpoint_name, COALESCE(c.cost, 0) AS cost,
+       CAST(COALESCE(t.total_tokens, 0) AS BIGINT) AS total_tokens,
+       COALESCE(c.cost, 0) * 1000.0 / NULLIF(COALESCE(t.total_tokens, 0), 0) AS cost_per_1k_tokens
+FROM cost c FULL JOIN tok t ON c.endpoint_name = t.endpoint_name
+"""

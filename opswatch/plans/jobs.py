@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
 from opswatch.plans import monitors, prompts
 from opswatch.session import state_root
+from opswatch.settings import DEFAULT_AS_OF
 from opswatch.sources.tables import Tables
 from opswatch.streaming import ingest as ingest_jobs
 from opswatch.streaming import jobs as streams
@@ -539,3 +540,16 @@ def training_pairs(spark: SparkSession, root: str) -> DataFrame:
 def period_comparison(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.period_comparison(t.gateway, t.billing, t.prices, t.scores, t.anomaly_results)
+
+
+# ------------------------------------------------------------- attribution
+
+
+def workspace_usage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return enrich.workspace_usage(t.gateway, t.workspaces, DEFAULT_AS_OF)
+
+
+def token_cost_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cost.token_cost_efficiency(t.billing, t.prices, t.gateway)

@@ -46,8 +46,12 @@ def test_plan_shape(spark, sf001, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, bad
     if name not in WHOLE_TABLE:
-        pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
-        assert pushed and all(("time" in p or "date" in p) for p in pushed), pushed
+        scans = re.findall(r"\(\d+\) Scan parquet[^\n]*\n(.*?)(?=\n\(\d+\)|\Z)", plan, re.S)
+        timed = [b for b in scans if re.search(r"ReadSchema: struct<[^>]*(event_time|usage_date|start_time|eval_time|run_timestamp)", b)]
+        assert timed
+        for block in timed:
+            pushed = re.search(r"PushedFilters: \[([^\]]*)\]", block).group(1)
+            assert "time" in pushed or "date" in pushed, pushed
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):

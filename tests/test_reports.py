@@ -7,13 +7,21 @@ import math
 import pytest
 
 from conftest import assert_same_rows
-from opswatch.operators import enrich, reports
+from opswatch.operators import cost, enrich, reports
 from opswatch.plans import jobs
 from opswatch.sources.tables import Tables
 
 
-@pytest.mark.parametrize("job,sql", [(jobs.gateway_with_workspace, enrich.GATEWAY_WITH_WORKSPACE_SQL),
-                                     (jobs.agent_health, reports.AGENT_HEALTH_SQL)], ids=["gateway_with_workspace", "agent_health"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.gateway_with_workspace, enrich.GATEWAY_WITH_WORKSPACE_SQL),
+        (jobs.agent_health, reports.AGENT_HEALTH_SQL),
+        (jobs.workspace_usage, enrich.WORKSPACE_USAGE_SQL),
+        (jobs.token_cost_efficiency, cost.TOKEN_COST_EFFICIENCY_SQL),
+    ],
+    ids=["gateway_with_workspace", "agent_health", "workspace_usage", "token_cost_efficiency"],
+)
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
@@ -56,3 +64,14 @@ def test_approx_distinct_requesters_within_five_percent(spark, sf001):
         assert row.request_count == len(exact_req[k])
         true = len(exact_users.get(k, ()))
         assert abs(row.distinct_requesters - true) <= 0.05 * true
+
+
+def test_serving_rollup_replaces_its_table(spark, sf001):
+    import tempfile
+
+    from opswatch.plans import monitors
+
+    path = tempfile.mkdtemp(prefix="opswatch-rollup-") + "/rollup"
+    first = monitors.refresh_serving_rollup(Tables(spark, sf001), path).count()
+    monitors.refresh_serving_rollup(Tables(spark, sf001), path)
+    assert spark.read.parquet(path).count() == first
