@@ -35,3 +35,28 @@ def test_matches_reference_sql(spark, sf001, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", ORACLES, ids=[j.__name__ for j, _, _ in ORACLES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, ordered):
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_week_edges(spark):
+    from datetime import date, datetime, timezone
+    from decimal import Decimal
+
+    from opswatch.sources.schemas import BILLING_USAGE
+
+    as_of = datetime(2026, 12, 31, 12, 0, tzinfo=timezone.utc)
+
+    def rec(i, d, hour=1):
+        start = datetime(d.year, d.month, d.day, hour, tzinfo=timezone.utc)
+        return (f"r{i}", 1, "SKU", "AWS", start, start, d, Decimal("1"), "DBU", "P", "ORIGINAL", None)
+
+    rows = [
+        rec(0, date(2026, 12, 24)),  # D-7: current week
+        rec(1, date(2026, 12, 23)),  # D-8: previous week
+        rec(2, date(2026, 12, 17)),  # D-14: previous week
+        rec(3, date(2026, 12, 16)),  # D-15: neither
+        rec(4, date(2026, 12, 31), hour=13),  # today, after as_of: not yet
+    ]
+    df = spark.createDataFrame(rows, BILLING_USAGE)
+    r = cost.cost_findings(df, as_of).first()
+    assert (r.current_units, r.previous_units) == (1.0, 2.0)
+    assert cost.previous_week_usage(df, as_of).first().total_dbus == Decimal("2")

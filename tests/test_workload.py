@@ -77,3 +77,28 @@ def test_text_rules_find_each_issue(spark):
     assert ("g", "broad_merge") in got
     assert ("h", "unfiltered_cte") in got and ("h", "full_scan") in got
     assert ("b", "missing_filter") not in got
+
+
+def _statements(spark, texts, status="FINISHED"):
+    from opswatch.sources.schemas import QUERY_HISTORY
+
+    rows = [
+        (f"s{i}", 1, "u", text, "SELECT", status, "boom" if status == "FAILED" else None, AS_OF - timedelta(hours=1), AS_OF,
+         1000, 1, 10, 1, 1, 1, 0, False, None)
+        for i, text in enumerate(texts)
+    ]
+    return spark.createDataFrame(rows, QUERY_HISTORY)
+
+
+def test_patterns_use_the_first_80_characters(spark):
+    base = "x" * 80
+    df = _statements(spark, [base + "A", base + "B", "y" * 79 + "A", "y" * 79 + "B"])
+    counts = sorted(r.query_count for r in workload.query_patterns(df, AS_OF).collect())
+    assert counts == [1, 1, 2]
+
+
+def test_failures_use_the_first_100_characters(spark):
+    base = "z" * 100
+    df = _statements(spark, [base + "A", base + "B", "w" * 99 + "A", "w" * 99 + "B"], status="FAILED")
+    counts = sorted(r.fail_count for r in workload.failed_queries(df, AS_OF).collect())
+    assert counts == [1, 1, 2]
