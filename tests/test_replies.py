@@ -8,6 +8,7 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from opswatch.operators import anomaly, performance, quality, replies, security, workload
@@ -149,3 +150,163 @@ def test_reply_rows_split_usable_and_fallback(spark, sf001, capability, job):
         else:
             fb = _fallback(spark, sf001, capability, r.run_timestamp.replace(tzinfo=timezone.utc))
             assert len(rows) >= fb.count()
+
+
+def _float(x):
+    return None if x is None else float(x)
+
+
+def _cost_rows_by_hand(raws):
+    want = []
+    for ts, raw in raws:
+        obj = load(raw)
+        ok = obj is not None and is_num(obj.get("total_cost")) and is_num(obj.get("cost_change_pct")) and objects(obj.get("findings"))
+        if ok:
+            want.append((ts, "weekly_summary", "ALL", obj.get("summary"), _float(obj.get("total_cost")), _float(obj.get("cost_change_pct"))))
+            for e in obj.get("findings") or []:
+                name = e.get("name") if e.get("name") is not None else e.get("agent_name")
+                want.append((ts, "agent_finding", name if name is not None else "unknown", e.get("finding"), None, None))
+        else:
+            want.append((ts, "raw_analysis", "ALL", raw[:500] if raw else "No response", None, None))
+    return want
+
+
+def _as_text(x):
+    if x is None or isinstance(x, str):
+        return x
+    return json.dumps(x, separators=(",", ":"))
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_cost_reply_rows_match_a_python_reading(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    raws = [(r.run_timestamp, r.raw_response) for r in Tables(spark, root).replies.filter("capability = 'cost'").collect()]
+    got = sorted((tuple(r) for r in jobs.cost_reply_rows(spark, root).collect()), key=str)
+    want = sorted((tuple(_as_text(v) if i in (2, 3) else v for i, v in enumerate(w)) for w in _cost_rows_by_hand(raws)), key=str)
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_security_reply_rows_match_a_python_reading(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    t = Tables(spark, root)
+    want = []
+    for r in t.replies.filter("capability = 'security'").collect():
+        obj = load(r.raw_response)
+        if obj is not None and objects(obj.get("alerts")):
+            for e in obj.get("alerts") or []:
+                sev = e.get("severity")
+                kind = e.get("alert_type")
+                want.append((r.run_timestamp, _as_text(sev) if sev is not None else "LOW", _as_text(kind) if kind is not None else "unknown",
+                             _as_text(e.get("user_name")), _as_text(e.get("description")), _as_text(e.get("action_recommended"))))
+        else:
+            at = r.run_timestamp.replace(tzinfo=timezone.utc)
+            for f in security.fallback_security_alert(t.audit, at).collect():
+                want.append((f.run_timestamp, f.severity, f.alert_type, f.user_name, f.description, None))
+    got = [tuple(r) for r in jobs.security_reply_rows(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def _row_key(row):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _num_or(x, default):
+    return float(x) if is_num(x) and x is not None else default
+
+
+def _hand_rows(spark, root, capability):
+    t = Tables(spark, root)
+    want = []
+    for r in t.replies.filter(f"capability = '{capability}'").collect():
+        obj = load(r.raw_response)
+        at = r.run_timestamp.replace(tzinfo=timezone.utc)
+        if not _usable(capability, obj):
+            fb = _fallback(spark, root, capability, at)
+            if capability == "quality":
+                fb = fb.select("run_timestamp", "endpoint_name", "overall_score", "drift_detected").withColumn("summary", F.lit(None).cast("string"))
+            elif capability == "queries":
+                fb = fb.select("run_timestamp", "query_id", "query_text", "estimated_cost", "duration_ms",
+                               F.lit(None).cast("string").alias("optimization_suggestion"), "priority")
+            elif capability == "anomalies":
+                fb = fb.select("run_timestamp", "anomaly_type", "resource_name", "severity", "metric_value", "baseline_value", "deviation_pct")
+            elif capability == "performance":
+                fb = fb.select("run_timestamp", "endpoint_name", "avg_latency_ms", "p95_latency_ms", "error_rate", "sla_status")
+            want += [tuple(x) for x in fb.collect()]
+            continue
+        if capability == "anomalies":
+            for e in obj.get("anomalies") or []:
+                sev = e.get("severity")
+                want.append((r.run_timestamp, _as_text(e.get("anomaly_type")), _as_text(e.get("resource_name")),
+                             _as_text(sev) if sev is not None else "LOW",
+                             *[_num_or(e.get(k), 0.0) for k in ("metric_value", "baseline_value", "deviation_pct")]))
+        elif capability == "queries":
+            for e in obj.get("optimizations") or []:
+                qid = e.get("query_id") if e.get("query_id") is not None else e.get("statement_id")
+                text = _as_text(e.get("query_text"))
+                sav = e.get("estimated_savings")
+                pri = e.get("priority")
+                want.append((r.run_timestamp, _as_text(qid), None if text is None else text[:500],
+                             float(sav) if (sav is not None and is_num(sav)) else 0.0, 0.0, _as_text(e.get("suggestion")),
+                             _as_text(pri) if pri is not None else "MEDIUM"))
+        elif capability == "quality":
+            drifting = {_as_text(a.get("endpoint_name")) for a in obj.get("drift_alerts") or []}
+            for e in obj.get("quality_report") or []:
+                name = _as_text(e.get("endpoint_name"))
+                notes = e.get("notes") if e.get("notes") is not None else e.get("status")
+                want.append((r.run_timestamp, name, _num_or(e.get("overall_score"), None), name in drifting and name is not None,
+                             _as_text(notes)))
+    return want
+
+
+@pytest.mark.parametrize("capability,job", [("anomalies", jobs.anomaly_reply_rows), ("queries", jobs.query_reply_rows),
+                                            ("quality", jobs.quality_reply_rows)], ids=["anomalies", "queries", "quality"])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_reply_rows_match_a_python_reading(spark, request, scale, capability, job):
+    root = request.getfixturevalue(scale)
+    got = [tuple(r) for r in job(spark, root).collect()]
+    want = _hand_rows(spark, root, capability)
+    got, want = sorted(got, key=_row_key), sorted(want, key=_row_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-9)
+            else:
+                assert a == b, (g, w)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_performance_reply_rows_match_a_python_reading(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    t = Tables(spark, root)
+    want = []
+    for r in t.replies.filter("capability = 'performance'").collect():
+        obj = load(r.raw_response)
+        at = r.run_timestamp.replace(tzinfo=timezone.utc)
+        if not _usable("performance", obj):
+            fb = _fallback(spark, root, "performance", at)
+            want += [tuple(x) for x in fb.select("run_timestamp", "endpoint_name", "avg_latency_ms", "p95_latency_ms", "error_rate", "sla_status").collect()]
+            continue
+        metrics = performance.endpoint_metrics(t.gateway, at).collect()
+        for e in obj.get("endpoint_health") or []:
+            name = _as_text(e.get("endpoint_name"))
+            rows = [m for m in metrics if m.endpoint_name == name and name is not None]
+            rows.sort(key=lambda m: (m.avg_latency_ms is None, -(m.avg_latency_ms or 0), m.destination_name is None, m.destination_name or ""))
+            status = e.get("status")
+            status = _as_text(status) if status is not None else "UNKNOWN"
+            if rows:
+                m = rows[0]
+                want.append((r.run_timestamp, name, m.avg_latency_ms, m.p95_latency_ms, m.error_rate_pct / 100.0, status))
+            else:
+                want.append((r.run_timestamp, name, 0.0, 0.0, 0.0, status))
+    got = sorted((tuple(x) for x in jobs.performance_reply_rows(spark, root).collect()), key=_row_key)
+    want = sorted(want, key=_row_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-9)
+            else:
+                assert a == b, (g, w)
