@@ -1,4 +1,4 @@
-"""Fragments for the reference SQL kept beside the operators (DuckDB dialect)."""
+"""Fragments for the DuckDB SQL kept beside the operators (DuckDB dialect)."""
 
 from __future__ import annotations
 

@@ -444,7 +444,7 @@ def cost_per_request(
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements over the source tables, for the default as_of
 # 2026-12-31 12:00:00 UTC (D = 2026-12-31).  Tests compare the operators above
 # with them.

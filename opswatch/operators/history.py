@@ -203,7 +203,7 @@ def anomaly_history(anomaly_results: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the default as_of; tests compare the views with them.
 
 

@@ -415,7 +415,7 @@ def uptime(gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF, target: float =
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the default as_of; tests compare the operators with them.
 
 _LAST_HOUR = q.dedup("gateway_usage", "request_id", q.last("event_time", "1 hour"))

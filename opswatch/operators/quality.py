@@ -270,7 +270,7 @@ def evaluation_drift(scores: DataFrame, drop: float = 0.10) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the default as_of; tests compare the operators with them.
 
 _WEEK_REQ = q.dedup("gateway_usage", "request_id", q.last("event_time", "7 days"))

@@ -110,7 +110,7 @@ def keys_eq(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 
 AGENT_HEALTH_SQL = f"""
 WITH g AS (SELECT * FROM gateway_usage WHERE {q.last('event_time', '7 days')} QUALIFY row_number() OVER (PARTITION BY request_id) = 1),

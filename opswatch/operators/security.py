@@ -293,7 +293,7 @@ def action_volume_vs_baseline(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the default as_of; tests compare the operators with them.
 
 _LOGINS = "action_name IN ('login', 'tokenLogin', 'aadTokenLogin')"

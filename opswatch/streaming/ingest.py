@@ -225,7 +225,7 @@ def upsert_query_history(spark: SparkSession, root: str, out: str, checkpoint: s
     run_to_end(stream_table(spark, root, "query_history"), checkpoint, on_batch)
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the loaded tables; tests compare the loaders with them.
 
 INGEST_GATEWAY_USAGE_SQL = """

@@ -424,7 +424,7 @@ def read_audit_watch(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the final tables over whole source tables; tests
 # compare the streams with them.
 

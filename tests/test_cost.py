@@ -1,4 +1,4 @@
-"""Cost reports against reference SQL, plus hand-built boundary cases."""
+"""Cost reports against DuckDB SQL, plus hand-built boundary cases."""
 
 from __future__ import annotations
 
@@ -28,12 +28,12 @@ ORACLES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", ORACLES, ids=[j.__name__ for j, _, _ in ORACLES])
-def test_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_matches_duckdb_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
 @pytest.mark.parametrize("job,sql,ordered", ORACLES, ids=[j.__name__ for j, _, _ in ORACLES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, ordered):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql, ordered):
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
 
 

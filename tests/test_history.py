@@ -1,4 +1,4 @@
-"""Views over the result history against reference SQL, plus edge cases."""
+"""Views over the result history against DuckDB SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -30,12 +30,12 @@ IDS = [j.__name__ for j, _, _ in ORACLES]
 
 
 @pytest.mark.parametrize("job,sql,ordered", ORACLES, ids=IDS)
-def test_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_matches_duckdb_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
 @pytest.mark.parametrize("job,sql,ordered", ORACLES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, ordered):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql, ordered):
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
 
 

@@ -1,4 +1,4 @@
-"""Monitor runs: rows against reference SQL, idempotent appends, readiness and chat log."""
+"""Monitor runs: rows against DuckDB SQL, idempotent appends, readiness and chat log."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def results():
 
 
 @pytest.mark.parametrize("run,table,sql", RUNS, ids=IDS)
-def test_run_rows_match_reference_sql_and_rerun_adds_nothing(spark, sf001, results, run, table, sql):
+def test_run_rows_match_duckdb_sql_and_rerun_adds_nothing(spark, sf001, results, run, table, sql):
     tables = Tables(spark, sf001)
     rows = run(tables, results, AS_OF)
     assert_same_rows(rows, sf001, sql)
@@ -73,7 +73,7 @@ def test_readiness_creates_tables_and_fails_on_empty_sources(spark, sf001, resul
         monitors.setup_readiness_check(spark, EmptyAudit(spark, sf001), results)
 
 
-def test_chat_log_matches_reference_sql(spark, sf001, results):
+def test_chat_log_matches_duckdb_sql(spark, sf001, results):
     rows = monitors.append_chat_log(Tables(spark, sf001).conversations, results)
     assert_same_rows(rows, sf001, monitors.CHAT_LOG_APPEND_SQL)
     assert sinks.read_results(spark, results, "chat_history").count() == rows.count()

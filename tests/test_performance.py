@@ -1,4 +1,4 @@
-"""Performance and SLA reports against reference SQL, plus boundary cases."""
+"""Performance and SLA reports against DuckDB SQL, plus boundary cases."""
 
 from __future__ import annotations
 
@@ -27,12 +27,12 @@ IDS = [j.__name__ for j, _ in ORACLES]
 
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=IDS)
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 

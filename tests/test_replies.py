@@ -1,4 +1,4 @@
-"""Reply parsing: payload extraction against reference SQL; reply rows against
+"""Reply parsing: payload extraction against DuckDB SQL; reply rows against
 a brute-force Python reading of the same replies; fallbacks against the
 monitors run one reply time at a time."""
 
@@ -47,11 +47,11 @@ def objects(x, each=lambda e: True):
     return x is None or (isinstance(x, list) and all(isinstance(e, dict) and each(e) for e in x))
 
 
-def test_payload_extraction_matches_reference_sql(spark, sf001):
+def test_payload_extraction_matches_duckdb_sql(spark, sf001):
     assert_same_rows(jobs.extract_reply_json(spark, sf001), sf001, replies.EXTRACT_REPLY_JSON_SQL)
 
 
-def test_payload_extraction_matches_reference_sql_on_odd_rows(spark, odd):
+def test_payload_extraction_matches_duckdb_sql_on_odd_rows(spark, odd):
     assert_same_rows(jobs.extract_reply_json(spark, odd), odd, replies.EXTRACT_REPLY_JSON_SQL)
 
 

@@ -1,4 +1,4 @@
-"""Sketches checked against exact answers; enrichment and health against reference SQL."""
+"""Sketches checked against exact answers; enrichment and health against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from opswatch.sources.tables import Tables
     ids=["gateway_with_workspace", "agent_health", "workspace_usage", "token_cost_efficiency"],
 )
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_duckdb_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same_rows(job(spark, root), root, sql)
 

@@ -1,4 +1,4 @@
-"""Security findings against reference SQL, plus boundary cases."""
+"""Security findings against DuckDB SQL, plus boundary cases."""
 
 from __future__ import annotations
 
@@ -28,16 +28,16 @@ IDS = [j.__name__ for j, _ in ORACLES]
 
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=IDS)
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 
-def test_monitor_rows_match_reference_sql(spark, sf001):
+def test_monitor_rows_match_duckdb_sql(spark, sf001):
     rows = security.security_monitor_rows(Tables(spark, sf001).audit)
     assert_same_rows(rows.select("run_timestamp", "alert_type", "user_name", "severity", "event_count"), sf001,
                      security.SECURITY_MONITOR_RUN_SQL)

@@ -239,6 +239,6 @@ ORACLES = [
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_final_tables_match_reference_sql(spark, request, scale, job, sql):
+def test_final_tables_match_duckdb_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same_rows(job(spark, root), root, sql)
