@@ -24,10 +24,20 @@ def _upto(results: DataFrame, as_of: datetime) -> DataFrame:
     return results.filter(F.col("run_timestamp") <= ts_lit(as_of))
 
 
-def latest_run(results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every row of the most recent run up to ``as_of``, repeats kept."""
+def latest_run(results: DataFrame, as_of: datetime = DEFAULT_AS_OF, runs: DataFrame | None = None, monitor: str | None = None) -> DataFrame:
+    """Every row of the most recent run up to ``as_of``, repeats kept.
+
+    Without ``runs`` the latest run is the newest one that stored rows.  With
+    the ``monitor_runs`` table (and the monitor's name) it is the newest run
+    recorded at all, so a clean run after an alerting one shows no rows
+    instead of the stale alerts.
+    """
     rows = _upto(results, as_of)
-    return rows.filter(F.col("run_timestamp") == rows.agg(F.max("run_timestamp")).scalar())
+    if runs is None:
+        latest = rows.agg(F.max("run_timestamp")).scalar()
+    else:
+        latest = _upto(runs.filter(F.col("monitor") == monitor), as_of).agg(F.max("run_timestamp")).scalar()
+    return rows.filter(F.col("run_timestamp") == latest)
 
 
 def _asc(*cols: str) -> list[Column]:

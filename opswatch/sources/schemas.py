@@ -202,6 +202,14 @@ CHAT_HISTORY = _struct(
     ("model_used", S),
 )
 
+# One row per monitor run, written even when the run found nothing, so that
+# "latest run" views can tell an empty latest run from a missing one.
+MONITOR_RUNS = _struct(
+    ("monitor", S),
+    ("run_timestamp", TS),
+    ("row_count", L),
+)
+
 SOURCES = {
     "gateway_usage": GATEWAY_USAGE,
     "audit_log": AUDIT_LOG,
@@ -226,4 +234,5 @@ RESULT_TABLES = {
     "security_results": SECURITY_RESULTS,
     "anomaly_results": ANOMALY_RESULTS,
     "chat_history": CHAT_HISTORY,
+    "monitor_runs": MONITOR_RUNS,
 }

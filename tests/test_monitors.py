@@ -95,3 +95,17 @@ def test_chat_pairs_only_the_next_answer(spark):
     assert len(got[("1", 2)]) == 2000
     assert ("1", 4) not in got
     assert got[("2", 1)] is None and len(got) == 3
+
+
+def test_a_clean_run_hides_the_alerts_of_the_run_before(spark, sf001, results):
+    from opswatch.operators import history
+
+    tables = Tables(spark, sf001)
+    monitors.run_security_monitor(tables, results, AS_OF)
+    later = datetime(2027, 6, 1, tzinfo=timezone.utc)  # no audit events after the data ends: an empty run
+    assert monitors.run_security_monitor(tables, results, later).count() == 0
+    stored = sinks.read_results(spark, results, "security_results")
+    runs = sinks.read_results(spark, results, "monitor_runs")
+    assert history.latest_run(stored, later).count() > 0
+    assert history.latest_run(stored, later, runs, "security_results").count() == 0
+    assert {(r.run_timestamp.replace(tzinfo=timezone.utc), r.row_count == 0) for r in runs.collect()} >= {(later, True)}
