@@ -60,19 +60,21 @@ def latest_cost_summary(cost_results: DataFrame, as_of: datetime = DEFAULT_AS_OF
     )
 
 
+def recent_results(results: DataFrame, cols: list[str], k: int, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The ``k`` newest rows up to ``as_of`` across runs, ties broken by the
+    other columns so the set does not depend on partitioning (a top-k, which
+    Spark keeps per task before the final merge)."""
+    return _upto(results, as_of).select(*cols).orderBy(F.col("run_timestamp").desc(), *_asc(*cols[1:])).limit(k)
+
+
 def recent_security_alerts(security_results: DataFrame, as_of: datetime = DEFAULT_AS_OF, k: int = 50) -> DataFrame:
     cols = ["run_timestamp", "severity", "alert_type", "user_name", "description", "action_recommended"]
-    return (
-        _upto(security_results, as_of)
-        .select(*cols)
-        .orderBy(F.col("run_timestamp").desc(), *_asc(*cols[1:]))
-        .limit(k)
-    )
+    return recent_results(security_results, cols, k, as_of)
 
 
 def recent_cost_findings(cost_results: DataFrame, as_of: datetime = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     cols = ["run_timestamp", "analysis_type", "agent_name", "summary", "total_cost", "cost_change_pct"]
-    return _upto(cost_results, as_of).select(*cols).orderBy(F.col("run_timestamp").desc(), *_asc(*cols[1:])).limit(k)
+    return recent_results(cost_results, cols, k, as_of)
 
 
 def open_sla_violations(performance_results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

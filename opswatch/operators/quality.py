@@ -171,6 +171,17 @@ def quality_monitor_rows(gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF, mi
     return quality_monitor_at(gateway, as_of, min_n)
 
 
+def fallback_quality_score(signals: DataFrame) -> DataFrame:
+    """The model-free score of quality signals: 1 - error percent / 100,
+    clamped to [0, 1], with drift never flagged."""
+    return signals.select(
+        "endpoint_name",
+        "destination_name",
+        clamp01(F.lit(1.0) - F.col("error_rate_pct") / F.lit(100.0)).alias("overall_score"),
+        F.lit(False).alias("drift_detected"),
+    )
+
+
 def live_quality_score(gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF, min_n: int = 5) -> DataFrame:
     """Dashboard tile: seven-day success fraction per endpoint and workspace."""
     return (

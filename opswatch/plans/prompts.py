@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opswatch.operators import anomaly, cost, history, performance, quality, reports, security, workload
@@ -55,10 +55,22 @@ def evidence_sections(tables: Tables, as_of: datetime = DEFAULT_AS_OF) -> list[t
     ]
 
 
+# Sections shown with their own cap and newest rows first: the daily quality
+# trend keeps its 30 newest days.
+SECTION_CAPS = {("quality", "daily_quality"): (30, "event_date")}
+
+
 def evidence_pack(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT_AS_OF, max_rows: int = 100) -> DataFrame:
     """One row per monitor section: title, row count and JSON text."""
     sections = evidence_sections(tables, as_of)
-    rows = reports.bundle([({"monitor": m, "section": s}, df) for m, s, _, df in sections])
+    parts = []
+    for m, s, _, df in sections:
+        cap = SECTION_CAPS.get((m, s))
+        if cap:
+            newest = F.row_number().over(Window.orderBy(F.col(cap[1]).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in df.columns]))
+            df = df.withColumn("_newest", newest).filter(F.col("_newest") <= cap[0]).drop("_newest")
+        parts.append(({"monitor": m, "section": s}, df))
+    rows = reports.bundle(parts)
     scaffold = spark.createDataFrame(
         [(i, m, s, title) for i, (m, s, title, _) in enumerate(sections)], "position int, monitor string, section string, title string"
     )

@@ -23,6 +23,9 @@ def test_every_section_appears_once_with_its_rows(spark, sf001):
     for monitor, section, _, df in sections:
         row = pack[(monitor, section)]
         n = df.count()
+        cap = prompts.SECTION_CAPS.get((monitor, section))
+        if cap:
+            n = min(n, cap[0])
         assert row.row_count == n
         if n:
             assert len(json.loads(row.json_text)) == min(n, 100)
@@ -79,3 +82,23 @@ def test_overview_bundles_each_result_set(spark, sf001):
     from opswatch.operators import performance
 
     assert counts["sla_status"] == performance.live_sla_status(t.gateway, AS_OF).count()
+
+
+def test_quality_trend_keeps_its_newest_days(spark, sf001):
+    from opswatch.operators import quality
+
+    t = Tables(spark, sf001)
+    row = prompts.evidence_pack(spark, t, AS_OF).filter("section = 'daily_quality'").first()
+    shown = json.loads(row.json_text)
+    newest = quality.daily_quality(t.gateway, AS_OF).agg(F.max("event_date")).first()[0]
+    assert len(shown) == min(30, quality.daily_quality(t.gateway, AS_OF).count())
+    assert max(r["event_date"] for r in shown) == newest.isoformat()
+
+
+def test_fallback_quality_score_matches_the_monitor(spark, sf001):
+    from opswatch.operators import quality
+
+    gw = Tables(spark, sf001).gateway
+    a = {(r.endpoint_name, r.destination_name): r.overall_score for r in quality.fallback_quality_score(quality.quality_signals(gw, AS_OF)).collect()}
+    b = {(r.endpoint_name, r.destination_name): r.overall_score for r in quality.quality_monitor_rows(gw, AS_OF).collect()}
+    assert a == b
