@@ -109,3 +109,14 @@ def test_a_clean_run_hides_the_alerts_of_the_run_before(spark, sf001, results):
     assert history.latest_run(stored, later).count() > 0
     assert history.latest_run(stored, later, runs, "security_results").count() == 0
     assert {(r.run_timestamp.replace(tzinfo=timezone.utc), r.row_count == 0) for r in runs.collect()} >= {(later, True)}
+
+
+def test_readiness_counts_match_duckdb_sql(spark, sf001, results):
+    rows = monitors.setup_readiness_check(spark, Tables(spark, sf001), results)
+    assert_same_rows(rows, sf001, monitors.SETUP_READINESS_CHECK_SQL)
+
+
+def test_drifting_endpoints_match_duckdb_sql(spark, sf001):
+    from opswatch.plans import jobs
+
+    assert_same_rows(jobs.drifting_endpoints(spark, sf001), sf001, quality.DRIFTING_ENDPOINTS_SQL)
