@@ -55,7 +55,9 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, date_
         dates = rows.select(date_col).distinct()
         seen = stored.join(sized_broadcast(dates), date_col, "left_semi").select(key)
         rows = rows.join(seen, key, "left_anti")
-    rows.select(*schema.fieldNames()).write.mode("append").partitionBy(date_col).parquet(path)
+    # Rebalance by date: adaptive execution splits a heavy day over several
+    # tasks and merges light ones, so each date gets a few well-sized files.
+    rows.select(*schema.fieldNames()).hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def _loader(spark: SparkSession, clean, reason: Column, key: str, date_col: str, schema: T.StructType, out: str, quarantine: str):

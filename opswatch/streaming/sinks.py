@@ -46,6 +46,7 @@ class VersionedTable:
         (
             rows.select(*self.schema.fieldNames())
             .withColumn(EPOCH, F.lit(int(epoch)).cast("long"))
+            .hint("rebalance", *self.partition_by, EPOCH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, EPOCH)
