@@ -47,7 +47,7 @@ def spans(points: np.ndarray) -> Callable[[int, int], np.ndarray]:
     power = np.ones(points.shape[1] + 1, np.uint64)
     for i in range(points.shape[1]):
         ahead[i + 1] = ahead[i] * BASE + points[:, i] + np.uint64(1)
-        power[i + 1] = power[i] * BASE
+        power[i + 1 : i + 2] = power[i : i + 1] * BASE
     return lambda start, end: ahead[end] - ahead[start] * power[end - start]
 
 

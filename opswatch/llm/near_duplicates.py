@@ -79,7 +79,7 @@ def buckets(sets: DataFrame) -> DataFrame:
     become a bucket.
     """
     entries = counted(
-        sets.select("doc_id", "tokens", F.posexplode(F.slice("tokens", 1, RUNS)).alias("run", "token")).select("doc_id", "tokens", F.xxhash64("run", "token").alias("bucket"))
+        sets.select("doc_id", "tokens", F.posexplode(F.slice("tokens", 1, RUNS)).alias("run", "token")).select("doc_id", "tokens", "run", F.xxhash64("run", "token").alias("bucket"))
     ).withColumn("parent_rows", F.lit(None).cast("long"))
     found = None
     for level in range(LEVELS + 1):
@@ -92,8 +92,10 @@ def buckets(sets: DataFrame) -> DataFrame:
             break
         found = found.union(in_blocks(large.where(F.coalesce(alike, F.lit(False)))))
         if level < LEVELS:
-            more = F.posexplode(F.slice("tokens", RUNS + BRANCHES * level + 1, BRANCHES)).alias("branch", "token")
-            split = large.where(~F.coalesce(alike, F.lit(False))).select("doc_id", "tokens", "bucket", F.col("rows").alias("parent_rows"), more)
+            # Runs take the further tokens in different order, so that a pair parted in one run may meet in another.
+            place = lambda branch: F.pmod(branch + BRANCHES * level + 7 * F.col("run"), F.lit(BRANCHES * LEVELS)) + RUNS
+            more = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BRANCHES - 1)), lambda b: F.get("tokens", place(b)))).alias("branch", "token")
+            split = large.where(~F.coalesce(alike, F.lit(False))).select("doc_id", "tokens", "run", "bucket", F.col("rows").alias("parent_rows"), more)
             entries = counted(split.withColumn("bucket", F.xxhash64("bucket", "branch", "token")).drop("branch", "token"))
     # Runs often find the same group again; it is compared once.
     once = found.groupBy("rows", "members").agg(F.min("bucket").alias("kept"))

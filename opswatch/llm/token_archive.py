@@ -8,6 +8,7 @@ where every document begins, so one document can be decoded on its own.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ END = 0
 SHARD_IDS = 1_000_000
 PART_ROWS = 10_000
 # Each turn replaces up to TURN_RULES pairs that occur at least LEAST_COUNT times; all ids still fit 16 bits.
-TURNS, TURN_RULES, LEAST_COUNT = 10, 1_500, 16
-CACHED_WORDS = 300_000
+TURNS, TURN_RULES, LEAST_COUNT = 6, 2_500, 16
+CACHED_WORDS = 400_000
 # The tokenizer never joins text across a space that follows a visible character.
 UNSAFE_SPACE = re.compile(r"\s ")
 SHARD = "part int, shard int, doc_ids binary, doc_starts binary, doc_lengths binary, rules binary, rule_lengths binary, symbols binary, n_ids long"
@@ -37,6 +38,8 @@ class Encoder:
     """Encodes whole texts; words are encoded once and remembered."""
 
     def __init__(self, path: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -48,7 +51,7 @@ class Encoder:
         self.ends = np.zeros(1, np.int64)
 
     def plain(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space."""
@@ -122,11 +125,14 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def expansions(rules: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What every id stands for: a flat array of ids, and a start and a length for each id."""
-    parts = list(np.arange(VOCABULARY_SIZE, dtype=np.uint16)[:, None])
+    known = np.arange(VOCABULARY_SIZE, dtype=np.uint16)
+    parts: list[list[int]] = []
+    part = lambda i: [i] if i < VOCABULARY_SIZE else parts[i - VOCABULARY_SIZE]
     for pair in rules.tolist():
-        parts.append(np.concatenate([parts[pair >> 16], parts[pair & 0xFFFF]]))
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    return np.concatenate(parts), np.cumsum(lengths) - lengths, lengths
+        parts.append(part(pair >> 16) + part(pair & 0xFFFF))
+    lengths = np.concatenate([np.ones(VOCABULARY_SIZE, np.int64), np.fromiter(map(len, parts), np.int64, len(parts))])
+    flat = np.array([i for p in parts for i in p], np.uint16)
+    return np.concatenate([known, flat]), np.cumsum(lengths) - lengths, lengths
 
 
 def shard_row(part: int, shard: int, doc_ids: list[int | None], docs: list[np.ndarray]) -> dict[str, object]:

@@ -1,0 +1,46 @@
+"""Small made-up corpora for the corpus operators."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+VOCABULARY = {"en": "the house stands near water and old trees grow there while people walk home", "fr": "la maison est près de eau et les vieux arbres poussent pendant que nous marchons"}
+
+
+def prose(seed: int, words: int, lang: str = "en") -> str:
+    draw = random.Random(seed)
+    return " ".join(draw.choice(VOCABULARY[lang].split()) + draw.choice(["", "", "s", "er"]) for _ in range(words))
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    """Nulls in every column, empty and very long texts, ties, repeated rows and clashing extra columns."""
+    rows = [
+        (1, prose(1, 60), "en", "a", 1),
+        (1, prose(1, 60), "en", "a", 1),
+        (2, prose(1, 60) + " end", "en", None, None),
+        (3, None, None, "b", 0),
+        (4, "", "fr", "b", 0),
+        (5, " \n\t \n", "fr", "b", 5),
+        (6, prose(6, 30_000), "en", "a", 9),
+        (7, prose(7, 50, "fr") + "\n" + prose(8, 5), "fr", "c", 9),
+        (8, "x" * 50_000, None, "c", 9),
+        (None, prose(9, 40), "en", "a", 9),
+        *[(i, prose(i, 50, "fr"), "fr", "c", 9) for i in (20, 21, 22)],
+        (10, "12345 67890 !!!", "en", "", 9),
+    ]
+    clash = ["size", "line", "token", "score", "label", "row", "position", "replaced", "removed_lines", "found_values", "id", "kept"]
+    return spark.createDataFrame([r + (0,) * len(clash) for r in rows], SCHEMA + "".join(f", {c} int" for c in clash))
+
+
+@pytest.fixture(scope="session")
+def no_docs(odd_docs):
+    return odd_docs.limit(0)
+
+
+@pytest.fixture(scope="session")
+def labels(spark):
+    return spark.createDataFrame([(1, 1, 0), (2, 1, 0), (7, 1, 1), (10, 0, 0), (None, 1, None), (3, None, 0), (99, 1, 0)], "doc_id long, quality int, toxic int")
