@@ -217,8 +217,10 @@ def cost_monitor_rows(billing: DataFrame, as_of: datetime = DEFAULT_AS_OF, rate:
         )
 
     summary = per_sku.agg(
-        F.coalesce(F.sum("current_units"), zero).alias("cur"), F.coalesce(F.sum("previous_units"), zero).alias("prev")
-    )
+        F.coalesce(F.sum("current_units"), zero).alias("cur"),
+        F.coalesce(F.sum("previous_units"), zero).alias("prev"),
+        F.count(F.lit(1)).alias("skus"),
+    ).where("skus > 0")
     findings = per_sku.filter(F.col("sku_name").isNotNull()).select(
         "sku_name", F.col("current_units").alias("cur"), F.col("previous_units").alias("prev")
     )

@@ -77,6 +77,22 @@ def recent_cost_findings(cost_results: DataFrame, as_of: datetime = DEFAULT_AS_O
     return recent_results(cost_results, cols, k, as_of)
 
 
+def latest_quality_run(quality_results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return latest_run(quality_results, as_of)
+
+
+def drifting_endpoints(quality_results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Endpoints that the latest quality run flags as drifting."""
+    return latest_run(quality_results, as_of).filter("drift_detected").select("endpoint_name", "overall_score", "drift_detected", "summary")
+
+
+def recent_query_findings(query_optimization_results: DataFrame, as_of: datetime = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """The newest query optimisation findings across runs."""
+    ties = ["query_id", "query_text", "optimization_suggestion", "priority", "estimated_cost", "duration_ms"]
+    newest = recent_results(query_optimization_results, ["run_timestamp", *ties], k, as_of)
+    return newest.select("run_timestamp", "query_id", "query_text", "estimated_cost", "duration_ms", "optimization_suggestion", "priority")
+
+
 def open_sla_violations(performance_results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Endpoints of the latest performance run that are not healthy, critical first."""
     return (
@@ -318,3 +334,20 @@ SELECT g.*, NOT EXISTS (SELECT 1 FROM l WHERE l.anomaly_type IS NOT DISTINCT FRO
                           AND l.resource_name IS NOT DISTINCT FROM g.resource_name) AS resolved
 FROM g
 """
+
+LATEST_QUALITY_RUN_SQL = """
+SELECT * FROM quality_results
+WHERE run_timestamp = (SELECT MAX(run_timestamp) FROM quality_results WHERE run_timestamp <= TIMESTAMPTZ '2026-12-31 12:00:00+00')
+"""
+
+DRIFTING_ENDPOINTS_SQL = f"""
+SELECT endpoint_name, overall_score, drift_detected, summary FROM ({LATEST_QUALITY_RUN_SQL}) WHERE drift_detected
+"""
+
+RECENT_QUERY_FINDINGS_SQL = """
+SELECT run_timestamp, query_id, query_text, estimated_cost, duration_ms, optimization_suggestion, priority
+FROM query_optimization_results WHERE run_timestamp <= TIMESTAMPTZ '2026-12-31 12:00:00+00'
+ORDER BY run_timestamp DESC, query_id NULLS LAST, query_text NULLS LAST, optimization_suggestion NULLS LAST,
+         priority NULLS LAST, estimated_cost NULLS LAST, duration_ms NULLS LAST
+LIMIT 20
+"""

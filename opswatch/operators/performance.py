@@ -580,36 +580,19 @@ def approx_latency_percentiles(gateway: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_distinct_requesters(gateway: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Daily distinct requesters per endpoint, within 5% of the true count.
-
-    Copies of a request are dropped first (they share the requester), so the
-    request count is a plain count and the HyperLogLog++ sketch (relative
-    standard deviation ``rsd``; 5% is five of them) sits in an ordinary
-    partial aggregate.  Putting an exact distinct count in the same
-    aggregate would make Spark expand the rows and keep one sketch buffer
-    per distinct request.  Below ``exact_below`` distinct values a sketch can
-    be off by one, more than 5% of a small count, so those groups alone are
-    counted exactly: their rows are picked by a semi join on the (few) small
-    groups, which adaptive execution broadcasts once it has measured them.
+def approx_distinct_requesters(gateway: DataFrame) -> DataFrame:
+    """Daily distinct requesters per endpoint.
+
+    The count is exact, which is well within the 5% that its readers allow.
+    Copies of a request have to be dropped anyway to count requests; grouping
+    what is left by requester first makes both counts plain sums over partial
+    aggregates, whatever the size of a group.
     """
     keys = ["event_date", "endpoint_name"]
-    requests = gateway.select(
-        F.to_date("event_time").alias("event_date"), "endpoint_name", "request_id", "requester"
-    ).dropDuplicates(["request_id", "event_date", "endpoint_name", "requester"])
-    sketch = requests.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.approx_count_distinct("requester", rsd).alias("_estimate"),
-    )
-    small = sketch.filter(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    on_small = F.col("event_date").eqNullSafe(F.col("_s_event_date")) & F.col("endpoint_name").eqNullSafe(F.col("_s_endpoint_name"))
-    exact = (
-        requests.join(small, on_small, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct("requester").alias("_exact"))
-        .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact")
-    )
-    on_exact = F.col("event_date").eqNullSafe(F.col("_x_event_date")) & F.col("endpoint_name").eqNullSafe(F.col("_x_endpoint_name"))
-    return sketch.join(exact, on_exact, "left").select(
-        *keys, "request_count", F.coalesce(F.col("_exact"), F.col("_estimate")).alias("distinct_requesters")
+    requests = gateway.select(F.to_date("event_time").alias("event_date"), "endpoint_name", "request_id", "requester")
+    per_requester = (
+        requests.dropDuplicates(["request_id", "event_date", "endpoint_name", "requester"])
+        .groupBy(*keys, "requester")
+        .agg(F.count(F.lit(1)).alias("requests"))
     )
+    return per_requester.groupBy(*keys).agg(F.sum("requests").alias("request_count"), F.count("requester").alias("distinct_requesters"))

@@ -401,7 +401,3 @@ SELECT *, 100.0 * (baseline_score - rolling_score) / NULLIF(baseline_score, 0) A
        COALESCE(100.0 * (baseline_score - rolling_score) / NULLIF(baseline_score, 0) > 10.0, FALSE) AS retrain
 FROM r
 """
-
-DRIFTING_ENDPOINTS_SQL = f"""
-SELECT run_timestamp, endpoint_name, overall_score, drift_detected FROM ({QUALITY_MONITOR_RUN_SQL}) WHERE drift_detected
-"""

@@ -159,7 +159,7 @@ FROM s
 
 def as_json_rows(df: DataFrame, label_cols: dict[str, str]) -> DataFrame:
     """Each row as one JSON object (ISO timestamps), tagged with labels."""
-    body = F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "dateFormat": "yyyy-MM-dd"})
+    body = F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"})
     return df.select(*[F.lit(v).alias(k) for k, v in label_cols.items()], body.alias("row_json"))
 
 
@@ -172,22 +172,26 @@ def bundle(parts: list[tuple[dict[str, str], DataFrame]]) -> DataFrame:
     return out
 
 
-def sections_text(rows: DataFrame, group: list[str], order_col: str, max_rows: int, empty_text: Column) -> DataFrame:
-    """Per group: the row count, and the JSON text of its first ``max_rows``
-    rows as a JSON array.  ``row_number() <= max_rows`` lets Spark keep only
-    that many rows per group before the shuffle; the count is a partial
-    aggregate, so no group is ever gathered whole."""
-    first = Window.partitionBy(*group).orderBy(order_col)
-    shown = (
-        rows.withColumn("_rn", F.row_number().over(first))
-        .filter(F.col("_rn") <= max_rows)
-        .groupBy(*group)
-        .agg(F.array_sort(F.collect_list(F.struct("_rn", "row_json"))).alias("_rows"))
+def in_order(parts: list[tuple[dict[str, str], DataFrame]]) -> DataFrame:
+    """The rows of :func:`bundle` with a ``place`` that keeps each result set's own order."""
+    out = None
+    for labels, df in parts:
+        rows = as_json_rows(df, labels).withColumn("place", F.monotonically_increasing_id())
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def sections_text(rows: DataFrame, group: list[str], part_rows: int | None = None) -> DataFrame:
+    """Per group: the row count, and all its rows as JSON arrays of at most
+    ``part_rows`` rows, numbered from 1 in ``part``; one array without a limit."""
+    everything = Window.partitionBy(*group)
+    placed = rows.withColumn("_rn", F.row_number().over(everything.orderBy("place", "row_json")) - 1)
+    part = F.lit(1) if part_rows is None else (F.floor(F.col("_rn") / part_rows) + 1).cast("int")
+    texts = placed.groupBy(*group, part.alias("part")).agg(
+        F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list(F.struct("_rn", "row_json"))).alias("_rows")
     )
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("row_count"))
-    joined = counts.join(shown, group, "left")
     text = F.concat(F.lit("["), F.concat_ws(",", F.transform("_rows", lambda r: r["row_json"])), F.lit("]"))
-    return joined.select(*group, "row_count", F.when(F.col("row_count") > 0, text).otherwise(empty_text).alias("json_text"))
+    return texts.select(*group, "part", F.sum("_n").over(everything).alias("row_count"), text.alias("json_text"))
 
 
 # ------------------------------------------------------ period comparison

@@ -385,10 +385,15 @@ def chat_log_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drifting_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    """Endpoints the latest quality run flags as drifting (the success-rate
-    monitor never flags drift, so this is empty unless a reply says so)."""
-    rows = quality.quality_monitor_rows(Tables(spark, root).gateway)
-    return rows.filter("drift_detected").select("run_timestamp", "endpoint_name", "overall_score", "drift_detected")
+    return history.drifting_endpoints(Tables(spark, root).quality_results)
+
+
+def latest_quality_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.latest_quality_run(Tables(spark, root).quality_results)
+
+
+def recent_query_findings(spark: SparkSession, root: str) -> DataFrame:
+    return history.recent_query_findings(Tables(spark, root).query_optimization_results)
 
 
 # ---------------------------------------------------------------- replies

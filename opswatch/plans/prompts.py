@@ -55,26 +55,17 @@ def evidence_sections(tables: Tables, as_of: datetime = DEFAULT_AS_OF) -> list[t
     ]
 
 
-# Sections shown with their own cap and newest rows first: the daily quality
-# trend keeps its 30 newest days.
-SECTION_CAPS = {("quality", "daily_quality"): (30, "event_date")}
+def evidence_pack(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT_AS_OF, part_rows: int = 100) -> DataFrame:
+    """The monitors' sections with title, row count and JSON text, in order.
 
-
-def evidence_pack(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT_AS_OF, max_rows: int = 100) -> DataFrame:
-    """One row per monitor section: title, row count and JSON text."""
+    Every row of a section is shown; one of more than ``part_rows`` rows comes
+    in several numbered parts, each a row of its own."""
     sections = evidence_sections(tables, as_of)
-    parts = []
-    for m, s, _, df in sections:
-        cap = SECTION_CAPS.get((m, s))
-        if cap:
-            newest = F.row_number().over(Window.orderBy(F.col(cap[1]).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in df.columns]))
-            df = df.withColumn("_newest", newest).filter(F.col("_newest") <= cap[0]).drop("_newest")
-        parts.append(({"monitor": m, "section": s}, df))
-    rows = reports.bundle(parts)
+    rows = reports.in_order([({"monitor": m, "section": s}, df) for m, s, _, df in sections])
     scaffold = spark.createDataFrame(
         [(i, m, s, title) for i, (m, s, title, _) in enumerate(sections)], "position int, monitor string, section string, title string"
     )
-    texts = reports.sections_text(rows, ["monitor", "section"], "row_json", max_rows, F.lit("[]"))
+    texts = reports.sections_text(rows, ["monitor", "section"], part_rows)
     return (
         scaffold.join(texts, ["monitor", "section"], "left")
         .select(
@@ -82,13 +73,14 @@ def evidence_pack(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT
             "monitor",
             "section",
             "title",
+            F.coalesce("part", F.lit(1)).alias("part"),
             F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
             F.when(F.coalesce("row_count", F.lit(0)) > 0, F.col("json_text"))
             .when(F.col("monitor") == "anomalies", F.lit(NONE_DETECTED))
             .otherwise(F.lit("[]"))
             .alias("json_text"),
         )
-        .orderBy("position")
+        .orderBy("position", "part")
         .drop("position")
     )
 
@@ -107,17 +99,17 @@ def chat_context(spark: SparkSession, tables: Tables, as_of: datetime = DEFAULT_
     computed once as a scalar subquery."""
     t = tables
     parts = [
-        ("cost_summary", history.latest_cost_summary(t.cost_results, as_of), 1),
-        ("performance", history.latest_performance_run(t.performance_results, as_of).drop("raw_response"), 100),
-        ("security_alerts", history.top_recent_alerts(t.security_results, as_of), 5),
-        ("anomalies", history.recent_anomaly_sample(t.anomaly_results, as_of), 5),
+        ("cost_summary", history.latest_cost_summary(t.cost_results, as_of)),
+        ("performance", history.latest_performance_run(t.performance_results, as_of).drop("raw_response")),
+        ("security_alerts", history.top_recent_alerts(t.security_results, as_of)),
+        ("anomalies", history.recent_anomaly_sample(t.anomaly_results, as_of)),
     ]
-    rows = reports.bundle([({"part": name}, df) for name, df, _ in parts])
-    texts = reports.sections_text(rows, ["part"], "row_json", 100, F.lit("[]"))
-    names = spark.createDataFrame([(n,) for n, _, _ in parts], "part string")
+    rows = reports.in_order([({"name": name}, df) for name, df in parts])
+    texts = reports.sections_text(rows, ["name"])
+    names = spark.createDataFrame([(n,) for n, _ in parts], "name string")
     context = (
-        names.join(texts, "part", "left")
-        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("part", F.coalesce("json_text", F.lit("[]")))))))
+        names.join(texts, "name", "left")
+        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("name", F.coalesce("json_text", F.lit("[]")))))))
         .scalar()
     )
     blank = F.regexp_replace(F.col("text"), r"^\s+|\s+$", "") == ""

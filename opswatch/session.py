@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC for dates and hour buckets, adaptive
@@ -38,18 +35,13 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, stream state and job outputs.
+    """The shared folder for stream state, stream checkpoints and result tables.
 
-    This is the cluster's ``spark.checkpoint.dir``.  A session without one
-    (a test, a laptop) gets a fresh folder under the system temporary
-    directory, which is then recorded as its checkpoint dir.
+    It is the same for every application, so scheduled runs find what earlier
+    ones have stored: the setting ``spark.opswatch.stateDir``, else the
+    cluster's ``spark.checkpoint.dir`` as configured (Spark's own checkpoints
+    go to a random folder below it), else the warehouse folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        base = os.environ.get("TMPDIR", "/tmp")
-        root = os.path.join(base, f"opswatch-{uuid.uuid4().hex[:12]}")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
-
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.opswatch.stateDir") or conf.get("spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/opswatch"

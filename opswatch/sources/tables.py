@@ -86,22 +86,10 @@ class Tables:
     def cost_results(self) -> DataFrame:
         return self["cost_results"]
 
+    @property
+    def quality_results(self) -> DataFrame:
+        return self["quality_results"]
 
-def read_billing(spark: SparkSession, root: str) -> DataFrame:
-    """Usage records (billing units) with the nested serving-endpoint name."""
-    return read_table(spark, root, "billing_usage")
-
-
-def read_gateway(spark: SparkSession, root: str) -> DataFrame:
-    """Model-serving requests; see :mod:`opswatch.streaming.sources` to read them as a stream."""
-    return read_table(spark, root, "gateway_usage")
-
-
-def read_query_history(spark: SparkSession, root: str) -> DataFrame:
-    """SQL statement states with the nested compute struct."""
-    return read_table(spark, root, "query_history")
-
-
-def read_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Platform actions with nested identity and response."""
-    return read_table(spark, root, "audit_log")
+    @property
+    def query_optimization_results(self) -> DataFrame:
+        return self["query_optimization_results"]

@@ -30,6 +30,8 @@ TABLES = (
     "security_results",
     "anomaly_results",
     "cost_results",
+    "quality_results",
+    "query_optimization_results",
 )
 
 

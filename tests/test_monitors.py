@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from opswatch.operators import anomaly, cost, performance, quality, security, workload
@@ -116,7 +117,33 @@ def test_readiness_counts_match_duckdb_sql(spark, sf001, results):
     assert_same_rows(rows, sf001, monitors.SETUP_READINESS_CHECK_SQL)
 
 
-def test_drifting_endpoints_match_duckdb_sql(spark, sf001):
+@pytest.mark.parametrize("name", ["drifting_endpoints", "latest_quality_run", "recent_query_findings"])
+def test_stored_findings_match_duckdb_sql(spark, sf001, name):
+    from opswatch.operators import history
     from opswatch.plans import jobs
 
-    assert_same_rows(jobs.drifting_endpoints(spark, sf001), sf001, quality.DRIFTING_ENDPOINTS_SQL)
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, getattr(history, f"{name.upper()}_SQL"))
+
+
+def test_a_rerun_without_rows_clears_the_run(spark, results):
+    row = spark.createDataFrame([(AS_OF, "SKU", "HIGH")], "run_timestamp timestamp, resource_name string, severity string")
+    for rows, left in ((row, 1), (row, 1), (row.limit(0), 0)):
+        sinks.store_run(rows, results, "anomaly_results", AS_OF)
+        assert sinks.read_results(spark, results, "anomaly_results").where(F.col("run_timestamp") == F.lit(AS_OF)).count() == left
+
+
+def test_chat_exchanges_are_logged_once(spark, sf001, results):
+    chats = Tables(spark, sf001).conversations
+    monitors.append_chat_log(chats, results)
+    once = sinks.read_results(spark, results, "chat_history").count()
+    monitors.append_chat_log(chats, results)
+    assert once > 0 and sinks.read_results(spark, results, "chat_history").count() == once
+
+
+def test_state_outlives_the_application(spark):
+    from opswatch.session import state_root
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opswatch-test-"))
+    before = state_root(spark)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opswatch-test-"))
+    assert state_root(spark) == before

@@ -15,20 +15,23 @@ from opswatch.sources.tables import Tables
 AS_OF = datetime(2026, 12, 31, 12, 0, tzinfo=timezone.utc)
 
 
-def test_every_section_appears_once_with_its_rows(spark, sf001):
+def test_every_section_shows_all_its_rows(spark, sf001):
     t = Tables(spark, sf001)
-    pack = {(r.monitor, r.section): r for r in prompts.evidence_pack(spark, t, AS_OF).collect()}
-    sections = prompts.evidence_sections(t, AS_OF)
-    assert len(pack) == len(sections)
-    for monitor, section, _, df in sections:
-        row = pack[(monitor, section)]
+    pack = prompts.evidence_pack(spark, t, AS_OF, part_rows=20).collect()
+    for monitor, section, _, df in prompts.evidence_sections(t, AS_OF):
+        parts = [r for r in pack if (r.monitor, r.section) == (monitor, section)]
         n = df.count()
-        cap = prompts.SECTION_CAPS.get((monitor, section))
-        if cap:
-            n = min(n, cap[0])
-        assert row.row_count == n
+        assert [r.part for r in parts] == list(range(1, max(1, -(-n // 20)) + 1))
+        assert {r.row_count for r in parts} == {n}
         if n:
-            assert len(json.loads(row.json_text)) == min(n, 100)
+            assert sum(len(json.loads(r.json_text)) for r in parts) == n
+
+
+def test_sections_keep_their_order_and_null_fields(spark):
+    rows = spark.range(250).select((250 - F.col("id")).alias("n"), F.lit(None).cast("string").alias("endpoint")).orderBy(F.desc("n"))
+    parts = reports.sections_text(reports.in_order([({"name": "x"}, rows)]), ["name"], 100).orderBy("part").collect()
+    shown = [r for p in parts for r in json.loads(p.json_text)]
+    assert shown == [{"n": n, "endpoint": None} for n in range(250, 0, -1)]
 
 
 def test_empty_anomaly_sections_read_none_detected(spark, sf001):
@@ -84,17 +87,6 @@ def test_overview_bundles_each_result_set(spark, sf001):
     assert counts["sla_status"] == performance.live_sla_status(t.gateway, AS_OF).count()
 
 
-def test_quality_trend_keeps_its_newest_days(spark, sf001):
-    from opswatch.operators import quality
-
-    t = Tables(spark, sf001)
-    row = prompts.evidence_pack(spark, t, AS_OF).filter("section = 'daily_quality'").first()
-    shown = json.loads(row.json_text)
-    newest = quality.daily_quality(t.gateway, AS_OF).agg(F.max("event_date")).first()[0]
-    assert len(shown) == min(30, quality.daily_quality(t.gateway, AS_OF).count())
-    assert max(r["event_date"] for r in shown) == newest.isoformat()
-
-
 def test_fallback_quality_score_matches_the_monitor(spark, sf001):
     from opswatch.operators import quality
 

@@ -310,3 +310,14 @@ def test_performance_reply_rows_match_a_python_reading(spark, request, scale):
                 assert a == pytest.approx(b, rel=1e-9, abs=1e-9)
             else:
                 assert a == b, (g, w)
+
+
+def test_only_whole_json_objects_count(spark):
+    from opswatch.functions.replies import is_json_object
+
+    texts = {
+        '{"a": 1}': True, '{}': True, '{"a": "],}"}': True, "{'a': 1}": False, '{"a":1} {"b":2}': False, '{"a":1} see {x}': False,
+        '{"a": "x\ny"}': False, "[1]": False, "7": False, "": False, '{"a":1},{"b":2}': False,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.whole for r in df.select("text", is_json_object(F.col("text")).alias("whole")).collect()} == texts

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from opswatch.functions.ranking import with_rank
@@ -102,3 +104,14 @@ def test_failures_use_the_first_100_characters(spark):
     df = _statements(spark, [base + "A", base + "B", "w" * 99 + "A", "w" * 99 + "B"], status="FAILED")
     counts = sorted(r.fail_count for r in workload.failed_queries(df, AS_OF).collect())
     assert counts == [1, 1, 2]
+
+
+def test_ranks_hold_over_many_ranges(spark):
+    df = spark.range(20_000).select(((F.col("id") * 7919) % 20_011).alias("v"))
+    wrong = with_rank(df, "v", "rank", partitions=16).withColumn("want", F.rank().over(Window.orderBy(F.desc("v")))).where("rank <> want")
+    assert wrong.count() == 0
+
+
+def test_a_long_comment_header_is_skipped(spark):
+    rows = spark.createDataFrame([("-- note\n" * 5_000 + "select a from t", 0)], "statement_text string, spilled_local_bytes long")
+    assert rows.select(workload.statement_issues().alias("issues")).first()["issues"] == ["missing_filter"]
