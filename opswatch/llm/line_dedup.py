@@ -11,46 +11,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opswatch.llm.common import SPACE_CLASS, SPACES, fresh, let, saved
+from opswatch.llm.common import SPACE_CLASS, SPACES, WORD_CLASS, fresh, let, saved
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 # Token frequencies are counted in this many hash slots. Any order of the tokens gives exact results;
 # the better it follows rarity, the fewer lines meet.
 SLOTS = 1 << 14
-BITMAP_WORDS = 4
+# Bits of a token that name its run; the rank of its slot takes those above.
+KEY_BITS = 49
 
 
-def tokens(line: Column) -> Column:
-    """The distinct five-word runs of a line as 32-bit keys; none for a blank line."""
-    words = F.split(F.lower(F.btrim(line, F.lit(SPACES))), f"{SPACE_CLASS}+")
+def words(line: Column) -> Column:
+    """The words of a line in lower case."""
+    # Most lines have single spaces only, for which a plain split is far cheaper than a pattern.
+    uneven = line.rlike(r"[\t\x0B\f\r]|^ |  | $")
+    return F.when(uneven, F.split(F.lower(F.btrim(line, F.lit(SPACES))), f"{SPACE_CLASS}+")).otherwise(F.split(F.lower(line), " "))
+
+
+def places(words: Column) -> Column:
+    """Where the runs of a line start."""
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
+
+
+def run(words: Column, start: Column) -> Column:
+    """The run of words from ``start`` as a key of KEY_BITS bits."""
     # Words are fetched one by one, as slice() copies the whole array on every call; those past the end are null and ignored.
-    run = lambda w, i: F.shiftright(F.xxhash64(*[F.get(w, i + k) for k in range(RUN_WORDS)]), 32).cast("int")
-    runs = let(words, lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - RUN_WORDS, F.lit(0))), lambda i: run(w, i)))
-    return F.array_distinct(runs)
+    return F.shiftrightunsigned(F.xxhash64(*[F.get(words, start + k) for k in range(RUN_WORDS)]), 64 - KEY_BITS)
 
 
 def lines(docs: DataFrame) -> DataFrame:
     """Every line with a word in it: doc_id, line (its number from 0), text."""
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return split.where(F.length(F.btrim("text", F.lit(SPACES))) > 0)
+    split = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
+    return split.where(F.col("text").rlike(WORD_CLASS))
 
 
 def slot(token: Column) -> Column:
-    return F.pmod(token, F.lit(SLOTS))
+    return token.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
-def frequencies(found: DataFrame) -> Column:
-    """How often tokens fall into each slot, as one literal array of SLOTS numbers."""
-    counts = found.select(F.explode(tokens(F.col("text"))).alias("token")).groupBy(slot(F.col("token")).alias("slot")).agg(F.count("*").alias("n"))
+def ranks(found: DataFrame) -> Column:
+    """The rank of each slot by how many tokens fall into it, as one literal array of SLOTS numbers."""
+    split = found.select(words(F.col("text")).alias("words"))
+    # An outer explode, as the plain one adds a filter on its input that would split every line twice.
+    runs = split.select("words", F.explode_outer(places(F.col("words"))).alias("start"))
+    counts = runs.groupBy(slot(run(F.col("words"), F.col("start"))).alias("slot")).agg(F.count("*").alias("n"))
     by_slot = {row["slot"]: row["n"] for row in counts.collect()}
-    return F.split(F.lit(",".join(str(by_slot.get(i, 0)) for i in range(SLOTS))), ",").cast("array<bigint>")
+    rank = {s: i for i, s in enumerate(sorted(range(SLOTS), key=lambda s: by_slot.get(s, 0)))}
+    return F.split(F.lit(",".join(str(rank[s] << KEY_BITS) for s in range(SLOTS))), ",").cast("array<bigint>")
+
 
+def tokens(line: Column, ranks: Column) -> Column:
+    """The distinct five-word runs of a line, rarest first.
 
-def by_rarity(token_set: Column, counts: Column) -> Column:
-    """The tokens of a set, rarest first; equal counts are ordered by the token itself."""
-    ranked = F.transform(token_set, lambda t: F.struct(F.element_at(counts, slot(t) + 1).alias("n"), t.alias("token")))
-    return F.transform(F.array_sort(ranked), lambda r: r["token"])
+    A token is a run's key with the rank of its slot in the bits above, so
+    that the order of numbers is that of rarity.
+    """
+    keys = let(words(line), lambda w: F.transform(places(w), lambda i: run(w, i)))
+    return F.sort_array(F.array_distinct(F.transform(keys, lambda t: t.bitwiseOR(F.get(ranks, slot(t))))))
 
 
 def prefix(ordered: Column, least: float) -> Column:
@@ -113,9 +131,9 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Lines are ordered by doc_id and line number.
     """
     found = lines(docs)
-    counts = frequencies(found)
+    by_slot = ranks(found)
     keyed = found.select("doc_id", "line", "text", F.unhex(F.md5(F.lower(F.btrim("text", F.lit(SPACES))))).alias("key"))
-    rare = prefix(by_rarity(tokens(F.col("text")), counts), least)
+    rare = prefix(tokens(F.col("text"), by_slot), least)
     texts = saved(
         keyed.select("key", F.struct(F.struct("doc_id", "line").alias("at"), rare.alias("rare")).alias("first"))
         .groupBy("key")
@@ -129,7 +147,7 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     sets = saved(
         active.select(F.struct("doc_id", "line").alias("at"), "text")
         .join(shared.join(often, "token", "left_semi").select("at").distinct(), "at", "left_semi")
-        .select("at", by_rarity(tokens(F.col("text")), counts).alias("tokens"))
+        .select("at", tokens(F.col("text"), by_slot).alias("tokens"))
     )
     similar_lines = with_earlier_match(sets, least).select(F.col("later").alias("at"), F.lit(True).alias("near"))
     decided = texts.join(similar_lines, "at", "left").where("near or copies > 1").select("key", "at", "near")
