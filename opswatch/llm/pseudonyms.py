@@ -22,8 +22,11 @@ EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"
 DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 PHONE = r"(?<!\w)\+\d{1,3}[ -]\(?\d{3}\)?[ -]\d{3}[ -]\d{4}(?!\w)"
-CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\w)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
+# Neighbouring numbers with 13 or more digits in all; a card may stand anywhere among them.
+NUMBERS = rf"(?<![\w.+-])(?=\d(?:[ -]?\d){{12}})\d++(?![\w@])(?:[ -](?!{DATE}|{PHONE})\d++(?![\w@]))*+"
+# Digits of a card, the usual length first, and how cards begin.
+CARD_LENGTHS, CARD_START = (16, 15, 19, 14, 13, 18, 17), "^(?:2[2-7]|[3-689])"
+ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS))
 
 
 def permuted(symbols: Column, ranges: Column, key: str) -> Column:
@@ -66,6 +69,28 @@ def card(value: Column, key: str) -> Column:
     return let(whole, spread)
 
 
+def cards(value: Column, key: str) -> Column:
+    """Replace the cards among neighbouring numbers: the new text and how many cards it held.
+
+    A card is a row of whole numbers with a valid checksum.  Numbers of one or
+    two digits belong to a card only if nothing else stands beside it.
+    """
+    rows = F.flatten(F.array(*[F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{n - 1}}})(?!\d))"), F.lit(1)) for n in CARD_LENGTHS]))
+    likely = F.filter(rows, lambda c: c.rlike(CARD_START) & ~c.rlike(r"\b\d\d?\b"))
+    digits = lambda c: F.regexp_replace(c, "[ -]", "")
+    valid = F.filter(F.concat(likely, F.array(value)), lambda c: F.length(digits(c)).between(13, 19) & (luhn_sum(digits(c)) % 10 == 0))
+
+    def replace(state: Column, c: Column) -> Column:
+        # New digits are written as letters until the end, so no later card can overlap them.
+        place = F.concat(F.lit(r"(?<!\w)"), c, F.lit(r"(?!\w)"))
+        times = F.size(F.regexp_extract_all(state["text"], place, F.lit(0)))
+        new = F.when(times > 0, F.regexp_replace(state["text"], place, F.translate(card(c, key), "0123456789", LETTERS[:10]))).otherwise(state["text"])
+        return F.struct(new.alias("text"), (state["changed"] + times).alias("changed"))
+
+    start = F.struct(value.alias("text"), F.lit(0).alias("changed"))
+    return F.aggregate(valid, start, replace, lambda state: F.struct(F.translate(state["text"], LETTERS[:10], "0123456789").alias("text"), state["changed"].alias("changed")))
+
+
 def address(value: Column, key: str) -> Column:
     return F.array_join(permuted(F.split(value, r"\.").cast("array<int>"), F.array_repeat(F.lit(256), 4), key).cast("array<string>"), ".")
 
@@ -78,25 +103,25 @@ def date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; a number that fails its checksum or a day that doesn't exist stays."""
+    """The new text of one found value and how many values changed in it; numbers without a valid checksum and days that don't exist stay."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     country = F.regexp_extract(value, r"^\+\d+", 0)
-    is_card = whole(CARD) & (luhn_sum(F.regexp_replace(value, "[ -]", "")) % 10 == 0)
-    return (
+    new = (
         F.when(whole(EMAIL), F.concat_ws("@", characters(F.lower(local), key), domain))
         .when(whole(ADDRESS), address(value, key))
         .when(whole(DATE), F.coalesce(date(value, key), value))
         .when(whole(PHONE), F.concat(country, characters(F.substring(value, F.length(country) + 1, F.length(value)), key)))
-        .when(is_card, card(value, key))
-        .otherwise(value)
     )
+    single = let(new, lambda n: F.when(n.isNotNull(), F.struct(n.alias("text"), (n != value).cast("int").alias("changed"))))
+    return F.coalesce(single, cards(value, key))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in ``text`` by pseudonyms of the same format.
 
-    Covers payment card numbers with a valid checksum, telephone numbers with
+    Covers payment card numbers with a valid checksum, also beside other
+    numbers, telephone numbers with
     a country code, ISO dates, IPv4 addresses and the local part of e-mail
     addresses.  All rows and columns are kept, with a new column ``replaced``
     that counts the changed values.  A null text stays null; a text without
@@ -107,9 +132,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     count, values, row = (fresh(docs, name) for name in ("replaced", "found_values", "new_values"))
     rows = docs.withColumn(values, found).withColumn(row, F.transform(values, lambda v: pseudonym(v, key)))
-    woven = F.zip_with(F.split(text, ANY, -1), F.col(row), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    changed = F.size(F.filter(F.zip_with(values, row, lambda old, new: old != new), lambda x: x))
+    woven = F.zip_with(F.split(text, ANY, -1), F.col(row), lambda gap, new: F.concat(gap, F.coalesce(new["text"], F.lit(""))))
+    changed = F.aggregate(row, F.lit(0), lambda total, new: total + new["changed"])
     return rows.select(
         *[F.when(F.size(values) > 0, F.array_join(woven, "")).otherwise(text).alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.greatest(F.coalesce(changed, F.lit(0)), F.lit(0)).alias(count),
+        F.coalesce(changed, F.lit(0)).alias(count),
     )

@@ -138,6 +138,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(plain))) % 10 == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    # Invented values around test card numbers.
+    card, other = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    texts = [card, f"{card} 12/27", "4111111111111111 123", f"order 12 {card}", f"1234567 {card}", f"{card} {other}", f"{card} 2024-02-29", "years 1990 1991 1992 1993 1994 1995"]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    hidden = new[0]
+    assert hidden != card and new[1] == f"{hidden} 12/27" and new[2] == f"{hidden.replace(' ', '')} 123"
+    assert new[3] == f"order 12 {hidden}" and new[4] == f"1234567 {hidden}" and new[7] == texts[7]
+    assert new[5].startswith(hidden) and other not in new[5] and new[6].startswith(hidden) and "2024-02-29" not in new[6]
+    assert [r["replaced"] for r in rows] == [1, 1, 1, 1, 1, 2, 2, 0]
+
+
 def test_symbols_are_permuted(spark):
     pairs = spark.range(60).select(pseudonyms.permuted(F.array((F.col("id") % 6).cast("int"), F.floor(F.col("id") / 6).cast("int")), F.array(F.lit(6), F.lit(10)), "key").alias("new"))
     assert len({tuple(r["new"]) for r in pairs.collect()}) == 60
