@@ -20,8 +20,34 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, DAY_RANGES = "1800-01-01", (189, 773)
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"
-DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
-PHONE = r"(?<!\w)\+\d{1,3}[ -]\(?\d{3}\)?[ -]\d{3}[ -]\d{4}(?!\w)"
+YEAR, DAY = r"(?:1[89]|2[01])\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+DATE = "|".join(
+    [
+        # A time may follow.
+        rf"(?<![\w-]){YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?=[Tt]\d\d|(?![\w-]))",
+        *[rf"(?<![\w./-]){DAY}{mark}{DAY}{mark}{YEAR}(?![\w/-]|\.\d)" for mark in ("/", r"\.", "-")],
+    ]
+)
+# Where two orders are possible, the day comes first.
+DATE_FORMATS = ("yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "d/M/yyyy", "M/d/yyyy")
+# What may stand between two digits of a telephone number.
+GAP = r"(?: ?[(/] ?|\)[ /-]{0,3}|[ .-])?"
+PHONE = "|".join(
+    [
+        # With a country code; some countries have numbers of one length only.
+        rf"(?<!\w)(?:\+|(?<![.+-])00(?=33|34|44|49))(?:1(?:{GAP}\d){{10}}|3[34](?: ?\(0\))?(?:{GAP}\d){{9}}|44(?: ?\(0\))?(?:{GAP}\d){{9,10}}|[2-9](?:{GAP}\d){{7,13}})(?!\w)",
+        # (202) 555-0143
+        r"(?<![\w.+-])(?:1[ .-])?(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)",
+        # 01 23 45 67 89
+        r"(?<![\w.+-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{7,9})(?!\w)",
+        # 030 12345678, 020 7946 0958; not a number before a card.
+        r"(?<![\w.+-])(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d(?:[ -]?\d){5,7}(?!\w)(?!(?:[ -]\d{4}){2,3}(?![ -]?\d))",
+        # 912 345 678, 612 34 56 78; not a part of a longer number.
+        r"(?<![\w.+-])(?<!\d )[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})(?!\w)(?! \d{3}(?!\d))",
+    ]
+)
+# What stays of a telephone number: the country code, and a zero or one before the area code.
+PHONE_START = r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|1(?=[ .-])|\(?0)"
 # Neighbouring numbers with 13 or more digits in all; a card may stand anywhere among them.
 NUMBERS = rf"(?<![\w.+-])(?=\d(?:[ -]?\d){{12}})\d++(?![\w@])(?:[ -](?!{DATE}|{PHONE})\d++(?![\w@]))*+"
 # Digits of a card, the usual length first, and how cards begin.
@@ -96,17 +122,23 @@ def address(value: Column, key: str) -> Column:
 
 
 def date(value: Column, key: str) -> Column:
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    """Another day in the same format; null for a day that doesn't exist."""
     high, low = DAY_RANGES
-    moved = permuted(F.array(F.floor(day / low).cast("int"), day % low), F.array(F.lit(high), F.lit(low)), key)
-    return let(moved, lambda m: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), F.get(m, 0) * low + F.get(m, 1)), "yyyy-MM-dd"))
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(form: str) -> Column:
+        day = F.date_diff(F.try_to_date(F.translate(value, ".-", "//"), form), first)
+        new = permuted(F.array(F.floor(day / low).cast("int"), day % low), F.array(F.lit(high), F.lit(low)), key)
+        return let(new, lambda m: F.date_format(F.date_add(first, F.get(m, 0) * low + F.get(m, 1)), form))
+
+    return F.replace(F.coalesce(*map(moved, DATE_FORMATS)), F.lit("/"), F.regexp_extract(value, "[/.-]", 0))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The new text of one found value and how many values changed in it; numbers without a valid checksum and days that don't exist stay."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    country = F.regexp_extract(value, r"^\+\d+", 0)
+    country = F.regexp_extract(value, PHONE_START, 0)
     new = (
         F.when(whole(EMAIL), F.concat_ws("@", characters(F.lower(local), key), domain))
         .when(whole(ADDRESS), address(value, key))
@@ -121,9 +153,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in ``text`` by pseudonyms of the same format.
 
     Covers payment card numbers with a valid checksum, also beside other
-    numbers, telephone numbers with
-    a country code, ISO dates, IPv4 addresses and the local part of e-mail
-    addresses.  All rows and columns are kept, with a new column ``replaced``
+    numbers; telephone numbers with a country code, and national ones as
+    written in English, French, German and Spanish texts; ISO dates, also
+    before a time, and days, months and four-digit years in numbers; IPv4
+    addresses; and the local part of e-mail addresses.  All rows and columns are kept, with a new column ``replaced``
     that counts the changed values.  A null text stays null; a text without
     such values is returned as it is.  ``key`` is secret: whoever has it can
     undo the permutation.

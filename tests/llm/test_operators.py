@@ -151,6 +151,22 @@ def test_cards_beside_other_numbers(spark):
     assert [r["replaced"] for r in rows] == [1, 1, 1, 1, 1, 2, 2, 0]
 
 
+def test_pseudonyms_of_many_formats(spark):
+    # Invented telephone numbers, most from ranges kept for fiction, and invented dates.
+    phones = ["(202) 555-0143", "202-555-0143", "+1 202.555.0143", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958", "020 7946 0958", "+33 1 99 00 12 34", "01 99 00 12 34", "+49 30 23125 123", "030 23125123", "(030) 23125-123", "+34 912 345 678", "612 34 56 78"]
+    dates = ["2024-02-29T10:00:00Z", "29/02/2024", "29.02.2024", "29-02-2024", "02/29/2024", "1/2/2024"]
+    stay = ["30/02/2024", "1.10.12", "12 612 345 678 people", "10/12", "3.14159265"]
+    texts = [f"at {value}, then" for value in phones + dates + stay]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    assert [(r["replaced"], r["text"] != old) for r, old in zip(rows, texts)] == [(1, True)] * len(phones + dates) + [(0, False)] * len(stay)
+    outline = lambda text: "".join("9" if c.isdigit() else c for c in text)
+    assert all(outline(r["text"]) == outline(old) for r, old in zip(rows, texts) if "1/2/2024" not in old)
+    new = {old: r["text"][3:-6] for r, old in zip(rows, phones + dates + stay)}
+    year, month, day = new["2024-02-29T10:00:00Z"][:10].split("-")
+    assert new["29/02/2024"] == f"{day}/{month}/{year}" and new["29.02.2024"] == f"{day}.{month}.{year}" and new["02/29/2024"] == f"{month}/{day}/{year}"
+    assert new["2024-02-29T10:00:00Z"].endswith("T10:00:00Z") and new["+442079460958"].startswith("+44")
+
+
 def test_symbols_are_permuted(spark):
     pairs = spark.range(60).select(pseudonyms.permuted(F.array((F.col("id") % 6).cast("int"), F.floor(F.col("id") / 6).cast("int")), F.array(F.lit(6), F.lit(10)), "key").alias("new"))
     assert len({tuple(r["new"]) for r in pairs.collect()}) == 60
