@@ -3,12 +3,15 @@
 Signals of each text are compared with a cutoff for each language.  Documents
 that people labelled as good decide how strict a cutoff may be: an exact
 binomial test, corrected for all tests made, has to show that the cutoff
-rejects no more than a fixed share of good documents.
+rejects no more than a fixed share of good documents.  Languages with too few
+labelled documents for such a proof are tested together.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,8 @@ MOST_REPEATED_PERCENT = 20
 # Cutoffs are tried from the loosest on; each signal may reject this share of good documents.
 CUTOFFS = (0.9, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02)
 RISK = 0.005
+# The share for languages with too few good documents to prove the stricter one.
+SMALL_RISK = 0.02
 # Chance that any of the guarantees fails.
 ERROR = 0.05
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long"
@@ -103,12 +108,36 @@ def strictest(rejected: list[int], n: int, error: float, risk: float = RISK) ->
     return passed
 
 
-def cutoffs(good: DataFrame) -> list[tuple[str | None, dict[str, float | None]]]:
-    """For each language the cutoff of each signal, from the counts of good documents."""
+def provable(n: int, error: float) -> float | None:
+    """The strictest risk that n good documents can prove if none of them is rejected."""
+    return next((risk for risk in (RISK, SMALL_RISK) if (1 - risk) ** n <= error), None)
+
+
+def cutoffs(good: DataFrame) -> tuple[list[tuple[str | None, dict[str, float | None]]], dict[str, float | None]]:
+    """The cutoff of each signal, from the counts of good documents: by language, and for all other languages.
+
+    The other languages are tested together.  If they have too few documents
+    even so, those of the next larger languages are added until a test can
+    succeed.
+    """
     tests = [F.count_if(value > c).alias(f"{name}_{i}") for name, value in signals().items() for i, c in enumerate(CUTOFFS)]
-    rows = good.groupBy("lang").agg(F.count("*").alias("n"), *tests).collect()
-    error = ERROR / max(1, len(rows) * len(signals()))
-    return [(row["lang"], {name: strictest([row[f"{name}_{i}"] for i in range(len(CUTOFFS))], row["n"], error) for name in signals()}) for row in rows]
+    rows = [row.asDict() for row in good.groupBy("lang").agg(F.count("*").alias("n"), *tests).collect()]
+    rows.sort(key=lambda row: (-row["n"], row["lang"] or ""))
+    error_of = lambda strata: ERROR / (strata * len(signals()))
+    # Only the numbers of documents decide which languages stand alone, so the tests stay valid.
+    alone = 0
+    while alone < len(rows) and provable(rows[alone]["n"], error_of(alone + 2)):
+        alone += 1
+    error, first = error_of(alone + 1), alone
+    while first > 0 and not provable(sum(row["n"] for row in rows[first:]), error):
+        first -= 1
+    together = {name: sum(row[name] for row in rows[first:]) for name in ["n", *[f"{name}_{i}" for name in signals() for i in range(len(CUTOFFS))]]}
+
+    def limits(row: dict[str, int]) -> dict[str, float | None]:
+        risk = provable(row["n"], error)
+        return {name: risk and strictest([row[f"{name}_{i}"] for i in range(len(CUTOFFS))], row["n"], error, risk) for name in signals()}
+
+    return [(row["lang"], limits(row)) for row in rows[:alone]], limits(together)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,20 +147,20 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (fewer than 10 words, or over 20 % of them in
     repeated five-word windows), kept, and the signals.  A document is kept if
-    it passes the base rules and no signal exceeds its language's cutoff; a
-    language without enough labelled documents has no cutoffs, and a null
-    language counts as one.  A null text has no words.  Further columns are
+    it passes the base rules and no signal exceeds its language's cutoff.
+    Languages without enough labelled documents share their cutoffs; there are
+    none only if all good documents together are too few.  A null language
+    counts as one.  A null text has no words.  Further columns are
     ignored.
     """
     counted = saved(docs.select("doc_id", "lang", counts_of(F.col("text")).alias("counts")).select("doc_id", "lang", "counts.*"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     good = labels.where("quality = 1").select("doc_id").distinct()
-    learned = cutoffs(counted.where(~failed).join(good, "doc_id"))
-    exceeded = F.lit(False)
+    learned, others = cutoffs(counted.where(~failed).join(good, "doc_id"))
+    above = lambda limits: reduce(or_, [signals()[name] > limit for name, limit in limits.items() if limit is not None], F.lit(False))
+    exceeded = above(others)
     for lang, limits in learned:
-        for name, limit in limits.items():
-            if limit is not None:
-                exceeded = exceeded | (F.col("lang").eqNullSafe(F.lit(lang)) & (signals()[name] > limit))
+        exceeded = F.when(F.col("lang").eqNullSafe(F.lit(lang)), above(limits)).otherwise(exceeded)
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~exceeded).alias("kept"), *[v.alias(k) for k, v in signals().items()]
     )

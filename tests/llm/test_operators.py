@@ -179,6 +179,17 @@ def test_cutoffs_need_evidence():
     assert quality_rules.strictest([0, 0, 100] + [200] * 13, 5_000, 0.003) == quality_rules.CUTOFFS[1]
 
 
+def test_small_languages_get_cutoffs(spark):
+    # Made-up counts of good documents, without any poor signal.
+    counts = {c.split()[0]: F.lit(100 if c.startswith(("n_words", "word_chars", "n_lines")) else 0).cast("long") for c in quality_rules.COUNTS.split(", ")}
+    sizes = lambda **n: F.explode(F.flatten(F.array(*[F.array_repeat(F.lit(lang), times) for lang, times in n.items()])))
+    good = lambda **n: spark.range(1).select(sizes(**n).alias("lang")).withColumns(counts)
+    strict = dict.fromkeys(quality_rules.signals(), quality_rules.CUTOFFS[-1])
+    assert quality_rules.cutoffs(good(en=2_000, de=490, es=312, it=20)) == ([("en", strict), ("de", strict), ("es", strict)], strict)
+    assert quality_rules.cutoffs(good(en=150, de=150)) == ([], strict)
+    assert quality_rules.cutoffs(good(en=50, de=50)) == ([], dict.fromkeys(strict))
+
+
 def test_repeated_windows():
     words = b"a b c d e x a b c d e".split()
     assert quality_rules.repeated_words(words) == 10 and quality_rules.repeated_words(words[:6]) == 0
