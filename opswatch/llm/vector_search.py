@@ -83,9 +83,10 @@ class PivotIndex:
 
 
 def best(found: DataFrame, k: int) -> DataFrame:
-    """Each query's k best vectors, the smaller vec_id first where scores are equal."""
+    """Each query's k best vec_ids by their best score, the smaller vec_id first where scores are equal."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
@@ -94,8 +95,9 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     ``vectors`` has vec_id and embedding (an array of numbers).  Components are
     turned into whole numbers, so scores are exact.  Vectors that are null or
     hold a null or non-finite component take no part, nor do those whose
-    length differs from the first sampled one's.  A query never finds its own
-    vec_id.  With fewer than k others all are returned.
+    length differs from the first sampled one's.  Rows with the same vec_id
+    count as one entry, whose score with another is the best that any of their
+    vectors reach.  A query never finds its own vec_id.  With fewer than k others all are returned.
     """
     whole = whole_numbers(vectors)
     sample = whole.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
@@ -124,11 +126,14 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
         if wanted.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         held = held.sort_values("vec_id")
-        ids, own = held["vec_id"].to_numpy(), wanted["query_id"].to_numpy()
+        own = wanted["query_id"].to_numpy()
+        ids, first = np.unique(held["vec_id"].to_numpy(), return_index=True)
         parts = []
         for start in range(0, len(own), 512):
             mine = own[start : start + 512]
             score = scores(wanted["vector"].iloc[start : start + 512], held["vector"])
+            if len(ids) < len(held):
+                score = np.maximum.reduceat(score, first, axis=1)
             score[mine[:, None] == ids] = np.iinfo(np.int64).min
             order = np.argsort(-score.astype(np.float64), axis=1, kind="stable")[:, :k] if np.abs(score[score > np.iinfo(np.int64).min]).max(initial=0) < 2**53 else np.array([sorted(range(len(ids)), key=lambda j: (-int(s[j]), j))[:k] for s in score])
             parts.append(pd.DataFrame({"query_id": np.repeat(mine, order.shape[1]), "vec_id": ids[order].ravel(), "score": np.take_along_axis(score, order, 1).ravel()}))

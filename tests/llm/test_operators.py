@@ -126,6 +126,14 @@ def test_search_skips_unusable_vectors(spark):
     assert vector_search.top_k(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_with_repeated_rows(spark):
+    # Vector i has the score 65536 * (10 - i) with the query 0; the query and its best match occur twice.
+    rows = [(i, [1.0 if i == 0 else 10.0 - i, 0.0]) for i in range(9)]
+    vectors = spark.createDataFrame(rows + rows[:2] + [(5, [9.5, 0.0])], "vec_id long, embedding array<float>")
+    found = vector_search.top_k(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(5, 622592), (1, 589824), (2, 524288), (3, 458752), (4, 393216)]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented values: a test card number, an unassigned telephone number, example addresses.
     text = "card 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112; +1 (202) 555-0143, 2024-02-29, ann.7@mail.example.com, 10.0.255.1"
