@@ -9,6 +9,7 @@ that reach into that radius are searched.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -93,20 +94,29 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     """The k best other vectors for each vector that ``queries`` selects: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding (an array of numbers).  Components are
-    turned into whole numbers, so scores are exact.  Vectors that are null or
-    hold a null or non-finite component take no part, nor do those whose
-    length differs from the first sampled one's.  Rows with the same vec_id
-    count as one entry, whose score with another is the best that any of their
-    vectors reach.  A query never finds its own vec_id.  With fewer than k others all are returned.
+    turned into whole numbers, so scores are exact.  Vectors that are null,
+    empty or hold a null or non-finite component take no part.  Vectors of
+    different lengths are never compared; each length is searched on its own.
+    Rows with the same vec_id count as one entry, whose score with another is
+    the best that any of their vectors reach.  A query never finds its own
+    vec_id.  With fewer than k others all are returned.
     """
-    whole = whole_numbers(vectors)
-    sample = whole.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
-    if sample.empty:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    length = len(sample["vector"].iloc[0])
-    whole = whole.where(F.size("vector") == length)
+    whole = whole_numbers(vectors).where(F.size("vector") > 0)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    index = PivotIndex(matrix(sample["vector"][sample["vector"].map(len) == length]), whole.agg(F.max(norm)).first()[0])
+    lengths = whole.groupBy(F.size("vector").alias("length")).agg(F.max(norm).alias("top")).orderBy("length").collect()
+    if not lengths:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    found = [candidates(whole.where(F.size("vector") == row["length"]), row["top"], queries, k) for row in lengths]
+    return best(reduce(DataFrame.union, found), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def candidates(whole: DataFrame, top: float, queries: Column, k: int) -> DataFrame:
+    """Vectors of one length that hold the k best for each query: query_id, vec_id, score.
+
+    ``top`` is the largest squared norm.
+    """
+    sample = whole.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
+    index = PivotIndex(matrix(sample["vector"]), top)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,4 +171,4 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
             yield batch.iloc[row][["query_id", "vector"]].assign(ring=np.repeat(ring[at], parts[at]), block=block)
 
     visits = bounded.mapInPandas(expand, "query_id long, vector array<long>, ring int, block int")
-    return best(search(visits), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    return search(visits)

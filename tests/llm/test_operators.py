@@ -134,6 +134,12 @@ def test_search_with_repeated_rows(spark):
     assert [(r["vec_id"], r["score"]) for r in found] == [(5, 622592), (1, 589824), (2, 524288), (3, 458752), (4, 393216)]
 
 
+def test_search_with_several_lengths(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(4)] + [(i, [1.0, 0.0, float(i)]) for i in range(4, 8)] + [(i, []) for i in range(8, 40)]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id").isin(1, 5, 9), 2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == {(1, 1, 3), (1, 2, 2), (5, 1, 7), (5, 2, 6)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented values: a test card number, an unassigned telephone number, example addresses.
     text = "card 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112; +1 (202) 555-0143, 2024-02-29, ann.7@mail.example.com, 10.0.255.1"
