@@ -1,6 +1,7 @@
 """Document quality by co-training: two classifiers that see different things teach each other.
 
-One classifier sees the text, the other what is known about the page: source,
+One classifier sees the text, its words and word pairs as well as their
+outlines, the other what is known about the page: source,
 language, length and layout.  Both start from the labelled documents.  In each
 round, every unlabelled document that one of them is sure about becomes a
 training example for the other.  In the end labelled documents that neither has
@@ -23,8 +24,9 @@ from opswatch.llm.common import saved
 
 ROUNDS = 2
 SURE = 0.98
-# Text features: shares of word shapes, hashed, and statistics of the words.
+# Text features: shares of word shapes, words and word pairs, hashed, and statistics of the words.
 SHAPES, NAMES = 48, 24
+WORDS, PAIRS = 512, 512
 REPEATED = re.compile(r"(.)\1+")
 SHAPE_OF = {**{c: "a" for c in "abcdefghijklmnopqrstuvwxyz"}, **{c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}, **{c: "9" for c in "0123456789"}}
 
@@ -35,28 +37,42 @@ def shape(word: str) -> int:
     return zlib.crc32(REPEATED.sub(r"\1", marks).encode("utf-8", "replace")) % SHAPES
 
 
-def text_features(text: str | None, shapes: dict[str, int]) -> np.ndarray:
+def codes(word: str) -> tuple[int, int]:
+    """The slot of a word's outline and a hash of the word itself."""
+    return shape(word), zlib.crc32(word.encode("utf-8", "replace"))
+
+
+def spread(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Square roots of the shares of hashes in each slot, so that common words don't outweigh the others."""
+    mixed = (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    return np.sqrt(np.bincount((mixed % np.uint64(slots)).astype(np.int64), minlength=slots) / max(len(hashes), 1))
+
+
+def text_features(text: str | None, known: dict[str, tuple[int, int]]) -> np.ndarray:
     words = (text or "").split()
-    out = np.zeros(SHAPES + 4, np.float32)
+    out = np.zeros(SHAPES + 4 + WORDS + PAIRS, np.float32)
     if words:
-        slots = np.fromiter((shapes[w] if w in shapes else shapes.setdefault(w, shape(w)) for w in words), np.int64, len(words))
-        out[:SHAPES] = np.bincount(slots, minlength=SHAPES) / len(words)
+        found = np.array([known[w] if w in known else known.setdefault(w, codes(w)) for w in words], np.int64)
+        hashes = found[:, 1].astype(np.uint64)
+        out[:SHAPES] = np.bincount(found[:, 0], minlength=SHAPES) / len(words)
         out[SHAPES] = len(set(words)) / len(words)
-        out[SHAPES + 1] = sum(a == b for a, b in zip(words, words[1:])) / len(words)
+        out[SHAPES + 1] = (hashes[1:] == hashes[:-1]).sum() / len(words)
         out[SHAPES + 2] = min(len(text) / len(words), 50) / 10
         out[SHAPES + 3] = 1 / len(words)
+        out[SHAPES + 4 : SHAPES + 4 + WORDS] = spread(hashes, WORDS)
+        out[SHAPES + 4 + WORDS :] = spread(hashes[:-1] * np.uint64(1_000_003) + hashes[1:], PAIRS)
     return out
 
 
 def content_view(text: Column) -> Column:
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series) -> pd.Series:
-        shapes: dict[str, int] = {}
+        known: dict[str, tuple[int, int]] = {}
         found = []
         for text in texts:
-            if len(shapes) > 300_000:
-                shapes.clear()
-            found.append(text_features(text, shapes))
+            if len(known) > 300_000:
+                known.clear()
+            found.append(text_features(text, known))
         return pd.Series(found, dtype=object)
 
     return features(text)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opswatch.llm import curriculum, language, line_dedup, near_duplicates, packing, pseudonyms, quality_rules, token_archive, vector_search
+from opswatch.llm import cotraining, curriculum, language, line_dedup, near_duplicates, packing, pseudonyms, quality_rules, token_archive, vector_search
 from opswatch.llm.common import documents, shared_folder, tokenizer_path, word_count
 
 
@@ -193,6 +193,22 @@ def test_cutoffs_need_evidence():
     assert quality_rules.strictest([0, 0, 100] + [200] * 13, 5_000, 0.003) == quality_rules.CUTOFFS[1]
 
 
+def test_quality_of_texts_in_plain_letters(spark):
+    # Made-up sentences; the poor texts hold the same words in random order.
+    draw = random.Random(5)
+    parts = [["the", "a", "this", "every"], ["farmer", "doctor", "child", "singer"], ["sees", "finds", "likes", "paints"], ["old", "green", "quiet", "small"], ["houses", "rivers", "gardens", "horses"]]
+    rows = []
+    for i in range(400):
+        words = [draw.choice(part) for _ in range(12) for part in parts]
+        if i % 2:
+            draw.shuffle(words)
+        rows.append((i, " ".join(words), "web", "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    found = cotraining.score_quality(docs, labels).where("doc_id >= 200").toPandas()
+    assert len(found) == 200 and (found["kept"] == (found["doc_id"] % 2 == 0)).mean() > 0.95
+
+
 def test_small_languages_get_cutoffs(spark):
     # Made-up counts of good documents, without any poor signal.
     counts = {c.split()[0]: F.lit(100 if c.startswith(("n_words", "word_chars", "n_lines")) else 0).cast("long") for c in quality_rules.COUNTS.split(", ")}
