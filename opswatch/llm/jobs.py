@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opswatch.llm import cotraining, curriculum, language, line_dedup, near_duplicates, packing, pseudonyms, quality_rules, token_archive, vector_search
+from opswatch.llm import cotraining, curriculum, language, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality_rules, token_archive, vector_search
 from opswatch.llm.common import documents, shared_folder
 
 
@@ -64,3 +64,8 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return vector_search.top_k(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def license_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names."""
+    return licenses.scan_licenses(documents(spark, root))

@@ -8,7 +8,7 @@ that reach into that radius are searched.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -27,11 +27,11 @@ BLOCK_ROWS = 4_096
 FOUND = "query_id long, vec_id long, score long"
 
 
-def whole_numbers(vectors: DataFrame, embedding: str = "embedding") -> DataFrame:
-    """vec_id and the vector as whole numbers, floor(256 * component); unusable vectors go."""
-    whole = F.transform(embedding, lambda x: F.floor(SCALE * x.cast("double")))
+def whole_numbers(vectors: DataFrame, embedding: str = "embedding", scale: int = SCALE, keep: Sequence[str] = ()) -> DataFrame:
+    """vec_id, the columns to keep and the vector as whole numbers, floor(scale * component); unusable vectors go."""
+    whole = F.transform(embedding, lambda x: F.floor(scale * x.cast("double")))
     finite = F.forall(embedding, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col(embedding).isNotNull() & finite).select("vec_id", whole.alias("vector"))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col(embedding).isNotNull() & finite).select("vec_id", *keep, whole.alias("vector"))
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
