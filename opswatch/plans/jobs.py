@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
-from opswatch.plans import monitors, prompts
+from opswatch.plans import monitors, prompts, stored_replies
 from opswatch.session import state_root
 from opswatch.settings import DEFAULT_AS_OF
 from opswatch.sources.tables import Tables
@@ -20,18 +20,22 @@ from opswatch.streaming import ingest as ingest_jobs
 from opswatch.streaming import jobs as streams
 
 
+def source_tag(root: str) -> str:
+    """A short name for a source folder, so that the state of several ones stays apart."""
+    return hashlib.sha1(root.encode()).hexdigest()[:12]
+
+
 def stream_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     """Output table and checkpoint of a streaming job over ``root``.  The
     same job over the same source always gets the same folders, so a rerun
     resumes from its checkpoint instead of starting over."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    base = f"{state_root(spark)}/streams/{job}-{tag}"
+    base = f"{state_root(spark)}/streams/{job}-{source_tag(root)}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def results_root(spark: SparkSession) -> str:
-    """Where the monitors keep their result tables: under the shared state root."""
-    return f"{state_root(spark)}/results"
+def results_root(spark: SparkSession, root: str) -> str:
+    """Where the monitors keep the result tables of a source folder: under the shared state root."""
+    return f"{state_root(spark)}/results-{source_tag(root)}"
 
 
 # ------------------------------------------------------------------- cost
@@ -353,35 +357,35 @@ def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_monitor_run(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.run_cost_monitor(Tables(spark, root), results_root(spark))
+    return monitors.run_cost_monitor(Tables(spark, root), results_root(spark, root))
 
 
 def performance_monitor_run(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.run_performance_monitor(Tables(spark, root), results_root(spark))
+    return monitors.run_performance_monitor(Tables(spark, root), results_root(spark, root))
 
 
 def quality_monitor_run(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.run_quality_monitor(Tables(spark, root), results_root(spark))
+    return monitors.run_quality_monitor(Tables(spark, root), results_root(spark, root))
 
 
 def query_workload_monitor_run(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.run_query_workload_monitor(Tables(spark, root), results_root(spark))
+    return monitors.run_query_workload_monitor(Tables(spark, root), results_root(spark, root))
 
 
 def security_monitor_run(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.run_security_monitor(Tables(spark, root), results_root(spark))
+    return monitors.run_security_monitor(Tables(spark, root), results_root(spark, root))
 
 
 def anomaly_monitor_run(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.run_anomaly_monitor(Tables(spark, root), results_root(spark))
+    return monitors.run_anomaly_monitor(Tables(spark, root), results_root(spark, root))
 
 
 def setup_readiness_check(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.setup_readiness_check(spark, Tables(spark, root), results_root(spark))
+    return monitors.setup_readiness_check(spark, Tables(spark, root), results_root(spark, root))
 
 
 def chat_log_append(spark: SparkSession, root: str) -> DataFrame:
-    return monitors.append_chat_log(Tables(spark, root).conversations, results_root(spark))
+    return monitors.append_chat_log(Tables(spark, root).conversations, results_root(spark, root))
 
 
 def drifting_endpoints(spark: SparkSession, root: str) -> DataFrame:
@@ -432,6 +436,10 @@ def anomaly_reply_rows(spark: SparkSession, root: str) -> DataFrame:
     return replies.anomaly_reply_rows(t.replies, t.billing, t.gateway)
 
 
+def store_model_replies(spark: SparkSession, root: str) -> DataFrame:
+    return stored_replies.store_model_replies(Tables(spark, root), results_root(spark, root))
+
+
 # ------------------------------------------------- sketches and enrichment
 
 

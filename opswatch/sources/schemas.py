@@ -210,6 +210,15 @@ MONITOR_RUNS = _struct(
     ("row_count", L),
 )
 
+# Which replies the result tables hold: one row for the replies of one monitor
+# and time, with their number and a checksum of their texts.
+STORED_REPLIES = _struct(
+    ("capability", S),
+    ("run_timestamp", TS),
+    ("reply_count", L),
+    ("checksum", S),
+)
+
 SOURCES = {
     "gateway_usage": GATEWAY_USAGE,
     "audit_log": AUDIT_LOG,
@@ -237,4 +246,5 @@ RESULT_TABLES = {
     "anomaly_results": ANOMALY_RESULTS,
     "chat_history": CHAT_HISTORY,
     "monitor_runs": MONITOR_RUNS,
+    "stored_replies": STORED_REPLIES,
 }
