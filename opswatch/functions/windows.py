@@ -1,17 +1,11 @@
 """Look-back windows anchored at one run time or at many.
 
 A monitor looks back a fixed span from its run time.  Most jobs run at one
-``as_of``; the reply fallbacks re-run a monitor at the time of every unusable
-reply.  :func:`anchored` serves both with one plan shape: rows come out
-tagged with the ``as_of`` they belong to, and aggregates group by it.
-
-* One anchor: a literal range predicate, which Parquet pushdown turns into
-  skipped row groups.
-* Many anchors: a band join.  Event times are cut into buckets one span
-  wide, so each anchor's window touches at most two buckets; the anchors,
-  exploded to their buckets, join the events on the bucket (broadcast after a
-  size check) and an exact range predicate finishes the job.  Events are
-  first pruned to the overall span of the anchors.
+``as_of``, a literal range predicate that Parquet pushdown turns into skipped
+row groups (:func:`anchored`).  The reply fallbacks re-run a monitor at the time
+of every unusable reply; there events are aggregated once per slice of time and
+the partial results are merged for each run time (:class:`Slices`).
+:func:`tallied` serves both.
 """
 
 from __future__ import annotations
@@ -19,18 +13,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opswatch.functions.common import sized_broadcast, ts_lit, utc
 
+HOUR_US = 3_600_000_000
+
 Anchors = datetime | DataFrame
 
 
 def anchored(
     events: DataFrame,
     time_col: str,
-    anchors: Anchors,
+    as_of: datetime,
     span: timedelta,
     *,
     end_ago: timedelta = timedelta(0),
@@ -41,37 +37,66 @@ def anchored(
 
     ``end_inclusive=False`` makes the upper bound strict (a baseline that
     stops where the current window starts).  ``copies_of`` names the key
-    whose repeated rows are copies; they are dropped once, before any join.
-    The result carries an ``as_of`` column.
+    whose repeated rows are copies; they are dropped.  The result carries an
+    ``as_of`` column.
     """
-    t = F.col(time_col)
-    if isinstance(anchors, datetime):
-        hi = ts_lit(utc(anchors) - end_ago)
-        cond = (t >= ts_lit(utc(anchors) - span)) & ((t <= hi) if end_inclusive else (t < hi))
-        df = events.filter(cond)
-        if copies_of:
-            df = df.dropDuplicates(list(copies_of))
-        return df.withColumn("as_of", ts_lit(anchors))
-
-    span_us = int(span.total_seconds() * 1_000_000)
-    end_us = int(end_ago.total_seconds() * 1_000_000)
-    a = anchors.select(F.col("as_of").cast("timestamp").alias("as_of")).distinct()
-    bounds = a.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return events.limit(0).withColumn("as_of", F.lit(None).cast("timestamp"))
-    df = events.filter((t >= ts_lit(utc(bounds["lo"]) - span)) & (t <= ts_lit(utc(bounds["hi"]))))
+    t, end = F.col(time_col), ts_lit(utc(as_of) - end_ago)
+    df = events.filter((t >= ts_lit(utc(as_of) - span)) & ((t <= end) if end_inclusive else (t < end)))
     if copies_of:
         df = df.dropDuplicates(list(copies_of))
-    width = max(span_us, 1)
-    us = F.unix_micros("as_of")
-    a = a.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor((us - F.lit(span_us)) / F.lit(width)), F.floor((us - F.lit(end_us)) / F.lit(width)))),
-    )
-    ev_us = F.unix_micros(t)
-    df = df.withColumn("_bucket", F.floor(ev_us / F.lit(width)))
-    lo = us - F.lit(span_us)
-    hi = us - F.lit(end_us)
-    within = (ev_us >= lo) & ((ev_us <= hi) if end_inclusive else (ev_us < hi))
-    return df.join(sized_broadcast(a), "_bucket").filter(within).drop("_bucket")
+    return df.withColumn("as_of", ts_lit(as_of))
+
+
+class Slices:
+    """Time cut where the look-back windows of many run times begin or end.
+
+    Every event lies in exactly one slice, and every window is a row of whole
+    slices.  So events are aggregated once per slice, and only those partial
+    results are repeated for the run times whose windows overlap.  A slice is
+    named by its hour and its number within the hour.
+    """
+
+    def __init__(self, anchors: DataFrame, span: timedelta) -> None:
+        self.span = span
+        times = anchors.select(F.col("as_of").cast("timestamp").alias("as_of")).distinct()
+        # A window holds both its ends, so it stops one microsecond after the run time.
+        self.windows = times.withColumn("first", F.unix_micros("as_of") - int(span.total_seconds() * 1_000_000)).withColumn("stop", F.unix_micros("as_of") + 1)
+        cuts = self.windows.select(F.explode(F.array("first", "stop")).alias("cut")).distinct().withColumn("hour", F.floor(F.col("cut") / HOUR_US))
+        self.cuts = cuts.withColumn("slice", F.row_number().over(Window.partitionBy("hour").orderBy("cut")))
 
+    def of(self, events: DataFrame, time_col: str, copies_of: Sequence[str] | None = None) -> DataFrame:
+        """The events that any window may hold, each once, with their ``hour`` and ``slice``."""
+        bounds = self.windows.agg(F.min("first"), F.max("stop")).first()
+        if bounds[0] is None:
+            return events.limit(0).select("*", F.lit(0).cast("long").alias("hour"), F.lit(0).alias("slice"))
+        inside = events.filter((F.col(time_col) >= F.timestamp_micros(F.lit(bounds[0]))) & (F.col(time_col) < F.timestamp_micros(F.lit(bounds[1]))))
+        if copies_of:
+            inside = inside.dropDuplicates(list(copies_of))
+        by_hour = sized_broadcast(self.cuts.groupBy("hour").agg(F.collect_list("cut").alias("cuts")))
+        at = F.unix_micros(time_col)
+        passed = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<bigint>")), lambda cut: cut <= at))
+        return inside.withColumn("hour", F.floor(at / HOUR_US)).join(by_hour, "hour", "left").withColumn("slice", passed).drop("cuts")
+
+    def merged(self, partials: DataFrame) -> DataFrame:
+        """Partial results (with hour and slice) once for each ``as_of`` whose window holds their slice; the hour stays."""
+        first, stop = (self.cuts.select(F.col("cut").alias(name), F.col("slice").alias(f"{name}_slice")) for name in ("first", "stop"))
+        hours = F.sequence(F.floor(F.col("first") / HOUR_US), F.floor(F.col("stop") / HOUR_US))
+        windows = self.windows.join(first, "first").join(stop, "stop").withColumn("hour", F.explode(hours))
+        begun = (F.col("hour") > F.floor(F.col("first") / HOUR_US)) | (F.col("slice") >= F.col("first_slice"))
+        open_ = (F.col("hour") < F.floor(F.col("stop") / HOUR_US)) | (F.col("slice") < F.col("stop_slice"))
+        return partials.join(windows, "hour").filter(begun & open_).drop("slice", "first", "stop", "first_slice", "stop_slice")
+
+
+def tallied(
+    events: DataFrame, time_col: str, anchors: Anchors, span: timedelta, by: Sequence[str], sums: Sequence[str] = (), copies_of: Sequence[str] | None = None
+) -> DataFrame:
+    """How many events (``n``) with equal values in ``by`` each look-back window holds, with the sums of ``sums``.
+
+    A combination can have several rows, to be added up.  For one run time
+    these are the events themselves; for many, one row per slice of time.
+    """
+    if isinstance(anchors, datetime):
+        return anchored(events, time_col, anchors, span, copies_of=copies_of).select("as_of", *by, F.lit(1).cast("long").alias("n"), *sums)
+    slices = Slices(anchors, span)
+    partials = slices.of(events, time_col, copies_of).groupBy("hour", "slice", *by).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in sums])
+    return slices.merged(partials)

@@ -237,30 +237,25 @@ def priced_records(billing: DataFrame, prices: DataFrame) -> DataFrame:
 
     The price of a record is the row of the same SKU and cloud whose
     ``[price_start_time, price_end_time)`` holds ``usage_start_time`` (an open
-    end while current).  The price list is a dimension of a few rows per SKU,
+    end while current), the latest to start if there are several.  The price
+    list is a dimension with one row per SKU and cloud that holds its periods,
     broadcast after its size is checked, so the large side never shuffles.
     Unpriced records keep a null ``unit_price``.
     """
+    period = F.struct("price_start_time", "price_end_time", "unit_price")
     p = sized_broadcast(
-        prices.select(
-            F.col("sku_name").alias("p_sku"),
-            F.col("cloud").alias("p_cloud"),
-            "price_start_time",
-            "price_end_time",
-            "unit_price",
-        ).dropDuplicates(["p_sku", "p_cloud", "price_start_time"])
-    )
-    cond = (
-        (F.col("sku_name") == F.col("p_sku"))
-        & (F.col("cloud") == F.col("p_cloud"))
-        & (F.col("usage_start_time") >= F.col("price_start_time"))
-        & (F.col("price_end_time").isNull() | (F.col("usage_start_time") < F.col("price_end_time")))
+        prices.groupBy(F.col("sku_name").alias("p_sku"), F.col("cloud").alias("p_cloud")).agg(
+            F.sort_array(F.collect_set(period), asc=False).alias("periods")
+        )
     )
+    used = F.col("usage_start_time")
+    valid = F.filter("periods", lambda x: (used >= x["price_start_time"]) & (x["price_end_time"].isNull() | (used < x["price_end_time"])))
     return (
-        billing.join(p, cond, "left")
+        billing.join(p, (F.col("sku_name") == F.col("p_sku")) & (F.col("cloud") == F.col("p_cloud")), "left")
+        .withColumn("unit_price", F.get(valid, 0)["unit_price"])
         .withColumn("agent_name", _endpoint())
         .withColumn("line_cost", F.col("usage_quantity") * F.col("unit_price"))
-        .drop("p_sku", "p_cloud", "price_start_time", "price_end_time")
+        .drop("p_sku", "p_cloud", "periods")
     )
 
 

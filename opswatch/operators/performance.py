@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import is_error, ratio, rounded_ratio, ts_lit, utc
-from opswatch.functions.windows import Anchors, anchored
+from opswatch.functions.windows import Anchors, anchored, tallied
 from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, SLA, SlaLimits
 
 HOUR = timedelta(hours=1)
@@ -52,11 +52,17 @@ def _requests(gateway: DataFrame, anchors: Anchors, span: timedelta, **kw) -> Da
 
 def endpoint_metrics_at(gateway: DataFrame, anchors: Anchors) -> DataFrame:
     """Last-hour metrics per ``as_of``, endpoint and model."""
+    tokens = ["total_tokens", "input_tokens", "output_tokens"]
+    keys = ["endpoint_name", "destination_name"]
+    n, latency = F.col("n"), F.col("latency_ms")
     return (
-        _requests(gateway, anchors, HOUR)
-        .groupBy("as_of", "endpoint_name", "destination_name")
+        tallied(gateway.withColumn("failed", is_error()), "event_time", anchors, HOUR, [*keys, "latency_ms", "failed"], tokens, GATEWAY_COPIES)
+        .groupBy("as_of", *keys)
         .agg(
-            *request_aggs(),
+            F.sum(n).alias("request_count"),
+            F.try_divide(F.sum(latency * n), F.sum(F.when(latency.isNotNull(), n))).alias("avg_latency_ms"),
+            F.sum(F.when(F.col("failed"), n).otherwise(0)).alias("error_count"),
+            F.percentile(latency, [0.5, 0.95, 0.99], n).alias("_p"),
             F.sum("total_tokens").alias("total_tokens"),
             F.sum("input_tokens").alias("input_tokens"),
             F.sum("output_tokens").alias("output_tokens"),

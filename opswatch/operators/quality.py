@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import clamp01, is_error, ratio, rounded_ratio, ts_lit
-from opswatch.functions.windows import Anchors, anchored
+from opswatch.functions.windows import Anchors, anchored, tallied
 from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, JUDGE_COPIES
 
 WEEK = timedelta(days=7)
@@ -151,9 +151,9 @@ def quality_monitor_at(gateway: DataFrame, anchors: Anchors, min_n: int = 10) ->
     endpoint and model with at least ``min_n`` requests over seven days."""
     pct = rounded_ratio(F.col("_errors"), F.col("request_count"), 100, 4)
     return (
-        _requests(gateway, anchors, WEEK)
+        tallied(gateway.withColumn("failed", is_error()), "event_time", anchors, WEEK, ["endpoint_name", "destination_name", "failed"], copies_of=GATEWAY_COPIES)
         .groupBy("as_of", "endpoint_name", "destination_name")
-        .agg(*_counts())
+        .agg(F.sum("n").alias("request_count"), F.sum(F.when(F.col("failed"), F.col("n")).otherwise(0)).alias("_errors"))
         .filter(F.col("request_count") >= min_n)
         .select(
             F.col("as_of").alias("run_timestamp"),

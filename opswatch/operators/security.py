@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import date_lit, day_of, day_start, ts_lit
-from opswatch.functions.windows import Anchors, anchored
+from opswatch.functions.ranges import count_between
+from opswatch.functions.windows import Anchors, anchored, tallied
 from opswatch.settings import (
     AUDIT_COPIES,
     DEFAULT_AS_OF,
@@ -33,8 +34,8 @@ HALF_HOUR = timedelta(minutes=30)
 HOUR = timedelta(hours=1)
 
 
-def _events(audit: DataFrame, anchors: Anchors, span: timedelta) -> DataFrame:
-    return anchored(audit, "event_time", anchors, span, copies_of=AUDIT_COPIES)
+def _events(audit: DataFrame, as_of: datetime, span: timedelta) -> DataFrame:
+    return anchored(audit, "event_time", as_of, span, copies_of=AUDIT_COPIES)
 
 
 def email() -> Column:
@@ -83,9 +84,9 @@ def _event_rows(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ detections
 
 
-def failed_logins_at(audit: DataFrame, anchors: Anchors, min_n: int = SECURITY.failed_login_min) -> DataFrame:
+def failed_logins_at(audit: DataFrame, as_of: datetime, min_n: int = SECURITY.failed_login_min) -> DataFrame:
     return (
-        _events(audit.filter(is_failed_login()), anchors, HALF_HOUR)
+        _events(audit.filter(is_failed_login()), as_of, HALF_HOUR)
         .groupBy("as_of", email().alias("email"), "source_ip_address")
         .agg(
             F.count(F.lit(1)).alias("attempts"),
@@ -120,9 +121,9 @@ def token_bursts(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, min_n: int =
     )
 
 
-def high_volume_actions_at(audit: DataFrame, anchors: Anchors, min_n: int = SECURITY.high_volume_min) -> DataFrame:
+def high_volume_actions_at(audit: DataFrame, as_of: datetime, min_n: int = SECURITY.high_volume_min) -> DataFrame:
     return (
-        _events(audit, anchors, HALF_HOUR)
+        _events(audit, as_of, HALF_HOUR)
         .groupBy("as_of", email().alias("email"), "action_name", "service_name")
         .agg(F.count(F.lit(1)).alias("action_count"))
         .filter(F.col("action_count") >= min_n)
@@ -134,8 +135,8 @@ def high_volume_actions(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, min_n
     return high_volume_actions_at(audit, as_of, min_n).drop("as_of")
 
 
-def sensitive_actions_at(audit: DataFrame, anchors: Anchors) -> DataFrame:
-    return _events(audit.filter(is_sensitive()), anchors, HALF_HOUR)
+def sensitive_actions_at(audit: DataFrame, as_of: datetime) -> DataFrame:
+    return _events(audit.filter(is_sensitive()), as_of, HALF_HOUR)
 
 
 def sensitive_actions(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -210,11 +211,16 @@ SCAN_DESCRIPTION = "Rule-based scan found failed logins, high-volume activity or
 def fallback_security_alert_at(audit: DataFrame, anchors: Anchors) -> DataFrame:
     """Per ``as_of``: one MEDIUM scan alert when failed logins, high-volume
     actions or sensitive actions were seen, else nothing."""
+
+    def seen_often(events: DataFrame, by: list[str], least: int) -> DataFrame:
+        """The run times with ``least`` events or more that agree in ``by``."""
+        found = tallied(events.withColumn("email", email()), "event_time", anchors, HALF_HOUR, by, copies_of=[*AUDIT_COPIES, "email"])
+        return found.groupBy("as_of", *by).agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("as_of")
+
     seen = (
-        failed_logins_at(audit, anchors)
-        .select("as_of")
-        .unionByName(high_volume_actions_at(audit, anchors).select("as_of"))
-        .unionByName(sensitive_actions_at(audit, anchors).select("as_of"))
+        seen_often(audit.filter(is_failed_login()), ["email", "source_ip_address"], SECURITY.failed_login_min)
+        .unionByName(seen_often(audit, ["email", "action_name", "service_name"], SECURITY.high_volume_min))
+        .unionByName(seen_often(audit.filter(is_sensitive()), [], 1))
         .distinct()
     )
     return seen.select(
@@ -293,6 +299,61 @@ def action_volume_vs_baseline(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     )
 
 
+# ------------------------------------------------- privileges and accounts
+
+
+def permission_audit(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Who holds which privilege on which object, and what changed in the last ``days`` days.
+
+    The audit trail is replayed by one aggregate: the last event of each object,
+    principal and privilege says whether it is held, once up to ``as_of`` and
+    once up to the earlier date.  Copies of an event change nothing.
+    """
+    argument = lambda name: F.col("request_params")[name]
+    event = F.struct("event_time", "event_id", (F.col("action_name") != "revokePermission").alias("gave"), email().alias("by"))
+    earlier = F.col("event_time") <= ts_lit(as_of) - F.lit(timedelta(days=days))
+    held, held_before = F.col("last.gave"), F.coalesce("before.gave", F.lit(False))
+    return (
+        audit.filter(is_permission_change() & (F.col("event_time") <= ts_lit(as_of)) & ~failed())
+        .groupBy(argument("full_name_arg").alias("object_name"), argument("principal").alias("principal"), argument("privileges").alias("privilege"))
+        .agg(F.max(event).alias("last"), F.max(F.when(earlier, event)).alias("before"))
+        .dropna(subset=["object_name", "principal", "privilege"])
+        .filter(held | held_before)
+        .select(
+            "object_name",
+            "principal",
+            "privilege",
+            F.when(~held, "REMOVED").when(~held_before, "ADDED").otherwise("UNCHANGED").alias("change"),
+            F.col("last.event_time").alias("last_event_time"),
+            F.col("last.by").alias("changed_by"),
+        )
+    )
+
+
+def compromised_logins(audit: DataFrame, failures: int = 2, look_back: timedelta = timedelta(hours=48), look_ahead: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Successful logins from addresses that had just failed repeatedly, with what the account did next.
+
+    Failures before and actions after are running totals (see
+    :mod:`opswatch.functions.ranges`), so no login is paired with other events.
+    """
+    us = lambda span: int(span.total_seconds() * 1_000_000)
+    account, at = F.lower(email()), F.unix_micros("at")
+    events = audit.dropDuplicates(list(AUDIT_COPIES)).withColumn("at", F.col("event_time"))
+    logins = events.filter(is_login() & (F.col("response.status_code") < 400) & email().isNotNull() & F.col("source_ip_address").isNotNull())
+    from_address = logins.select(F.col("event_id").alias("id"), F.col("source_ip_address").alias("key"), "at")
+    failures_before = count_between(from_address, events.withColumn("key", F.col("source_ip_address")), at - us(look_back), at, {"failed_attempts": is_failed_login()})
+    suspects = logins.join(failures_before.filter(F.col("failed_attempts") >= failures), F.col("event_id") == F.col("id")).drop("id")
+    actions = {
+        "permission_changes": is_permission_change(),
+        "tokens_created": is_token_creation(),
+        "sensitive_actions": is_sensitive(),
+    }
+    after = count_between(suspects.select(F.col("event_id").alias("id"), account.alias("key"), "at"), events.withColumn("key", account), at, at + us(look_ahead) + 1, actions)
+    return suspects.join(after, F.col("event_id") == F.col("id")).select(
+        "event_id", F.col("event_time").alias("login_time"), account.alias("email"), "source_ip_address", "failed_attempts", *actions
+    )
+
+
 # ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the default as_of; tests compare the operators with them.
 
@@ -395,3 +456,31 @@ SELECT {q.AS_OF} AS run_timestamp, 'MEDIUM' AS severity, 'security_scan' AS aler
        '{SCAN_DESCRIPTION}' AS description
 WHERE EXISTS ({FAILED_LOGINS_SQL}) OR EXISTS ({HIGH_VOLUME_ACTIONS_SQL}) OR EXISTS ({SENSITIVE_ACTIONS_SQL})
 """
+
+PERMISSION_AUDIT_SQL = f"""
+WITH e AS (SELECT request_params['full_name_arg'] AS object_name, request_params['principal'] AS principal, request_params['privileges'] AS privilege,
+                  event_time, event_id, action_name <> 'revokePermission' AS gave, user_identity.email AS who
+           FROM audit_log WHERE {_PERMS} AND event_time <= {q.AS_OF} AND coalesce(response.status_code < 400, TRUE)),
+k AS (SELECT object_name, principal, privilege, MAX({{'t': event_time, 'i': event_id, 'gave': gave, 'who': who}}) AS last,
+             MAX({{'t': event_time, 'i': event_id, 'gave': gave}}) FILTER (event_time <= {q.ago('7 days')}) AS before
+      FROM e WHERE object_name IS NOT NULL AND principal IS NOT NULL AND privilege IS NOT NULL GROUP BY ALL)
+SELECT object_name, principal, privilege,
+       CASE WHEN NOT last.gave THEN 'REMOVED' WHEN coalesce(before.gave, FALSE) THEN 'UNCHANGED' ELSE 'ADDED' END AS change,
+       last.t AS last_event_time, last.who AS changed_by
+FROM k WHERE last.gave OR coalesce(before.gave, FALSE)
+"""
+
+COMPROMISED_LOGINS_SQL = f"""
+WITH e AS (SELECT *, lower(user_identity.email) AS account, response.status_code AS status FROM audit_log
+           QUALIFY row_number() OVER (PARTITION BY event_id) = 1),
+s AS (SELECT l.event_id, l.event_time, l.account, l.source_ip_address, COUNT(*) AS failed_attempts
+      FROM e l JOIN e f ON f.source_ip_address = l.source_ip_address AND f.event_time < l.event_time AND f.event_time >= l.event_time - INTERVAL 48 HOUR
+      WHERE l.{_LOGINS} AND l.status < 400 AND l.account IS NOT NULL AND f.{_LOGINS} AND f.status >= 400
+      GROUP BY ALL HAVING COUNT(*) >= 2)
+SELECT s.event_id, s.event_time AS login_time, s.account AS email, s.source_ip_address, failed_attempts,
+       COUNT(*) FILTER (a.{_PERMS}) AS permission_changes,
+       COUNT(*) FILTER (a.service_name = 'tokens' AND a.action_name IN ('createToken', 'generateToken', 'create')) AS tokens_created,
+       COUNT(*) FILTER (a.action_name IN {DESTRUCTIVE_ACTIONS} OR (a.service_name = 'secrets' AND a.action_name IN {SECRET_ACTIONS})) AS sensitive_actions
+FROM s JOIN e a ON a.account = s.account AND a.event_time >= s.event_time AND a.event_time <= s.event_time + INTERVAL 24 HOUR
+GROUP BY s.event_id, s.event_time, s.account, s.source_ip_address, failed_attempts
+"""

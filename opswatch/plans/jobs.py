@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opswatch.operators import anomaly, cost, enrich, history, performance, quality, replies, reports, security, workload
+from opswatch.operators import anomaly, attribution, cost, enrich, history, incidents, performance, quality, replies, reports, security, workload
 from opswatch.plans import monitors, prompts, stored_replies
 from opswatch.session import state_root
 from opswatch.settings import DEFAULT_AS_OF
@@ -440,6 +440,41 @@ def store_model_replies(spark: SparkSession, root: str) -> DataFrame:
     return stored_replies.store_model_replies(Tables(spark, root), results_root(spark, root))
 
 
+# ------------------------------------------------- incidents and attribution
+
+
+def permission_audit(spark: SparkSession, root: str) -> DataFrame:
+    return security.permission_audit(Tables(spark, root).audit)
+
+
+def compromised_logins(spark: SparkSession, root: str) -> DataFrame:
+    return security.compromised_logins(Tables(spark, root).audit)
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return incidents.alert_incidents(t.security_results, t.anomaly_results)
+
+
+def error_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.error_root_causes(Tables(spark, root).gateway)
+
+
+def current_findings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return incidents.current_findings(t["monitor_run_log"], {table: t[table] for table, *_ in incidents.FINDINGS.values()})
+
+
+def model_cost_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return attribution.model_cost_attribution(t.billing, t.prices, t.gateway)
+
+
+def workspace_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return attribution.workspace_chargeback(t.billing, t.prices, t.gateway, t.workspaces)
+
+
 # ------------------------------------------------- sketches and enrichment
 
 

@@ -210,6 +210,8 @@ MONITOR_RUNS = _struct(
     ("row_count", L),
 )
 
+MONITOR_RUN_LOG = MONITOR_RUNS
+
 # Which replies the result tables hold: one row for the replies of one monitor
 # and time, with their number and a checksum of their texts.
 STORED_REPLIES = _struct(
@@ -235,6 +237,7 @@ SOURCES = {
     "cost_results": COST_RESULTS,
     "quality_results": QUALITY_RESULTS,
     "query_optimization_results": QUERY_OPTIMIZATION_RESULTS,
+    "monitor_run_log": MONITOR_RUN_LOG,
 }
 
 RESULT_TABLES = {

@@ -32,6 +32,7 @@ TABLES = (
     "cost_results",
     "quality_results",
     "query_optimization_results",
+    "monitor_run_log",
 )
 
 
