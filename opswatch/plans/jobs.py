@@ -508,7 +508,7 @@ def stream_sla(spark: SparkSession, root: str) -> DataFrame:
 def stream_security_bursts(spark: SparkSession, root: str) -> DataFrame:
     out, ck = stream_dirs(spark, "stream_security_bursts", root)
     streams.run_stream_security_bursts(spark, root, out, ck)
-    return streams.read_security_bursts(spark, out)
+    return streams.burst_table(out).read(spark)
 
 
 def stream_audit_watch(spark: SparkSession, root: str) -> DataFrame:

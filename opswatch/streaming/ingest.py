@@ -7,8 +7,8 @@ handles every micro-batch in ``foreachBatch``:
   written under the batch's epoch, so a replayed batch rewrites its own
   quarantine rows;
 * valid rows are de-duplicated on their id inside the batch and against the
-  rows already stored for the same dates (a semi join on the batch's dates
-  prunes the target to those partitions), then appended.  A replayed batch
+  rows already stored for the same dates (only those partitions are read),
+  then appended.  A replayed batch
   finds its rows already stored and appends nothing;
 * the checkpoint records which input files were committed, so a restart
   resumes after the last committed batch.
@@ -19,26 +19,17 @@ statement state changes) are :class:`VersionedTable` upserts instead.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opswatch.functions.common import sized_broadcast
 from opswatch.settings import FINAL_STATES
 from opswatch.sources import schemas
 from opswatch.streaming.jobs import run_to_end
-from opswatch.streaming.sinks import EPOCH, VersionedTable
+from opswatch.streaming.sinks import EPOCH, VersionedTable, append_new
 from opswatch.streaming.sources import stream_table
 
 
-def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _quarantine(rows: DataFrame, path: str, epoch: int) -> None:
     (
         rows.withColumn(EPOCH, F.lit(int(epoch)).cast("long"))
@@ -49,24 +40,13 @@ def _quarantine(rows: DataFrame, path: str, epoch: int) -> None:
     )
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, date_col: str, schema: T.StructType) -> None:
-    stored = _existing(spark, path, schema)
-    if stored is not None:
-        dates = rows.select(date_col).distinct()
-        seen = stored.join(sized_broadcast(dates), date_col, "left_semi").select(key)
-        rows = rows.join(seen, key, "left_anti")
-    # Rebalance by date: adaptive execution splits a heavy day over several
-    # tasks and merges light ones, so each date gets a few well-sized files.
-    rows.select(*schema.fieldNames()).hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
-
-
 def _loader(spark: SparkSession, clean, reason: Column, key: str, date_col: str, schema: T.StructType, out: str, quarantine: str):
     def on_batch(batch: DataFrame, epoch: int) -> None:
         tagged = batch.withColumn("reason", reason).persist()
         try:
             _quarantine(tagged.filter(F.col("reason").isNotNull()), quarantine, epoch)
             valid = clean(tagged.filter(F.col("reason").isNull()).drop("reason")).dropDuplicates([key])
-            _append_new(spark, valid, out, key, date_col, schema)
+            append_new(valid, out, key, date_col, schema)
         finally:
             tagged.unpersist()
 

@@ -1,22 +1,19 @@
 """The frequent monitors as Structured Streaming queries.
 
 A monitor that re-reads a look-back window on a timer is a sliding window
-over an event-time stream.  Each query here:
-
-* reads its table as a file stream with the declared schema;
-* sets a watermark as late as rows are known to arrive (6 hours), so late
-  rows are still counted, and drops copies of an event inside it
-  (``dropDuplicates`` on the id and the event time keeps that state bounded);
-* aggregates over event-time windows in update mode, each micro-batch's
-  changed windows going to a :class:`VersionedTable` through
-  ``foreachBatch``, which a replayed batch rewrites instead of adding to;
-* checkpoints its offsets and state, so a restart resumes where the last
-  committed batch ended.
+over an event-time stream.  Each query here reads its table as a file stream
+with the declared schema, hands every micro-batch to a table through
+``foreachBatch``, and checkpoints its offsets, so a restart resumes where the
+last committed batch ended.
+
+Windows are stored when they are complete: once events 6 hours after their end
+have come, which is as late as rows usually arrive.  Later events correct the
+windows they belong to (see :class:`~opswatch.streaming.blocks.BlockTable`).
 
 ``run_*`` functions process what is available and stop
-(``trigger(availableNow=True)``); a scheduler runs them again, or they run
-continuously with a processing-time trigger.  ``read_*`` functions return the
-current result table.
+(``trigger(availableNow=True)``).  By default they take the input as ended and
+close all windows; a scheduler that runs them again and again passes
+``ended=False``.  ``read_*`` functions return the current result table.
 """
 
 from __future__ import annotations
@@ -31,27 +28,35 @@ from opswatch.functions.common import beyond, deviation_pct, is_error, ratio, ro
 from opswatch.operators import security as sec
 from opswatch.operators.performance import sla_status
 from opswatch.settings import ANOMALY, SECURITY, SLA
-from opswatch.streaming.sinks import VersionedTable
+from opswatch.sources.schemas import SOURCES
+from opswatch.streaming.blocks import BlockTable
+from opswatch.streaming.sinks import append_new
 from opswatch.streaming.sources import stream_table
 
-LATE = "6 hours"
+LATE = timedelta(hours=6)
+HOUR = timedelta(hours=1)
+HALF_HOUR = timedelta(minutes=30)
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, on_batch=None, mode: str = "update", sink_path: str | None = None) -> None:
+def run_to_end(stream: DataFrame, checkpoint: str, on_batch) -> None:
     """Process everything available, commit, and stop."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if on_batch is not None:
-        query = writer.foreachBatch(on_batch).start()
-    else:
-        query = writer.format("parquet").start(sink_path)
-    query.awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer.foreachBatch(on_batch).start().awaitTermination()
 
 
-def _upsert_into(table: VersionedTable, project=None):
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        table.write(batch if project is None else project(batch), epoch)
+def fill(table: BlockTable, spark: SparkSession, root: str, source: str, checkpoint: str, ended: bool) -> None:
+    """Feed a source table to a block table."""
+    run_to_end(stream_table(spark, root, source), checkpoint, table.absorb)
+    if ended:
+        table.close(spark)
+
+
+def columns(source: str, *names: str) -> T.StructType:
+    return T.StructType([SOURCES[source][name] for name in names])
 
-    return on_batch
+
+REQUESTS = columns("gateway_usage", "request_id", "event_time", "endpoint_name", "destination_name", "latency_ms", "status_code")
+EVENTS = columns("audit_log", "event_id", "event_time", "user_identity", "source_ip_address", "service_name", "action_name", "response")
 
 
 def _window_cols() -> list[Column]:
@@ -79,8 +84,7 @@ SLA_SCHEMA = T.StructType(
 def sla_windows(requests: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Per window, endpoint and model: latency, errors and SLA status."""
     agg = (
-        requests.withWatermark("event_time", LATE)
-        .dropDuplicates(["request_id", "event_time"])
+        requests.dropDuplicates(["request_id"])
         .groupBy(F.window("event_time", size, slide), "endpoint_name", "destination_name")
         .agg(
             F.count(F.lit(1)).alias("request_count"),
@@ -102,37 +106,27 @@ def sla_windows(requests: DataFrame, size: str = "1 hour", slide: str = "15 minu
     )
 
 
-def sla_table(out: str) -> VersionedTable:
-    return VersionedTable(out, ["window_start", "endpoint_name", "destination_name"], SLA_SCHEMA)
+def sla_table(out: str) -> BlockTable:
+    return BlockTable(out, REQUESTS, SLA_SCHEMA, sla_windows, time="event_time", start="window_start", end=F.col("window_end"), reach=HOUR, late=LATE)
 
 
-def run_stream_sla(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    run_to_end(sla_windows(stream_table(spark, root, "gateway_usage")), checkpoint, _upsert_into(sla_table(out)))
+def run_stream_sla(spark: SparkSession, root: str, out: str, checkpoint: str, ended: bool = True) -> None:
+    fill(sla_table(out), spark, root, "gateway_usage", checkpoint, ended)
 
 
 # ------------------------------------------------- bursts and spikes
 #
-# Counts, first and last times compose across time buckets, so these streams
-# keep tumbling buckets in their state (each event updates one bucket) and
-# the sliding windows [s, s + w) are summed from the w / slide buckets they
-# cover when the table is read.  One streaming query serves all burst kinds.
+# Counts, first and last times compose across time buckets, so each event is
+# counted in one bucket and the sliding windows [s, s + w) are summed from the
+# w / slide buckets they cover.  One streaming query serves all burst kinds.
 
-BUCKET_SCHEMA = T.StructType(
-    [
-        T.StructField("alert_type", T.StringType()),
-        T.StructField("bucket_start", T.TimestampType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("source_ip_address", T.StringType()),
-        T.StructField("action_name", T.StringType()),
-        T.StructField("service_name", T.StringType()),
-        T.StructField("event_count", T.LongType()),
-        T.StructField("error_count", T.LongType()),
-        T.StructField("first_seen", T.TimestampType()),
-        T.StructField("last_seen", T.TimestampType()),
-    ]
-)
-BUCKET_KEYS = ["alert_type", "bucket_start", "email", "source_ip_address", "action_name", "service_name"]
 GROUP_COLS = ("email", "source_ip_address", "action_name", "service_name")
+TEXT, COUNT, TIME = T.StringType(), T.LongType(), T.TimestampType()
+BURST_SCHEMA = T.StructType().add("alert_type", TEXT).add("window_start", TIME).add("window_end", TIME)
+for _name in GROUP_COLS:
+    BURST_SCHEMA.add(_name, TEXT)
+BURST_SCHEMA.add("event_count", COUNT).add("first_seen", TIME).add("last_seen", TIME)
+SPIKE_SCHEMA = T.StructType().add("anomaly_type", TEXT).add("window_start", TIME).add("window_end", TIME).add("resource_name", TEXT).add("event_count", COUNT).add("value", T.DoubleType())
 
 # Per burst kind: window length in minutes, the events it counts, its grouping columns and minimum count.
 BURSTS = {
@@ -145,11 +139,7 @@ SPIKE_SLIDE = 10
 
 
 def audit_events(audit: DataFrame) -> DataFrame:
-    return (
-        audit.withWatermark("event_time", LATE)
-        .dropDuplicates(["event_id", "event_time"])
-        .withColumn("email", sec.email())
-    )
+    return audit.dropDuplicates(["event_id"]).withColumn("email", sec.email())
 
 
 def _tag(kind: str, keep, keys) -> Column:
@@ -202,14 +192,6 @@ def slide(buckets: DataFrame, windows: dict[str, int], minutes: int) -> DataFram
     )
 
 
-def bucket_table(out: str) -> VersionedTable:
-    return VersionedTable(out, BUCKET_KEYS, BUCKET_SCHEMA)
-
-
-def run_stream_security_bursts(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    run_to_end(burst_buckets(stream_table(spark, root, "audit_log")), checkpoint, _upsert_into(bucket_table(out)))
-
-
 def security_bursts(buckets: DataFrame) -> DataFrame:
     """Burst windows at or above each kind's minimum count."""
     windows = slide(buckets, {k: v[0] for k, v in BURSTS.items()}, BURST_SLIDE)
@@ -219,14 +201,18 @@ def security_bursts(buckets: DataFrame) -> DataFrame:
     )
 
 
-def read_security_bursts(spark: SparkSession, out: str) -> DataFrame:
-    return security_bursts(bucket_table(out).read(spark))
+def burst_table(out: str) -> BlockTable:
+    compute = lambda events: security_bursts(burst_buckets(events))
+    return BlockTable(out, EVENTS, BURST_SCHEMA, compute, time="event_time", start="window_start", end=F.col("window_end"), reach=HOUR, late=LATE)
+
+
+def run_stream_security_bursts(spark: SparkSession, root: str, out: str, checkpoint: str, ended: bool = True) -> None:
+    fill(burst_table(out), spark, root, "audit_log", checkpoint, ended)
 
 
 def error_buckets(gateway: DataFrame) -> DataFrame:
     requests = (
-        gateway.withWatermark("event_time", LATE)
-        .dropDuplicates(["request_id", "event_time"])
+        gateway.dropDuplicates(["request_id"])
         .withColumn("t", F.struct(F.lit("error_spike").alias("alert_type"), F.col("endpoint_name").alias("email"),
                                   *[F.lit(None).cast("string").alias(k) for k in GROUP_COLS[1:]]))
     )
@@ -241,29 +227,43 @@ def volume_buckets(audit: DataFrame) -> DataFrame:
     return _buckets(events, SPIKE_SLIDE)
 
 
-def run_stream_spikes(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    run_to_end(error_buckets(stream_table(spark, root, "gateway_usage")), f"{checkpoint}/errors", _upsert_into(bucket_table(f"{out}/errors")))
-    run_to_end(volume_buckets(stream_table(spark, root, "audit_log")), f"{checkpoint}/volume", _upsert_into(bucket_table(f"{out}/volume")))
-
-
-def spikes(error_rows: DataFrame, volume_rows: DataFrame) -> DataFrame:
-    """Hourly error-rate spikes per endpoint and 30-minute action bursts per user."""
-    errors = slide(error_rows, {"error_spike": 60}, SPIKE_SLIDE).filter(
+def error_spikes(gateway: DataFrame) -> DataFrame:
+    """Hourly windows in which more than 5 % of an endpoint's requests failed."""
+    return slide(error_buckets(gateway), {"error_spike": 60}, SPIKE_SLIDE).filter(
         ratio(F.col("error_count"), F.col("event_count"), 100.0) > ANOMALY.error_spike_pct
     ).select(
         F.lit("error_spike").alias("anomaly_type"), "window_start", "window_end", F.col("email").alias("resource_name"), "event_count",
         rounded_ratio(F.col("error_count"), F.col("event_count"), 100, 2).alias("value"),
     )
-    volume = slide(volume_rows, {"audit_volume": 30}, SPIKE_SLIDE).filter(F.col("event_count") >= ANOMALY.audit_volume_min).select(
+
+
+def volume_spikes(audit: DataFrame) -> DataFrame:
+    """Half-hour windows in which a user repeated an action very often."""
+    return slide(volume_buckets(audit), {"audit_volume": 30}, SPIKE_SLIDE).filter(F.col("event_count") >= ANOMALY.audit_volume_min).select(
         F.lit("audit_volume").alias("anomaly_type"), "window_start", "window_end",
         F.concat_ws(":", F.coalesce("email", F.lit("")), F.coalesce("action_name", F.lit(""))).alias("resource_name"),
         "event_count", F.col("event_count").cast("double").alias("value"),
     )
-    return errors.unionByName(volume)
+
+
+def spike_tables(out: str) -> tuple[BlockTable, BlockTable]:
+    """The tables of error spikes and of volume spikes."""
+    windows = {"time": "event_time", "start": "window_start", "end": F.col("window_end"), "late": LATE}
+    return (
+        BlockTable(f"{out}/errors", REQUESTS, SPIKE_SCHEMA, error_spikes, reach=HOUR, **windows),
+        BlockTable(f"{out}/volume", EVENTS, SPIKE_SCHEMA, volume_spikes, reach=HALF_HOUR, **windows),
+    )
+
+
+def run_stream_spikes(spark: SparkSession, root: str, out: str, checkpoint: str, ended: bool = True) -> None:
+    errors, volume = spike_tables(out)
+    fill(errors, spark, root, "gateway_usage", f"{checkpoint}/errors", ended)
+    fill(volume, spark, root, "audit_log", f"{checkpoint}/volume", ended)
 
 
 def read_spikes(spark: SparkSession, out: str) -> DataFrame:
-    return spikes(bucket_table(f"{out}/errors").read(spark), bucket_table(f"{out}/volume").read(spark))
+    errors, volume = spike_tables(out)
+    return errors.read(spark).unionByName(volume.read(spark))
 
 
 # ------------------------------------------------------- latency anomalies
@@ -276,25 +276,12 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("mean_latency_ms", T.DoubleType()),
     ]
 )
-LATENCY_SCHEMA = T.StructType(
-    [
-        T.StructField("endpoint_name", T.StringType()),
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("metric_value", T.DoubleType()),
-        T.StructField("baseline_value", T.DoubleType()),
-        T.StructField("z_score", T.DoubleType()),
-        T.StructField("deviation_pct", T.DoubleType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("is_anomaly", T.BooleanType()),
-    ]
-)
 
 
 def hourly_means(gateway: DataFrame) -> DataFrame:
     return (
         gateway.filter(F.col("endpoint_name").isNotNull())
-        .withWatermark("event_time", LATE)
-        .dropDuplicates(["request_id", "event_time"])
+        .dropDuplicates(["request_id"])
         .groupBy(F.window("event_time", "1 hour"), "endpoint_name")
         .agg(F.count(F.lit(1)).alias("request_count"), F.avg("latency_ms").alias("mean_latency_ms"))
         .select("endpoint_name", F.col("window.start").alias("hour_start"), "request_count", "mean_latency_ms")
@@ -328,35 +315,23 @@ def score_hours(hourly: DataFrame, hours: int = 48, min_n: int = ANOMALY.min_hou
     )
 
 
-def hourly_table(out: str) -> VersionedTable:
-    return VersionedTable(f"{out}/hourly", ["endpoint_name", "hour_start"], HOURLY_SCHEMA)
-
-
-def latency_table(out: str) -> VersionedTable:
-    return VersionedTable(f"{out}/anomalies", ["endpoint_name", "hour_start"], LATENCY_SCHEMA)
+def hourly_table(out: str) -> BlockTable:
+    """The hourly means of closed hours."""
+    ends = F.col("hour_start") + F.lit(HOUR)
+    return BlockTable(out, REQUESTS, HOURLY_SCHEMA, hourly_means, time="event_time", start="hour_start", end=ends, late=LATE)
 
 
-def run_stream_latency_anomalies(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    """Keep hourly means in a table; after each batch score the hours that
-    have closed (ended more than the lateness allowance before the newest
-    hour seen); when the input is exhausted, every hour has closed."""
-    hourly, scores = hourly_table(out), latency_table(out)
-    late = timedelta(hours=6)
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        hourly.write(batch, epoch)
-        newest = hourly.read(spark).agg(F.max("hour_start")).first()[0]
-        if newest is None:
-            return
-        closed_before = newest + timedelta(hours=1) - late
-        scores.write(score_hours(hourly.read(spark)).filter(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_before)), epoch)
-
-    run_to_end(hourly_means(stream_table(spark, root, "gateway_usage")), checkpoint, on_batch)
-    scores.write(score_hours(hourly.read(spark)), 1 << 40)
+def run_stream_latency_anomalies(spark: SparkSession, root: str, out: str, checkpoint: str, ended: bool = True) -> None:
+    fill(hourly_table(out), spark, root, "gateway_usage", checkpoint, ended)
 
 
 def read_latency_anomalies(spark: SparkSession, out: str) -> DataFrame:
-    return latency_table(out).read(spark).filter("is_anomaly").drop("is_anomaly")
+    """Closed hours far from the closed hours before them.
+
+    There is one mean per endpoint and hour, so scores are computed when read;
+    a correction of one hour then changes those that it is a baseline for.
+    """
+    return score_hours(hourly_table(out).read(spark)).filter("is_anomaly").drop("is_anomaly")
 
 
 # ---------------------------------------------------------- daily usage
@@ -371,23 +346,23 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_usage_totals(billing: DataFrame, late: str = "7 days") -> DataFrame:
-    """Units and records per day and SKU; corrections up to ``late`` after
-    their usage time still land in their day."""
+def daily_usage_totals(billing: DataFrame) -> DataFrame:
+    """Units and records per day and SKU."""
     return (
-        billing.withWatermark("usage_start_time", late)
-        .dropDuplicates(["record_id", "usage_start_time"])
+        billing.dropDuplicates(["record_id"])
         .groupBy("usage_date", "sku_name")
         .agg(F.sum("usage_quantity").cast("decimal(28,6)").alias("daily_units"), F.count(F.lit(1)).alias("record_count"))
     )
 
 
-def daily_table(out: str) -> VersionedTable:
-    return VersionedTable(out, ["usage_date", "sku_name"], DAILY_SCHEMA)
+def daily_table(out: str) -> BlockTable:
+    """Daily totals; a day is replaced when records or corrections of it arrive, however late."""
+    records = columns("billing_usage", "record_id", "usage_date", "sku_name", "usage_quantity")
+    return BlockTable(out, records, DAILY_SCHEMA, daily_usage_totals, time="usage_date", start="usage_date", hours=24)
 
 
 def run_stream_daily_usage(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    run_to_end(daily_usage_totals(stream_table(spark, root, "billing_usage")), checkpoint, _upsert_into(daily_table(out)))
+    fill(daily_table(out), spark, root, "billing_usage", checkpoint, ended=True)
 
 
 # ----------------------------------------------------------- audit watch
@@ -397,9 +372,8 @@ def watched_events(audit: DataFrame) -> DataFrame:
     """Permission changes and sensitive actions, each event once."""
     category = F.when(sec.is_permission_change(), "permission_change").when(sec.is_sensitive(), "sensitive_action")
     return (
-        audit.withWatermark("event_time", LATE)
-        .filter(category.isNotNull())
-        .dropDuplicates(["event_id", "event_time"])
+        audit.filter(category.isNotNull())
+        .dropDuplicates(["event_id"])
         .select(
             "event_id",
             category.alias("category"),
@@ -414,14 +388,33 @@ def watched_events(audit: DataFrame) -> DataFrame:
     )
 
 
+WATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("source_ip_address", T.StringType()),
+        T.StructField("service_name", T.StringType()),
+        T.StructField("action_name", T.StringType()),
+        T.StructField("status_code", T.IntegerType()),
+        SOURCES["audit_log"]["request_params"],
+    ]
+)
+WATCH_STORED = T.StructType(WATCH_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+
+
 def run_stream_audit_watch(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
-    """Stateless apart from the copy filter; the file sink's commit log makes
-    every event appear exactly once in the alert table, across restarts."""
-    run_to_end(watched_events(stream_table(spark, root, "audit_log")), checkpoint, mode="append", sink_path=out)
+    """Append each watched event when it arrives, however late, unless its day already has it."""
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        append_new(watched_events(batch).withColumn("event_date", F.to_date("event_time")), out, "event_id", "event_date", WATCH_STORED)
+
+    run_to_end(stream_table(spark, root, "audit_log"), checkpoint, on_batch)
 
 
 def read_audit_watch(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    return spark.read.schema(WATCH_STORED).parquet(out).select(*WATCH_SCHEMA.fieldNames())
 
 
 # ----------------------------------------------------------- DuckDB SQL

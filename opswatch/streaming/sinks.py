@@ -1,4 +1,6 @@
-"""Sinks for streaming aggregates that are updated in place.
+"""Sinks for rows that arrive once and for rows that are updated in place.
+
+:func:`append_new` adds the rows that a date-partitioned table lacks.
 
 An update-mode aggregation emits, per micro-batch, the groups whose values
 changed.  :class:`VersionedTable` stores each batch's rows under
@@ -62,3 +64,22 @@ class VersionedTable:
             return spark.createDataFrame([], self.schema)
         latest = Window.partitionBy(*self.keys).orderBy(*self.prefer, F.col(EPOCH).desc())
         return stored.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").select(*self.schema.fieldNames())
+
+
+def append_new(rows: DataFrame, path: str, key: str, date_col: str, schema: T.StructType) -> None:
+    """Append the rows whose ``key`` the table doesn't have yet on their date.
+
+    Only the dates of the batch are read from the table, and a replayed batch
+    finds its rows stored and adds nothing.
+    """
+    spark = rows.sparkSession
+    try:
+        dates = [row[0] for row in rows.select(date_col).distinct().collect()]
+        seen = spark.read.schema(schema).parquet(path).filter(F.col(date_col).isin(dates)).select(key)
+        rows = rows.join(seen, key, "left_anti")
+    except AnalysisException:
+        # The table is not there yet.
+        pass
+    # Rebalance by date: adaptive execution splits a heavy day over several
+    # tasks and merges light ones, so each date gets a few well-sized files.
+    rows.select(*schema.fieldNames()).hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)

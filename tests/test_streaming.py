@@ -116,14 +116,14 @@ def test_sla_stream_equals_batch(spark, sf001, arrived):
 def test_security_burst_stream_equals_batch(spark, sf001, arrived):
     out, _ = arrived["bursts"]
     batch = streams.security_bursts(streams.burst_buckets(Tables(spark, sf001).audit))
-    same(streams.read_security_bursts(spark, out), batch)
-    assert_same_rows(streams.read_security_bursts(spark, out), sf001, streams.STREAM_SECURITY_BURSTS_SQL)
+    same(streams.burst_table(out).read(spark), batch)
+    assert_same_rows(streams.burst_table(out).read(spark), sf001, streams.STREAM_SECURITY_BURSTS_SQL)
 
 
 def test_spike_stream_equals_batch(spark, sf001, arrived):
     out, _ = arrived["spikes"]
     t = Tables(spark, sf001)
-    same(streams.read_spikes(spark, out), streams.spikes(streams.error_buckets(t.gateway), streams.volume_buckets(t.audit)))
+    same(streams.read_spikes(spark, out), streams.error_spikes(t.gateway).unionByName(streams.volume_spikes(t.audit)))
     assert_same_rows(streams.read_spikes(spark, out), sf001, streams.STREAM_SPIKES_SQL)
 
 
@@ -242,3 +242,48 @@ ORACLES = [
 def test_final_tables_match_duckdb_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same_rows(job(spark, root), root, sql)
+
+
+def requests_at(spark, live, *moments):
+    """Append one made-up request at each moment (hours after midnight) to a live table."""
+    from datetime import datetime, timedelta, timezone
+
+    from opswatch.sources.schemas import GATEWAY_USAGE
+
+    rows = [(int(h * 100), datetime(2026, 12, 1, tzinfo=timezone.utc) + timedelta(hours=h), 1, "a", "m", "u", 100, 200, 1, 1, 2) for h in moments]
+    spark.createDataFrame(rows, GATEWAY_USAGE).coalesce(1).write.mode("append").parquet(os.path.join(live, "gateway_usage.parquet"))
+
+
+def test_windows_are_stored_once_they_close(spark):
+    base = tempfile.mkdtemp(prefix="opswatch-windows-")
+    live, out, ck = (os.path.join(base, name) for name in ("live", "out", "ck"))
+    table = streams.hourly_table(out)
+    hours = lambda df: {r.hour_start.day * 24 - 24 + r.hour_start.hour: r.request_count for r in df.collect()}
+
+    def arrive(*moments, ended=False):
+        requests_at(spark, live, *moments)
+        streams.run_stream_latency_anomalies(spark, live, out, ck, ended=ended)
+
+    arrive(1.5, 4.5, 7.9)
+    assert hours(table.read(spark)) == {} and hours(table.open_windows(spark)) == {1: 1, 4: 1, 7: 1}
+    arrive(8.0)
+    assert hours(table.read(spark)) == {1: 1} and hours(table.open_windows(spark)) == {4: 1, 7: 1, 8: 1}
+    arrive(60.0)
+    assert hours(table.read(spark)) == {1: 1, 4: 1, 7: 1, 8: 1} and hours(table.open_windows(spark)) == {60: 1}
+    # Two days late, and once more: the window is corrected, and the repeated request changes nothing.
+    arrive(1.6, 4.5)
+    assert hours(table.read(spark)) == {1: 2, 4: 1, 7: 1, 8: 1}
+    arrive(61.0, ended=True)
+    assert hours(table.read(spark)) == {1: 2, 4: 1, 7: 1, 8: 1, 60: 1, 61: 1}
+    arrive(55.0, 70.0, ended=False)
+    arrive(90.0, ended=False)
+    assert hours(table.read(spark)) == {1: 2, 4: 1, 7: 1, 8: 1, 55: 1, 60: 1, 61: 1, 70: 1}
+
+
+def test_a_replayed_batch_changes_nothing(spark, sf0001):
+    requests = Tables(spark, sf0001).gateway
+    table = streams.sla_table(tempfile.mkdtemp(prefix="opswatch-replay-"))
+    for epoch in (0, 0, 1):
+        table.absorb(requests, epoch)
+    table.close(spark)
+    same(table.read(spark), streams.sla_windows(requests))
