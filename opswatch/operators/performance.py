@@ -421,6 +421,43 @@ def uptime(gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF, target: float =
     )
 
 
+def endpoint_concurrency(gateway: DataFrame) -> DataFrame:
+    """Requests that each endpoint handled at the same time, per day: the peak, when it came, and the mean.
+
+    A request is counted up when it starts and down when it ends.  Each hour is
+    swept on its own, beginning with the requests that run into it, so that no
+    task has to order all requests of a busy endpoint.
+    """
+    start, end = F.unix_micros("event_time"), F.unix_micros("event_time") + F.col("latency_ms") * 1000
+    hour_us = 3_600_000_000
+    hours = F.sequence(F.floor(start / hour_us), F.floor((end - 1) / hour_us))
+    running = (
+        gateway.dropDuplicates(list(GATEWAY_COPIES))
+        .filter(F.col("latency_ms") > 0)
+        .select("endpoint_name", start.alias("start"), end.alias("end"), F.explode(hours).alias("hour"))
+        .select("endpoint_name", "hour", F.greatest("start", F.col("hour") * hour_us).alias("start"), F.least("end", (F.col("hour") + 1) * hour_us).alias("end"))
+    )
+    steps = (
+        running.select("endpoint_name", "hour", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("s"))
+        .groupBy("endpoint_name", "hour", "s.at")
+        .agg(F.sum("s.step").alias("step"), F.sum(F.col("s.step") * -F.col("s.at")).alias("time"))
+    )
+    sweep = Window.partitionBy("endpoint_name", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max(F.struct("running", (-F.col("at")).alias("before")))
+    return (
+        steps.withColumn("running", F.sum("step").over(sweep))
+        .groupBy(F.to_date(F.timestamp_micros(F.col("hour") * hour_us)).alias("event_date"), "endpoint_name")
+        .agg(peak.alias("peak"), F.sum("time").alias("time"))
+        .select(
+            "event_date",
+            "endpoint_name",
+            F.col("peak.running").alias("peak_concurrency"),
+            F.timestamp_micros(-F.col("peak.before")).alias("peak_time"),
+            (F.col("time") / (24 * hour_us)).alias("mean_concurrency"),
+        )
+    )
+
+
 # ----------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the default as_of; tests compare the operators with them.
 
@@ -602,3 +639,17 @@ def approx_distinct_requesters(gateway: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     return per_requester.groupBy(*keys).agg(F.sum("requests").alias("request_count"), F.count("requester").alias("distinct_requesters"))
+
+ENDPOINT_CONCURRENCY_SQL = """
+WITH r AS (SELECT endpoint_name, epoch_us(event_time) AS s, epoch_us(event_time) + latency_ms * 1000 AS e
+           FROM (SELECT * FROM gateway_usage QUALIFY row_number() OVER (PARTITION BY request_id) = 1) WHERE latency_ms > 0),
+d AS (SELECT endpoint_name, day, greatest(s, day * 86400000000) AS s, least(e, (day + 1) * 86400000000) AS e
+      FROM (SELECT *, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS day FROM r)),
+t AS (SELECT endpoint_name, day, moment, SUM(step) AS step
+      FROM (SELECT endpoint_name, day, s AS moment, 1 AS step FROM d UNION ALL SELECT endpoint_name, day, e, -1 FROM d) GROUP BY ALL),
+c AS (SELECT *, SUM(step) OVER (PARTITION BY endpoint_name, day ORDER BY moment) AS running FROM t),
+m AS (SELECT endpoint_name, day, SUM(e - s) / 86400000000 AS mean_concurrency FROM d GROUP BY ALL),
+p AS (SELECT endpoint_name, day, CAST(running AS BIGINT) AS running, moment FROM c QUALIFY row_number() OVER (PARTITION BY endpoint_name, day ORDER BY running DESC, moment) = 1)
+SELECT CAST(to_timestamp(p.day * 86400) AS DATE) AS event_date, p.endpoint_name, running AS peak_concurrency, make_timestamptz(moment) AS peak_time, mean_concurrency
+FROM p JOIN m ON p.day = m.day AND p.endpoint_name IS NOT DISTINCT FROM m.endpoint_name
+"""

@@ -267,6 +267,8 @@ def period_comparison(
 ) -> DataFrame:
     """Platform metrics in a current period against a comparison period.
 
+    Means per day count every day of their period, also those without rows.
+
     day_over_day: today against yesterday; week_over_week: the last 7 days
     against the 7 before; today_vs_7d_mean: today against the daily mean of
     the previous 7 days; weekday_vs_weekend: over 28 days, the mean weekday
@@ -277,29 +279,24 @@ def period_comparison(
     back = F.datediff(date_lit(d), F.col("day"))
     weekend = F.dayofweek("day").isin(1, 7)
     rules = {
-        "day_over_day": (back == 0, back == 1, False),
-        "week_over_week": (back <= 6, (back >= 7) & (back <= 13), False),
-        "today_vs_7d_mean": (back == 0, (back >= 1) & (back <= 7), True),
-        "weekday_vs_weekend": (~weekend, weekend, True),
+        # The days of both periods, and by how many days their sums are divided.
+        "day_over_day": (back == 0, back == 1, 1, 1),
+        "week_over_week": (back <= 6, (back >= 7) & (back <= 13), 1, 1),
+        "today_vs_7d_mean": (back == 0, (back >= 1) & (back <= 7), 1, 7),
+        "weekday_vs_weekend": (~weekend, weekend, 20, 8),
     }
     out = None
     for mode in modes:
-        cur, cmp, per_day = rules[mode]
+        cur, cmp, cur_days, cmp_days = rules[mode]
         agg = daily.groupBy("metric").agg(
             F.sum(F.when(cur, F.col("num"))).alias("cn"),
             F.sum(F.when(cur, F.col("den"))).alias("cd"),
-            F.countDistinct(F.when(cur, F.col("day"))).alias("c_days"),
             F.sum(F.when(cmp, F.col("num"))).alias("pn"),
             F.sum(F.when(cmp, F.col("den"))).alias("pd"),
-            F.countDistinct(F.when(cmp, F.col("day"))).alias("p_days"),
         )
         additive = F.col("metric").isin(*ADDITIVE)
-        cur_days = {"day_over_day": 1, "week_over_week": 7, "today_vs_7d_mean": 1}.get(mode)
-        cmp_days = {"day_over_day": 1, "week_over_week": 7, "today_vs_7d_mean": 7}.get(mode)
-        c_div = F.lit(float(cur_days)) if (per_day and cur_days) else (F.col("c_days").cast("double") if per_day else F.lit(1.0))
-        p_div = F.lit(float(cmp_days)) if (per_day and cmp_days) else (F.col("p_days").cast("double") if per_day else F.lit(1.0))
-        current = F.when(additive, F.try_divide(F.coalesce("cn", F.lit(0.0)), c_div)).otherwise(F.try_divide(F.col("cn"), F.col("cd")))
-        previous = F.when(additive, F.try_divide(F.coalesce("pn", F.lit(0.0)), p_div)).otherwise(F.try_divide(F.col("pn"), F.col("pd")))
+        current = F.when(additive, F.try_divide(F.coalesce("cn", F.lit(0.0)), F.lit(float(cur_days)))).otherwise(F.try_divide(F.col("cn"), F.col("cd")))
+        previous = F.when(additive, F.try_divide(F.coalesce("pn", F.lit(0.0)), F.lit(float(cmp_days)))).otherwise(F.try_divide(F.col("pn"), F.col("pd")))
         rows = agg.select(
             F.lit(mode).alias("mode"),
             "metric",

@@ -130,8 +130,12 @@ def hourly_latency_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_serving_rollup(spark, root).drop("event_date")
+
+
+def refresh_serving_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the hourly serving table (replacing it whole) and return it."""
-    return monitors.refresh_serving_rollup(Tables(spark, root), f"{state_root(spark)}/serving_rollup")
+    return monitors.refresh_serving_rollup(Tables(spark, root), f"{state_root(spark)}/serving_rollup-{source_tag(root)}")
 
 
 def token_usage_by_model(spark: SparkSession, root: str) -> DataFrame:
@@ -465,6 +469,22 @@ def current_findings(spark: SparkSession, root: str) -> DataFrame:
     return incidents.current_findings(t["monitor_run_log"], {table: t[table] for table, *_ in incidents.FINDINGS.values()})
 
 
+def endpoint_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return performance.endpoint_concurrency(Tables(spark, root).gateway)
+
+
+def query_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return workload.query_regressions(Tables(spark, root).history)
+
+
+def health_training_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return prompts.health_training_pairs(Tables(spark, root))
+
+
+def monitor_runs(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.run_all_monitors(Tables(spark, root), results_root(spark, root))
+
+
 def model_cost_attribution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return attribution.model_cost_attribution(t.billing, t.prices, t.gateway)

@@ -7,8 +7,7 @@
 * Dashboard bundles: labelled rows for the overview and the tabs.
 * Training pairs: question and answer texts filled with computed metrics.
 
-Every section is a distributed job; only its first ``max_rows`` rows are
-rendered (a prompt has a budget), while ``row_count`` reports them all.
+Every section is a distributed job; long ones are split into numbered parts.
 """
 
 from __future__ import annotations
@@ -146,6 +145,7 @@ def dashboard_sections(tables: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataF
             ({"tab": "costs", "section": "usage_by_sku"}, cost.usage_by_sku(t.billing, as_of)),
             ({"tab": "performance", "section": "latest_run"}, history.latest_performance_run(t.performance_results, as_of).drop("raw_response")),
             ({"tab": "performance", "section": "hourly_latency"}, performance.hourly_latency_trend(t.gateway, as_of)),
+            ({"tab": "quality", "section": "latest_run"}, history.latest_quality_run(t.quality_results, as_of).drop("raw_response")),
             ({"tab": "quality", "section": "live_quality"}, quality.live_quality_score(t.gateway, as_of)),
             ({"tab": "quality", "section": "quality_trend"}, quality.quality_trend(t.gateway, as_of)),
             ({"tab": "security", "section": "recent_alerts"}, history.recent_security_alerts(t.security_results, as_of)),
@@ -158,6 +158,7 @@ def dashboard_sections(tables: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataF
                 .limit(50),
             ),
             ({"tab": "anomalies", "section": "anomaly_counts"}, history.anomaly_counts(t.anomaly_results, as_of, day)),
+            ({"tab": "queries", "section": "recent_findings"}, history.recent_query_findings(t.query_optimization_results, as_of)),
         ]
     )
 
@@ -289,3 +290,32 @@ def training_pairs(spark: SparkSession, tables: Tables, as_of: datetime = DEFAUL
             )
             out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def health_training_pairs(tables: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Questions on general health with their answers: a report per endpoint, one for the platform, and what needs attention."""
+    t, c = tables, F.col
+    said = lambda col, pattern, missing: F.coalesce(_fmt(c(col), pattern), F.lit(missing))
+    report = F.concat(
+        F.when(c("endpoint_name") == "ALL", "The platform").otherwise(c("endpoint_name")),
+        F.lit(" is "),
+        F.lower("status"),
+        F.lit(": mean latency "),
+        said("avg_latency_ms", "%.0f ms", "unknown (no requests in the last hour)"),
+        F.lit(", error rate "),
+        said("error_rate", "%.4f", "unknown (no requests in the last hour)"),
+        F.lit(", quality score "),
+        said("quality_score", "%.4f", "unknown (no requests in seven days)"),
+        F.format_string(", cost over seven days $%,.2f.", c("cost_7d")),
+    )
+    asked = F.when(c("endpoint_name") == "ALL", "What is the overall platform status?").otherwise(F.concat(F.lit("Give me a full status report for "), c("endpoint_name")))
+    reports_ = reports.agent_health(t.gateway, t.billing, t.prices, as_of).select(asked.alias("request"), report.alias("response"))
+    alerts = history.priority_alerts(t.performance_results, t.security_results, t.anomaly_results, as_of)
+    place = F.struct("severity_rank", (-F.unix_micros("run_timestamp")).alias("age"), *[F.coalesce(x, F.lit("")).alias(x) for x in ("source", "subject", "severity")])
+    line = F.concat_ws(" ", F.coalesce("severity", F.lit("UNRATED")), c("source"), F.lit("finding on"), F.coalesce("subject", F.lit("an unnamed resource")))
+    # At most ten alerts.
+    focus = alerts.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(place.alias("place"), line.alias("line")))), lambda x: x["line"]), "; ").alias("lines")).select(
+        F.lit("What should I focus on right now?").alias("request"),
+        F.when(c("lines") == "", "Nothing needs attention: no monitor reports an active finding.").otherwise(F.concat(F.lit("In order of urgency: "), c("lines"), F.lit("."))).alias("response"),
+    )
+    return reports_.unionByName(focus).withColumn("category", F.lit("general"))

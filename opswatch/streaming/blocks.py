@@ -1,7 +1,7 @@
 """Results over event-time windows, stored once their windows have closed.
 
 A :class:`BlockTable` keeps the events a stream has read and the results
-computed from them, both cut into blocks of a few hours.  After each
+computed from them, both cut into blocks, a day each unless told otherwise.  After each
 micro-batch it computes the blocks whose windows have closed since, and those
 that late events have changed, and replaces just these.  So
 
@@ -48,7 +48,7 @@ class BlockTable:
         end: Column | None = None,
         reach: timedelta = timedelta(0),
         late: timedelta | None = None,
-        hours: int = 6,
+        hours: int = 24,
     ) -> None:
         self.events_path, self.results_path = f"{path.rstrip('/')}/events", f"{path.rstrip('/')}/results"
         self.events_schema, self.schema, self.compute = events, schema, compute

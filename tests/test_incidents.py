@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from opswatch.functions.ranges import count_between
-from opswatch.operators import attribution, incidents, security
+from opswatch.operators import attribution, incidents, performance, security, workload
 from opswatch.plans import jobs
 from opswatch.sources.schemas import AUDIT_LOG
 from opswatch.sources.tables import Tables
@@ -22,6 +22,8 @@ REPORTS = [
     (jobs.error_root_causes, incidents.ERROR_ROOT_CAUSES_SQL),
     (jobs.current_findings, incidents.CURRENT_FINDINGS_SQL),
     (jobs.model_cost_attribution, attribution.MODEL_COST_ATTRIBUTION_SQL),
+    (jobs.endpoint_concurrency, performance.ENDPOINT_CONCURRENCY_SQL),
+    (jobs.query_regressions, workload.QUERY_REGRESSIONS_SQL),
     (jobs.workspace_chargeback, attribution.WORKSPACE_CHARGEBACK_SQL),
 ]
 
@@ -94,3 +96,22 @@ def test_events_between_two_moments(spark):
     found = count_between(spark.createDataFrame(rows, "id long, key string, at timestamp"), spark.createDataFrame(events, "key string, at timestamp, odd boolean"), at - 30 * hours, at, {"n": F.lit(True), "odd_ones": F.col("odd")})
     inside = lambda key, t: [odd for k, a, odd in events if k == key and t - timedelta(hours=30) <= a < t]
     assert {tuple(r) for r in found.select("id", "n", "odd_ones").collect()} == {(i, len(inside(k, t)), sum(inside(k, t))) for i, k, t in rows}
+
+
+def test_statements_differ_by_shape_only(spark):
+    texts = ["SELECT *\n FROM t WHERE a IN (1, 2,3) AND b = 'x y'", "select * from t where a in (7) and b = ''", "select * from t where a in ('a', 5 , 'b') and b = 12 "]
+    texts.append("select * from t where a in (" + ", ".join(map(str, range(20_000))) + ") and b = 'c'")
+    shapes = spark.createDataFrame([(t,) for t in texts], "text string").select(workload.statement_shape(F.col("text")).alias("s")).distinct().collect()
+    assert [r.s for r in shapes] == ["select * from t where a in (?) and b = ?"]
+
+
+def test_health_pairs_answer_every_question(spark, sf001):
+    rows = jobs.health_training_pairs(spark, sf001).collect()
+    health = {r.endpoint_name: r for r in jobs.agent_health(spark, sf001).collect()}
+    answers = {r.request: r.response for r in rows}
+    assert len(answers) == len(rows) == len(health) + 1 and all(answers.values())
+    for name, r in health.items():
+        answer = answers["What is the overall platform status?" if name == "ALL" else f"Give me a full status report for {name}"]
+        assert r.status.lower() in answer and f"{r.cost_7d:,.2f}" in answer and ("unknown" in answer) == (None in (r.avg_latency_ms, r.quality_score))
+    focus, alerts = answers["What should I focus on right now?"], jobs.priority_alerts(spark, sf001).collect()
+    assert [line.split()[0].removesuffix(":") for line in focus.split(": ", 1)[1].split("; ")] == [a.severity or "UNRATED" for a in alerts]

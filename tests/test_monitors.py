@@ -108,7 +108,7 @@ def test_a_clean_run_hides_the_alerts_of_the_run_before(spark, sf001, results):
     stored = sinks.read_results(spark, results, "security_results")
     runs = sinks.read_results(spark, results, "monitor_runs")
     assert history.latest_run(stored, later).count() > 0
-    assert history.latest_run(stored, later, runs, "security_results").count() == 0
+    assert history.latest_run(stored, later, runs, "security").count() == 0
     assert {(r.run_timestamp.replace(tzinfo=timezone.utc), r.row_count == 0) for r in runs.collect()} >= {(later, True)}
 
 
@@ -140,6 +140,25 @@ def test_chat_exchanges_are_logged_once(spark, sf001, results):
     assert once > 0 and sinks.read_results(spark, results, "chat_history").count() == once
 
 
+def test_all_monitors_are_logged(spark, sf001, results):
+    tables = Tables(spark, sf001)
+    long_ago = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    assert {(r.monitor, r.row_count) for r in monitors.run_all_monitors(tables, results, long_ago).collect()} == {(m, 0) for m in monitors.MONITORS.values()}
+    for _ in range(2):
+        found = {r.monitor: r.row_count for r in monitors.run_all_monitors(tables, results, AS_OF).collect()}
+    assert found["security"] == sinks.read_results(spark, results, "security_results").count() > 0 and len(found) == 6
+    assert sinks.read_results(spark, results, "monitor_runs").count() == 12
+
+
+def test_a_late_answer_is_logged(spark, results):
+    # Made-up chat turns for the test.
+    turns = [("1", 1, "user", "why?"), ("1", 2, "assistant", "because")]
+    chats = spark.createDataFrame(turns, "conv_id string, turn long, role string, text string")
+    for rows in (chats.filter("turn = 1"), chats, chats.filter("turn = 1"), chats):
+        monitors.append_chat_log(rows, results)
+    assert [r.assistant_response for r in sinks.read_results(spark, results, "chat_history").collect()] == ["because"]
+
+
 def test_state_outlives_the_application(spark):
     from opswatch.session import state_root
 
