@@ -1,90 +1,92 @@
 """Removal of near-duplicate lines: an exact set-similarity join with prefix filtering.
 
-A line is the set of its five-word runs (a shorter line is one run).  Two sets
-with a Jaccard similarity of at least 0.8 share a token among the rarest fifth
-of each, so only lines that share such a token are compared, after filters on
-length, position and a bitmap of the set.  Everything is DataFrame code.
+A line is the set of its words.  Two sets with a Jaccard similarity of at least
+0.8 share a word among the rarest fifth of each, so only lines that share such
+a word are compared, after filters on length, position and a bitmap of the set.
+Words are split and numbered in Python, which takes a fraction of the time that
+built-in functions need; everything after that is DataFrame code.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opswatch.llm.common import SPACE_CLASS, SPACES, WORD_CLASS, fresh, let, saved
+from opswatch.llm.common import fresh, let, saved
 
-RUN_WORDS = 5
 SIMILARITY = 0.8
-# Token frequencies are counted in this many hash slots. Any order of the tokens gives exact results;
+# Word frequencies are counted in this many hash slots. Any order of the words gives exact results;
 # the better it follows rarity, the fewer lines meet.
-SLOTS = 1 << 14
-# Bits of a token that name its run; the rank of its slot takes those above.
-KEY_BITS = 49
-
-
-def words(line: Column) -> Column:
-    """The words of a line in lower case."""
-    # Most lines have single spaces only, for which a plain split is far cheaper than a pattern.
-    uneven = line.rlike(r"[\t\x0B\f\r]|^ |  | $")
-    return F.when(uneven, F.split(F.lower(F.btrim(line, F.lit(SPACES))), f"{SPACE_CLASS}+")).otherwise(F.split(F.lower(line), " "))
-
-
-def places(words: Column) -> Column:
-    """Where the runs of a line start."""
-    return F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
-
-
-def run(words: Column, start: Column) -> Column:
-    """The run of words from ``start`` as a key of KEY_BITS bits."""
-    # Words are fetched one by one, as slice() copies the whole array on every call; those past the end are null and ignored.
-    return F.shiftrightunsigned(F.xxhash64(*[F.get(words, start + k) for k in range(RUN_WORDS)]), 64 - KEY_BITS)
-
-
-def lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word in it: doc_id, line (its number from 0), text."""
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
-    return split.where(F.col("text").rlike(WORD_CLASS))
-
-
-def slot(token: Column) -> Column:
-    return token.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-
-
-def ranks(found: DataFrame) -> Column:
-    """The rank of each slot by how many tokens fall into it, as one literal array of SLOTS numbers."""
-    split = found.select(words(F.col("text")).alias("words"))
-    # An outer explode, as the plain one adds a filter on its input that would split every line twice.
-    runs = split.select("words", F.explode_outer(places(F.col("words"))).alias("start"))
-    counts = runs.groupBy(slot(run(F.col("words"), F.col("start"))).alias("slot")).agg(F.count("*").alias("n"))
-    by_slot = {row["slot"]: row["n"] for row in counts.collect()}
-    rank = {s: i for i, s in enumerate(sorted(range(SLOTS), key=lambda s: by_slot.get(s, 0)))}
-    return F.split(F.lit(",".join(str(rank[s] << KEY_BITS) for s in range(SLOTS))), ",").cast("array<bigint>")
-
-
-def tokens(line: Column, ranks: Column) -> Column:
-    """The distinct five-word runs of a line, rarest first.
-
-    A token is a run's key with the rank of its slot in the bits above, so
-    that the order of numbers is that of rarity.
-    """
-    keys = let(words(line), lambda w: F.transform(places(w), lambda i: run(w, i)))
-    return F.sort_array(F.array_distinct(F.transform(keys, lambda t: t.bitwiseOR(F.get(ranks, slot(t))))))
+SLOTS = 1 << 16
+# A line is known by its document, the version of the text where a doc_id has several, and its number from 0.
+PLACE = ["doc_id", "version", "line"]
+KEY = ["key", "more_key"]
+
+
+def hashed_lines(text: str) -> Iterator[tuple[int, list[int]]]:
+    """The number and the hashed words of every line with a word in it; case does not matter."""
+    for number, line in enumerate(text.lower().encode("utf-8", "replace").split(b"\n")):
+        if words := line.split():
+            yield number, list(map(crc32, words))
+
+
+def bitmap(words: list[int]) -> int:
+    """64 bits, as a signed number, of which each word sets one."""
+    bits = 0
+    for word in words:
+        bits |= 1 << (word >> 26)
+    return bits - (bits >> 63 << 64)
+
+
+def frequencies(docs: DataFrame) -> np.ndarray:
+    """How often the words of each slot occur, in powers of two."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            parts = []
+            for text in batch["text"]:
+                words = np.fromiter(map(crc32, text.lower().encode("utf-8", "replace").split()), np.int64)
+                parts.append(words % SLOTS)
+            total += np.bincount(np.concatenate([*parts, np.zeros(0, np.int64)]), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    counts = docs.where("doc_id is not null and text is not null").select("text").mapInPandas(count, "slot int, n long")
+    powers = np.zeros(SLOTS, np.int64)
+    for row in counts.groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        powers[row["slot"]] = row["n"].bit_length()
+    return powers
+
+
+def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
+    """Every line with a word in it: its place, its distinct words (rarest first) and a key of that set."""
+    ranks = often.tolist()
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
+                for number, words in hashed_lines(text):
+                    ordered = sorted({ranks[w % SLOTS] << 32 | w for w in words})
+                    rows.append((doc_id, version, number, (np.array(ordered) & 0xFFFFFFFF).astype(np.uint32).view(np.int32), bitmap(words)))
+            yield pd.DataFrame(rows, columns=[*PLACE, "tokens", "bits"])
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    found = texts.mapInPandas(split, "doc_id long, version long, line int, tokens array<int>, bits long")
+    return found.withColumns({"key": F.xxhash64("tokens"), "more_key": F.xxhash64(F.lit(7), "tokens")})
 
 
 def prefix(ordered: Column, least: float) -> Column:
-    """The tokens of which any similar set must share one."""
+    """The words of which any similar set must share one."""
     return F.slice(ordered, 1, F.size(ordered) - F.ceil(F.size(ordered) * least - 1e-9).cast("int") + 1)
 
 
-def bitmap(token_set: Column, word: int) -> Column:
-    """64 bits of which each token sets one, by other bits of its key for each ``word``."""
-    return F.aggregate(
-        token_set,
-        F.lit(0).cast("long"),
-        lambda bits, t: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(t, 14 + 6 * word).bitwiseAND(F.lit(63)))),
-    )
-
-
 def similar(a: Column, b: Column, least: float) -> Column:
     shared = F.size(F.array_intersect(a, b))
     return shared >= least * (F.size(a) + F.size(b) - shared) - 1e-9
@@ -92,67 +94,52 @@ def similar(a: Column, b: Column, least: float) -> Column:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Of the pairs (later, earlier) those whose sets are similar: the later lines."""
-    later = sets.select(F.col("at").alias("later"), F.col("tokens").alias("a"))
-    earlier = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("b"))
+    later = sets.select(F.col("id").alias("later"), F.col("tokens").alias("a"))
+    earlier = sets.select(F.col("id").alias("earlier"), F.col("tokens").alias("b"))
     both = pairs.distinct().join(later, "later").join(earlier, "earlier")
     return both.where(similar(F.col("a"), F.col("b"), least)).select("later").distinct()
 
 
 def with_earlier_match(sets: DataFrame, least: float) -> DataFrame:
-    """The lines that resemble an earlier one.
+    """The lines that resemble an earlier one, as ``later``.
 
-    ``sets`` has at (document and line number) and tokens, rarest first.  Each
-    line is first compared with the earliest line that shares a prefix token,
-    which settles most members of a large group of variants; only the others
-    are compared with all earlier lines that pass the filters.
+    ``sets`` has id (in the order of lines), tokens (rarest first) and bits.  Each line
+    is first compared with the earliest line that shares a prefix word, which
+    settles most members of a large group of variants; only the others are
+    compared with all earlier lines that pass the filters.
     """
-    size = F.size("tokens")
-    entries = sets.select("at", size.alias("n"), bitmap(F.col("tokens"), 0).alias("bits"), bitmap(F.col("tokens"), 1).alias("more_bits"), F.posexplode(prefix(F.col("tokens"), least)).alias("i", "token"))
-    first = entries.groupBy("token").agg(F.min("at").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
-    matched = saved(confirmed(entries.join(first, "token").where("at > earlier").select(F.col("at").alias("later"), "earlier"), sets, least))
-    rest = entries.join(matched, F.col("at") == F.col("later"), "left_anti").alias("a")
+    entries = saved(sets.select("id", F.size("tokens").alias("n"), "bits", F.posexplode(prefix(F.col("tokens"), least)).alias("i", "token")))
+    first = entries.groupBy("token").agg(F.min("id").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
     n, m = F.col("a.n"), F.col("b.n")
     overlap = F.ceil((n + m) * (least / (1 + least)) - 1e-9)
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))), F.bit_count(F.col("a.more_bits").bitwiseXOR(F.col("b.more_bits")))
-    candidates = rest.join(
-        entries.alias("b"),
+    close = (
         (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.at") > F.col("b.at"))
+        & (F.col("a.id") > F.col("b.id"))
         & (F.least(n, m) >= least * F.greatest(n, m) - 1e-9)
         & (F.least(n - F.col("a.i"), m - F.col("b.i")) >= overlap)
-        & (F.greatest(*differing) <= n + m - 2 * overlap),
-    ).select(F.col("a.at").alias("later"), F.col("b.at").alias("earlier"))
-    return matched.union(confirmed(candidates, sets, least))
+        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= n + m - 2 * overlap)
+    )
+    pair = [F.col("a.id").alias("later"), F.col("b.id").alias("earlier")]
+    firsts = entries.join(first, (entries["token"] == first["token"]) & (entries["id"] == first["earlier"]), "left_semi")
+    matched = saved(confirmed(entries.alias("a").join(firsts.alias("b"), close).select(*pair), sets, least))
+    rest = entries.join(matched, F.col("id") == F.col("later"), "left_anti")
+    return matched.union(confirmed(rest.alias("a").join(entries.alias("b"), close).select(*pair), sets, least))
 
 
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The lines that repeat or resemble an earlier line of any document: doc_id, line.
+    """The lines that repeat or resemble an earlier line of any document: doc_id, version, line.
 
-    Lines are ordered by doc_id and line number.
+    Lines are ordered by doc_id, version of the text, and line number.
     """
-    found = lines(docs)
-    by_slot = ranks(found)
-    keyed = found.select("doc_id", "line", "text", F.unhex(F.md5(F.lower(F.btrim("text", F.lit(SPACES))))).alias("key"))
-    rare = prefix(tokens(F.col("text"), by_slot), least)
-    texts = saved(
-        keyed.select("key", F.struct(F.struct("doc_id", "line").alias("at"), rare.alias("rare")).alias("first"))
-        .groupBy("key")
-        .agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-        .select("key", "first.*", "copies")
-    )
-    shared = texts.select("at", F.explode("rare").alias("token"))
-    often = shared.groupBy("token").agg(F.count("*").alias("lines"), F.min("at").alias("at")).where("lines > 1").select("token")
-    wanted = shared.join(often, "token", "left_semi").groupBy("at.doc_id").agg(F.collect_set("at.line").alias("wanted"))
-    active = lines(docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text"))
-    sets = saved(
-        active.select(F.struct("doc_id", "line").alias("at"), "text")
-        .join(shared.join(often, "token", "left_semi").select("at").distinct(), "at", "left_semi")
-        .select("at", tokens(F.col("text"), by_slot).alias("tokens"))
-    )
-    similar_lines = with_earlier_match(sets, least).select(F.col("later").alias("at"), F.lit(True).alias("near"))
-    decided = texts.join(similar_lines, "at", "left").where("near or copies > 1").select("key", "at", "near")
-    again = keyed.select("key", "doc_id", "line").join(decided, "key")
-    return again.where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line") != F.col("at"))).select("doc_id", "line")
+    found = lines(docs, frequencies(docs))
+    first = F.struct(*PLACE, "tokens", "bits")
+    texts = saved(found.groupBy(*KEY).agg(F.min(first).alias("first"), F.max(F.struct(*PLACE)).alias("last")))
+    place = F.struct(*[F.col("first")[c].alias(c) for c in PLACE])
+    near = with_earlier_match(texts.select(place.alias("id"), "first.tokens", "first.bits"), least).withColumn("near", F.lit(True))
+    # Only sets with a line to remove go on.
+    decided = texts.select(*KEY, place.alias("first"), "last").join(near, F.col("first") == F.col("later"), "left").where(F.col("near") | (F.col("first") != F.col("last"))).select(*KEY, "first", "near")
+    again = found.drop("tokens", "bits").join(decided, KEY)
+    return again.where(F.coalesce("near", F.lit(False)) | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
 
 
 def without_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -161,10 +148,12 @@ def without_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     All rows and columns are kept; ``text`` is shortened, ``n_chars`` follows
     it where the table has one, and a new column ``removed_lines`` counts what
     went.  Blank lines stay, null texts stay null, and a row without a doc_id
-    keeps its text.  Rows that repeat a doc_id lose the same lines.
+    keeps its text.  Equal rows lose the same lines; rows that share a doc_id
+    but not their text are documents of their own.
     """
-    gone = repeated_lines(docs, least).groupBy("doc_id").agg(F.collect_set("line").alias("lines")).select(F.struct("doc_id", "lines").alias("gone"))
-    joined = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("gone.doc_id"), "left")
+    gone = repeated_lines(docs, least).groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines")).select(F.struct("doc_id", "version", "lines").alias("gone"))
+    same = (F.col("row.doc_id") == F.col("gone.doc_id")) & (F.xxhash64("row.text") == F.col("gone.version"))
+    joined = docs.select(F.struct("*").alias("row")).join(gone, same, "left")
     parts, lost = F.split("row.text", "\n"), F.col("gone.lines")
     left = let(parts, lambda p: F.transform(F.array_except(F.sequence(F.lit(0), F.size(p) - 1), lost), lambda i: F.get(p, i)))
     text = F.when(lost.isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))

@@ -59,13 +59,23 @@ def test_repeated_lines_match_all_pairs(docs, texts):
     seen, expected = [], set()
     for doc_id in sorted(texts):
         for number, line in enumerate((texts[doc_id] or "").split("\n")):
-            words = line.lower().split()
-            runs = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
-            if runs and any(len(runs & other) >= 0.8 * len(runs | other) for other in seen):
+            words = set(line.lower().split())
+            if words and any(len(words & other) >= 0.8 * len(words | other) for other in seen):
                 expected.add((doc_id, number))
-            if runs:
-                seen.append(runs)
-    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == expected
+            if words:
+                seen.append(words)
+    assert {(r["doc_id"], r["line"]) for r in line_dedup.repeated_lines(docs).collect()} == expected
+
+
+def test_a_changed_word_does_not_save_a_line(spark):
+    # Made-up lines: 2 has one other word among 20, 3 has three, and two versions of document 4 share a line.
+    words = [f"w{i}" for i in range(20)]
+    line = " ".join(words)
+    rows = [(1, line), (2, " ".join(["new", *words[1:]])), (3, " ".join(["x", "y", "z", *words[3:]])), (4, f"{line}\nonly here"), (4, "only there\nown text"), (4, "only there\nown text"), (None, line)]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"], r["removed_lines"]) for r in found) == sorted(
+        [("1", line, 0), ("2", "", 1), ("3", rows[2][1], 0), ("4", "only here", 1), ("4", rows[4][1], 0), ("4", rows[4][1], 0), ("None", line, 0)]
+    )
 
 
 def test_mix_meets_its_targets(docs, texts):
