@@ -6,7 +6,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Words are runs of anything but the six ASCII white-space characters.
@@ -39,6 +39,20 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_stored_order(df: DataFrame, name: str) -> DataFrame:
+    """The rows of stored Parquet files with ``name``, their number from 0 in the order in which they were written.
+
+    Files are numbered as they were written, and rows within their file, so only one count per file is gathered.
+    """
+    file, row = fresh(df, "file"), fresh(df, "row")
+    stored = df.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(row))
+    part = F.regexp_extract(F.col(file), r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(part, file).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each file.
+    starts = stored.groupBy(file).agg(F.count("*").alias("rows")).select(F.col(file), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    return stored.join(F.broadcast(starts), file).withColumn(name, F.col("start") + F.col(row)).select(*[F.col(c) for c in df.columns], name)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

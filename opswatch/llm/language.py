@@ -9,6 +9,7 @@ characters computes that sum.  A text is scored by all its words.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -22,7 +23,9 @@ from opswatch.llm.common import tokenizer_path
 VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 WORD_START = "▁"
-LETTERS = re.compile(r"[^\W\d_]+")
+# Fractions, raised digits and the like count as word characters, but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 # Distinct words a task remembers before it starts afresh, which bounds its memory.
 CACHED_WORDS = 300_000
 # Probability of a character that no piece covers, the same in every language.

@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences of a fixed length.
 
-Documents are dealt at random to groups of bounded size, and each group is
-packed on its own: largest piece first, always into the fullest sequence that
+Documents are dealt to groups of bounded size, at random or by their place in
+the training order, and each group is packed on its own: largest piece first, always into the fullest sequence that
 has room and no conflict.  Two texts of one duplicate cluster never share a
 sequence, and no source fills more than its fair number of places in one.
 """
@@ -91,7 +91,7 @@ def same_text(text: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(F.coalesce(text, F.lit("")))))
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None, position: Column | None = None) -> DataFrame:
     """Deal whole documents (doc_id, text, source) into sequences of ``capacity`` words.
 
     Returns one row for each piece: doc_id, piece (from 0), start (the word of
@@ -99,12 +99,15 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = Non
     that sequence).  A text of up to ``capacity`` words is one piece; longer
     ones are cut only at full sequences.  ``cluster`` names the duplicate
     cluster of a document, by default its text; rows that repeat a document
-    belong to one cluster too.  Null and empty texts get one row of size 0
+    belong to one cluster too.  ``position`` is the place of a document in the
+    training order, from 0 without large gaps: documents are then packed with
+    their neighbours, and sequence numbers follow the order, except within
+    GROUP_ROWS documents.  Without it they are dealt at random.  Null and empty texts get one row of size 0
     without a sequence, and a null source counts as a source.  Further
     columns are ignored.
     """
     groups = 1 + docs.count() // GROUP_ROWS
     text = F.col("text")
-    slim = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(text).alias("size"), (same_text(text) if cluster is None else cluster).alias("cluster"))
-    dealt = slim.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", F.lit(5)), F.lit(groups)))
+    slim = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(text).alias("size"), (same_text(text) if cluster is None else cluster).alias("cluster"), (F.lit(None) if position is None else position).cast("long").alias("position"))
+    dealt = slim.withColumn("shard", F.coalesce(F.floor(F.col("position") / GROUP_ROWS), F.pmod(F.xxhash64("doc_id", "cluster", F.lit(5)), F.lit(groups)))).drop("position")
     return dealt.groupBy("shard").applyInPandas(lambda group: pack_group(group, capacity), PIECES)

@@ -33,7 +33,7 @@ def odd_docs(spark):
         (8, "x" * 50_000, None, "c", 9),
         (None, prose(9, 40), "en", "a", 9),
         *[(i, prose(i, 50, "fr"), "fr", "c", 9) for i in (20, 21, 22)],
-        (10, "12345 67890 !!!", "en", "", 9),
+        (10, "12345 67890 !!! ½ ²", "en", "", 9),
     ]
     clash = ["size", "line", "token", "score", "label", "row", "position", "replaced", "removed_lines", "found_values", "id", "kept"]
     return spark.createDataFrame([r + (0,) * len(clash) for r in rows], SCHEMA + "".join(f", {c} int" for c in clash))
