@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it has kept; the results in between are
-written as Parquet, so a stage that fails can be repeated on its own.
+written as Parquet, which cuts the lineage and keeps the training order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opswatch.llm import curriculum, language, line_dedup, near_duplicates, packing
-from opswatch.llm.common import documents, shared_folder
+from opswatch.llm.common import documents, fresh, shared_folder, with_stored_order
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in the packed training sequences."""
-    return packing.pack(docs)
+    """The place of every document in the packed training sequences, which follow the training order."""
+    position = fresh(docs, "position")
+    return packing.pack(with_stored_order(docs, position), position=F.col(position))
 
 
 STAGES = [
