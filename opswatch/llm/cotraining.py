@@ -24,6 +24,8 @@ from opswatch.llm.common import saved
 
 ROUNDS = 2
 SURE = 0.98
+# At most this many labels are used, those with the least hashes, so that they can be sent to every task.
+MOST_LABELS = 200_000
 # Text features: shares of word shapes, words and word pairs, hashed, and statistics of the words.
 SHAPES, NAMES = 48, 24
 WORDS, PAIRS = 512, 512
@@ -57,7 +59,7 @@ def text_features(text: str | None, known: dict[str, tuple[int, int]]) -> np.nda
         out[:SHAPES] = np.bincount(found[:, 0], minlength=SHAPES) / len(words)
         out[SHAPES] = len(set(words)) / len(words)
         out[SHAPES + 1] = (hashes[1:] == hashes[:-1]).sum() / len(words)
-        out[SHAPES + 2] = min(len(text) / len(words), 50) / 10
+        out[SHAPES + 2] = min(len(text) / len(words), 50) / 50
         out[SHAPES + 3] = 1 / len(words)
         out[SHAPES + 4 : SHAPES + 4 + WORDS] = spread(hashes, WORDS)
         out[SHAPES + 4 + WORDS :] = spread(hashes[:-1] * np.uint64(1_000_003) + hashes[1:], PAIRS)
@@ -65,14 +67,16 @@ def text_features(text: str | None, known: dict[str, tuple[int, int]]) -> np.nda
 
 
 def content_view(text: Column) -> Column:
-    @F.pandas_udf("array<float>")
+    """Text features in steps of 1/127, which take a quarter of the room of floating-point numbers."""
+
+    @F.pandas_udf("array<tinyint>")
     def features(texts: pd.Series) -> pd.Series:
         known: dict[str, tuple[int, int]] = {}
         found = []
         for text in texts:
             if len(known) > 300_000:
                 known.clear()
-            found.append(text_features(text, known))
+            found.append(np.rint(text_features(text, known) * 127).astype(np.int8))
         return pd.Series(found, dtype=object)
 
     return features(text)
@@ -88,12 +92,12 @@ def page_view(text: Column, source: Column, lang: Column) -> Column:
 
 def fit(examples: DataFrame, features: str) -> LogisticRegressionModel:
     learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
-    return learner.fit(examples.select(array_to_vector(features).alias("features"), F.col("label").cast("double")))
+    return learner.fit(examples.select(array_to_vector(F.col(features).cast("array<double>")).alias("features"), F.col("label").cast("double")))
 
 
 def with_chance(rows: DataFrame, model: LogisticRegressionModel, features: str, name: str) -> DataFrame:
     """Add the model's probability that a document is good."""
-    scored = model.transform(rows.withColumn("features", array_to_vector(features)))
+    scored = model.transform(rows.withColumn("features", array_to_vector(F.col(features).cast("array<double>"))))
     return scored.withColumn(name, vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
@@ -108,14 +112,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sure
     Returns one row for each document: doc_id, content_score and page_score
     (each view's own probability that the document is good), score (both,
     calibrated and combined) and kept (a score of at least one half).  All
-    labelled and unlabelled documents take part.  Null texts, sources and
-    languages count as empty ones.  If the labels don't hold both classes,
-    every score is the share of good labels, or one half without labels.
+    documents take part; beyond MOST_LABELS labels the others count as
+    unlabelled.  Null texts, sources and languages count as empty ones.  A
+    document with both labels counts as good.  If the labels to learn from, or
+    the quarter held back to calibrate, lack a class, every score is the share
+    of good labels, or one half without labels.
     Further columns are ignored.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("label"))
-    views = docs.select("doc_id", content_view(F.col("text")).alias("content"), page_view(F.col("text"), F.col("source"), F.col("lang")).alias("page"))
-    rows = saved(views.join(known, F.col("doc_id") == F.col("id"), "left").drop("id"))
+    known = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(MOST_LABELS))
+    # Labels join the documents before the features are made, which are never shuffled.
+    texts = docs.select("doc_id", "text", "source", "lang").join(known, F.col("doc_id") == F.col("id"), "left")
+    rows = saved(texts.select("doc_id", "label", content_view(F.col("text")).alias("content"), page_view(F.col("text"), F.col("source"), F.col("lang")).alias("page")))
     held = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(4)) == 0
     labelled, calibration = rows.where(F.col("label").isNotNull() & ~held), rows.where(F.col("label").isNotNull() & held)
     classes = labelled.agg(F.count_distinct("label"), F.avg("label")).first()

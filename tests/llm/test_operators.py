@@ -219,6 +219,13 @@ def test_quality_of_texts_in_plain_letters(spark):
     assert len(found) == 200 and (found["kept"] == (found["doc_id"] % 2 == 0)).mean() > 0.95
 
 
+def test_quality_of_labels_held_back(spark, sf001):
+    docs, labels = documents(spark, sf001), spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")
+    unseen = F.col("doc_id") % 4 == 0
+    found = cotraining.score_quality(docs, labels.where(~unseen)).join(labels.where(unseen), "doc_id").toPandas()
+    assert len(found) > 50 and (found["kept"] == (found["quality"] == 1)).mean() > 0.9
+
+
 def test_small_languages_get_cutoffs(spark):
     # Made-up counts of good documents, without any poor signal.
     counts = {c.split()[0]: F.lit(100 if c.startswith(("n_words", "word_chars", "n_lines")) else 0).cast("long") for c in quality_rules.COUNTS.split(", ")}
