@@ -41,8 +41,8 @@ def request_aggs(percentiles=(0.5, 0.95, 0.99)) -> list[Column]:
     return aggs
 
 
-def _requests(gateway: DataFrame, anchors: Anchors, span: timedelta, **kw) -> DataFrame:
-    return anchored(gateway, "event_time", anchors, span, copies_of=GATEWAY_COPIES, **kw)
+def _requests(gateway: DataFrame, as_of: datetime, span: timedelta, **kw) -> DataFrame:
+    return anchored(gateway, "event_time", as_of, span, copies_of=GATEWAY_COPIES, **kw)
 
 
 
@@ -121,15 +121,13 @@ def performance_monitor_at(gateway: DataFrame, anchors: Anchors, limits: SlaLimi
     """Rows of a performance monitor run per ``as_of``: last-hour mean and
     p95 latency, error fraction and SLA status per endpoint and model."""
     return (
-        _requests(gateway, anchors, HOUR)
-        .groupBy("as_of", "endpoint_name", "destination_name")
-        .agg(*request_aggs(percentiles=(0.95,)))
+        endpoint_metrics_at(gateway, anchors)
         .select(
             F.col("as_of").alias("run_timestamp"),
             "endpoint_name",
             "destination_name",
             "avg_latency_ms",
-            F.col("_p")[0].alias("p95_latency_ms"),
+            "p95_latency_ms",
             ratio(F.col("error_count"), F.col("request_count")).alias("error_rate"),
         )
         .withColumn("sla_status", sla_status(F.col("error_rate") * F.lit(100.0), F.col("avg_latency_ms"), limits))

@@ -23,8 +23,8 @@ WEEK = timedelta(days=7)
 SCORES = ("relevance_score", "faithfulness_score", "safety_score", "coherence_score")
 
 
-def _requests(gateway: DataFrame, anchors: Anchors, span: timedelta, **kw) -> DataFrame:
-    return anchored(gateway, "event_time", anchors, span, copies_of=GATEWAY_COPIES, **kw)
+def _requests(gateway: DataFrame, as_of: datetime, span: timedelta, **kw) -> DataFrame:
+    return anchored(gateway, "event_time", as_of, span, copies_of=GATEWAY_COPIES, **kw)
 
 
 def _counts():

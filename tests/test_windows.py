@@ -15,6 +15,8 @@ AS_OF = datetime(2026, 12, 31, 12, tzinfo=timezone.utc)
 TIMES = [AS_OF, AS_OF - timedelta(minutes=17), AS_OF - timedelta(minutes=17, microseconds=1), AS_OF - timedelta(hours=30), AS_OF + timedelta(days=400)]
 REPORTS = {
     "metrics": (lambda t, at: performance.endpoint_metrics_at(t.gateway, at), "as_of"),
+    "performance": (lambda t, at: performance.performance_monitor_at(t.gateway, at), "run_timestamp"),
+    "anomalies": (lambda t, at: anomaly.anomaly_monitor_at(t.billing, t.gateway, at), "run_timestamp"),
     "quality": (lambda t, at: quality.quality_monitor_at(t.gateway, at), "run_timestamp"),
     "workload": (lambda t, at: workload.query_workload_monitor_at(t.history, at), "run_timestamp"),
     "security": (lambda t, at: security.fallback_security_alert_at(t.audit, at), "run_timestamp"),
