@@ -244,7 +244,7 @@ def priced_records(billing: DataFrame, prices: DataFrame) -> DataFrame:
     """
     period = F.struct("price_start_time", "price_end_time", "unit_price")
     p = sized_broadcast(
-        prices.groupBy(F.col("sku_name").alias("p_sku"), F.col("cloud").alias("p_cloud")).agg(
+        prices.filter(F.col("price_start_time").isNotNull()).groupBy(F.col("sku_name").alias("p_sku"), F.col("cloud").alias("p_cloud")).agg(
             F.sort_array(F.collect_set(period), asc=False).alias("periods")
         )
     )

@@ -14,7 +14,7 @@ import pytest
 from opswatch.plans import jobs
 
 # Jobs that write (monitors, streams, ingestion) are checked by their own tests.
-WRITES = ("stream_", "ingest_", "upsert_", "_monitor_run", "setup_readiness", "chat_log")
+WRITES = ("stream_", "ingest_", "upsert_", "_monitor_run", "setup_readiness", "chat_log", "store_model_replies", "monitor_runs")
 BATCH = sorted(
     n
     for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -29,7 +29,8 @@ WHOLE_TABLE = {
     "recent_security_alerts", "recent_cost_findings", "latest_cost_summary", "latest_performance_run",
     "open_sla_violations", "critical_alerts", "anomaly_run_summary", "priority_alerts", "anomaly_history",
     "chat_context", "training_pairs", "dashboard_sections", "dashboard_overview", "evidence_pack", "drifting_endpoints",
-    "previous_week_usage", "cost_forecast",
+    "previous_week_usage", "cost_forecast", "model_cost_attribution", "workspace_chargeback", "endpoint_concurrency",
+    "compromised_logins", "current_findings", "health_training_pairs", "refresh_serving_rollup",
 }
 
 
