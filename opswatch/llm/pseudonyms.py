@@ -52,7 +52,10 @@ PHONE_START = r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246
 NUMBERS = rf"(?<![\w.+-])(?=\d(?:[ -]?\d){{12}})\d++(?![\w@])(?:[ -](?!{DATE}|{PHONE})\d++(?![\w@]))*+"
 # Digits of a card, the usual length first, and how cards begin.
 CARD_LENGTHS, CARD_START = (16, 15, 19, 14, 13, 18, 17), "^(?:2[2-7]|[3-689])"
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS))
+# Characters of an IBAN after its check digits, for countries whose numbers are often written with spaces.
+IBAN_REST = {"AT": 16, "BE": 12, "CH": 17, "DE": 18, "DK": 14, "ES": 20, "FI": 14, "FR": 23, "GB": 18, "IE": 18, "IT": 23, "LU": 16, "NL": 14, "NO": 11, "PL": 24, "PT": 21, "SE": 20}
+IBAN = rf"(?<!\w)(?:{'|'.join(rf'{country}\d\d(?: ?[A-Z0-9]){{{n}}}' for country, n in IBAN_REST.items())}|[A-Z]{{2}}\d\d[A-Z0-9]{{11,30}})(?!\w)"
+ANY = "|".join((EMAIL, IBAN, ADDRESS, DATE, PHONE, NUMBERS))
 
 
 def permuted(symbols: Column, ranges: Column, key: str) -> Column:
@@ -79,6 +82,34 @@ def characters(value: Column, key: str) -> Column:
     return let(chars, lambda cs: F.array_join(F.zip_with(cs, permuted(F.transform(cs, number), F.transform(cs, range_of), key), back), ""))
 
 
+def refilled(value: Column, new: Column, kept: str) -> Column:
+    """``value`` with the characters of ``new`` in order; those that match the pattern ``kept`` stay in place."""
+    place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), kept, ""))
+    return let(new, lambda n: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(kept), c).otherwise(F.substring(n, place(i), F.lit(1)))), ""))
+
+
+def telephone(value: Column, key: str) -> Column:
+    """Permute the digits after the country code or leading zero, so all spellings of a number get the same new digits."""
+    start = F.regexp_extract(value, PHONE_START, 0)
+    rest = F.substring(value, F.length(start) + 1, F.length(value))
+    return F.concat(start, let(rest, lambda r: refilled(r, characters(F.regexp_replace(r, r"\D", ""), key), r"\D")))
+
+
+def remainder_97(value: Column) -> Column:
+    """Checksum of an account number without spaces: its letters count as 10 to 35, its first four characters last."""
+    add = lambda total, c: F.when(c.between("0", "9"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.split(F.concat(F.substring(value, F.lit(5), F.length(value)), F.substring(value, 1, 4)), ""), F.lit(0), add)
+
+
+def account(value: Column, key: str) -> Column:
+    """Another IBAN of the same country and spelling with valid check digits; one with a wrong checksum stays."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    body = lambda p: F.upper(characters(F.lower(F.substring(p, F.lit(5), F.length(p))), key))
+    country = F.substring(value, 1, 2)
+    whole = lambda b: F.concat(country, F.lpad((98 - remainder_97(F.concat(country, F.lit("00"), b))).cast("string"), 2, "0"), b)
+    return let(plain, lambda p: F.when(remainder_97(p) == 1, refilled(value, let(body(p), whole), " ")).otherwise(value))
+
+
 def luhn_sum(digits: Column) -> Column:
     """Checksum of a string of digits, the last one counted once."""
     doubled = lambda c, i: F.when(i % 2 == 1, F.element_at(F.array(*map(F.lit, (0, 2, 4, 6, 8, 1, 3, 5, 7, 9))), c.cast("int") + 1)).otherwise(c.cast("int"))
@@ -90,9 +121,7 @@ def card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[ -]", "")
     body = characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     whole = let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-    place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[ -]", ""))
-    spread = lambda w: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.isin(" ", "-"), c).otherwise(F.substring(w, place(i), F.lit(1)))), "")
-    return let(whole, spread)
+    return refilled(value, whole, "[ -]")
 
 
 def cards(value: Column, key: str) -> Column:
@@ -138,12 +167,12 @@ def pseudonym(value: Column, key: str) -> Column:
     """The new text of one found value and how many values changed in it; numbers without a valid checksum and days that don't exist stay."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    country = F.regexp_extract(value, PHONE_START, 0)
     new = (
         F.when(whole(EMAIL), F.concat_ws("@", characters(F.lower(local), key), domain))
+        .when(whole(IBAN), account(value, key))
         .when(whole(ADDRESS), address(value, key))
         .when(whole(DATE), F.coalesce(date(value, key), value))
-        .when(whole(PHONE), F.concat(country, characters(F.substring(value, F.length(country) + 1, F.length(value)), key)))
+        .when(whole(PHONE), telephone(value, key))
     )
     single = let(new, lambda n: F.when(n.isNotNull(), F.struct(n.alias("text"), (n != value).cast("int").alias("changed"))))
     return F.coalesce(single, cards(value, key))
@@ -153,11 +182,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in ``text`` by pseudonyms of the same format.
 
     Covers payment card numbers with a valid checksum, also beside other
-    numbers; telephone numbers with a country code, and national ones as
-    written in English, French, German and Spanish texts; ISO dates, also
-    before a time, and days, months and four-digit years in numbers; IPv4
-    addresses; and the local part of e-mail addresses.  All rows and columns are kept, with a new column ``replaced``
-    that counts the changed values.  A null text stays null; a text without
+    numbers; IBANs with valid check digits; telephone numbers with a country
+    code, and national ones as written in English, French, German and Spanish
+    texts; ISO dates, also before a time, and days, months and four-digit
+    years in numbers; IPv4 addresses; and the local part of e-mail addresses.
+    All spellings of a telephone number get the same new digits.  All rows and
+    columns are kept, with a new column ``replaced`` that counts the changed values.  A null text stays null; a text without
     such values is returned as it is.  ``key`` is secret: whoever has it can
     undo the permutation.
     """

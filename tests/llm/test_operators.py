@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -191,6 +192,29 @@ def test_pseudonyms_of_many_formats(spark):
     assert new["2024-02-29T10:00:00Z"].endswith("T10:00:00Z") and new["+442079460958"].startswith("+44")
 
 
+def test_spellings_of_a_telephone_number_stay_linked(spark):
+    # Invented numbers from ranges kept for fiction.
+    groups = [["+1 (202) 555-0143", "+1 202.555.0143", "(202) 555-0143", "202-555-0143"], ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "020 7946 0958"]]
+    texts = [f"call {number} now" for numbers in groups for number in numbers]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    ends = [re.sub(r"\D", "", r["text"])[-10:] for r in rows]
+    assert len(set(ends[:4])) == len(set(ends[4:])) == 1 and ends[0] != "2025550143" and ends[4] != "2079460958"
+
+
+def test_account_numbers_get_valid_new_ones(spark):
+    # Published sample numbers; the last two have wrong check digits.
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606", "DE88 3704 0044 0532 0130 00", "GB30NWBK60161331926819"]
+    texts = [f"to {account} AND back" for account in accounts]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    new = [r["text"][3:-9] for r in rows]
+    assert [r["replaced"] for r in rows] == [1, 1, 1, 1, 0, 0] and new[4:] == accounts[4:]
+    assert new[0].replace(" ", "") == new[1] and [len(a) for a in new] == [len(a) for a in accounts]
+    for old, number in zip(accounts[:4], new):
+        plain = number.replace(" ", "")
+        assert number != old and number[:2] == old[:2]
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_symbols_are_permuted(spark):
     pairs = spark.range(60).select(pseudonyms.permuted(F.array((F.col("id") % 6).cast("int"), F.floor(F.col("id") / 6).cast("int")), F.array(F.lit(6), F.lit(10)), "key").alias("new"))
     assert len({tuple(r["new"]) for r in pairs.collect()}) == 60
