@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opswatch.functions.common import (
@@ -27,6 +27,7 @@ from opswatch.functions.common import (
     sized_broadcast,
     ts_lit,
 )
+from opswatch.functions.ranking import with_rank
 from opswatch.settings import DEFAULT_AS_OF
 
 def _endpoint():
@@ -291,9 +292,8 @@ def agent_cost_breakdown(billing: DataFrame, prices: DataFrame, as_of: datetime
     )
     # The total is a scalar subquery evaluated once, not a global window.
     total = per_group.agg(F.sum("current_cost")).scalar()
-    everyone = Window.orderBy(F.col("current_cost").desc())
     return (
-        per_group.withColumn("all_current", total)
+        with_rank(per_group, "current_cost", "cost_rank").withColumn("all_current", total)
         .select(
             "agent_name",
             "sku_name",
@@ -302,7 +302,7 @@ def agent_cost_breakdown(billing: DataFrame, prices: DataFrame, as_of: datetime
             F.try_divide((F.col("current_cost") * F.lit(100)).cast("double"), F.col("all_current").cast("double")).alias(
                 "share_pct"
             ),
-            F.rank().over(everyone).cast("int").alias("cost_rank"),
+            "cost_rank",
             F.try_divide(
                 ((F.col("current_cost") - F.col("previous_cost")) * F.lit(100)).cast("double"),
                 F.col("previous_cost").cast("double"),

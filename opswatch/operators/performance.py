@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import is_error, ratio, rounded_ratio, ts_lit, utc
+from opswatch.functions.ranking import with_rank
 from opswatch.functions.windows import Anchors, anchored, tallied
 from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, SLA, SlaLimits
 
@@ -324,8 +325,8 @@ def error_breakdown(gateway: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Data
         .agg(F.count(F.lit(1)).alias("error_count"))
     )
     rate = ratio(F.col("_errors"), F.col("_requests"), 100.0)
-    ranked = per_endpoint.withColumn("endpoint_error_rate_pct", rate).withColumn(
-        "endpoint_rank", F.dense_rank().over(Window.orderBy(F.col("endpoint_error_rate_pct").desc())).cast("int")
+    ranked = with_rank(
+        per_endpoint.withColumn("endpoint_error_rate_pct", rate), "endpoint_error_rate_pct", "endpoint_rank", dense=True
     )
     return per_code.join(ranked, per_code["endpoint_name"].eqNullSafe(ranked["endpoint_name"])).select(
         per_code["endpoint_name"],
