@@ -54,7 +54,7 @@ NUMBERS = rf"(?<![\w.+-])(?=\d(?:[ -]?\d){{12}})\d++(?![\w@])(?:[ -](?!{DATE}|{P
 CARD_LENGTHS, CARD_START = (16, 15, 19, 14, 13, 18, 17), "^(?:2[2-7]|[3-689])"
 # Characters of an IBAN after its check digits, for countries whose numbers are often written with spaces.
 IBAN_REST = {"AT": 16, "BE": 12, "CH": 17, "DE": 18, "DK": 14, "ES": 20, "FI": 14, "FR": 23, "GB": 18, "IE": 18, "IT": 23, "LU": 16, "NL": 14, "NO": 11, "PL": 24, "PT": 21, "SE": 20}
-IBAN = rf"(?<!\w)(?:{'|'.join(rf'{country}\d\d(?: ?[A-Z0-9]){{{n}}}' for country, n in IBAN_REST.items())}|[A-Z]{{2}}\d\d[A-Z0-9]{{11,30}})(?!\w)"
+IBAN = rf"(?=[A-Z][A-Z]\d\d)(?<!\w)(?:{'|'.join(rf'{country}\d\d(?: ?[A-Z0-9]){{{n}}}' for country, n in IBAN_REST.items())}|[A-Z]{{2}}\d\d[A-Z0-9]{{11,30}})(?!\w)"
 ANY = "|".join((EMAIL, IBAN, ADDRESS, DATE, PHONE, NUMBERS))
 
 
