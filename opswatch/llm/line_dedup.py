@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opswatch.llm.common import fresh, let, saved
+from opswatch.llm.common import fresh, let, stored
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hash slots. Any order of the words gives exact results;
 # the better it follows rarity, the fewer lines meet.
-SLOTS = 1 << 16
+SLOTS = 1 << 20
 # A line is known by its document, the version of the text where a doc_id has several, and its number from 0.
 PLACE = ["doc_id", "version", "line"]
 KEY = ["key", "more_key"]
@@ -58,17 +58,17 @@ def frequencies(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
     counts = docs.where("doc_id is not null and text is not null").select("text").mapInPandas(count, "slot int, n long")
-    powers = np.zeros(SLOTS, np.int64)
-    for row in counts.groupBy("slot").agg(F.sum("n").alias("n")).collect():
-        powers[row["slot"]] = row["n"].bit_length()
+    found = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    powers = np.zeros(SLOTS, np.uint8)
+    powers[found["slot"].to_numpy()] = 1 + np.log2(found["n"].to_numpy()).astype(np.uint8)
     return powers
 
 
 def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
     """Every line with a word in it: its place, its distinct words (rarest first) and a key of that set."""
-    ranks = often.tolist()
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranks = often.tolist()
         for batch in batches:
             rows = []
             for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
@@ -94,9 +94,13 @@ def similar(a: Column, b: Column, least: float) -> Column:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Of the pairs (later, earlier) those whose sets are similar: the later lines."""
-    later = sets.select(F.col("id").alias("later"), F.col("tokens").alias("a"))
-    earlier = sets.select(F.col("id").alias("earlier"), F.col("tokens").alias("b"))
-    both = pairs.distinct().join(later, "later").join(earlier, "earlier")
+    pairs = stored(pairs.distinct(), "line-pairs")
+    either = pairs.select(F.col("later").alias("id")).union(pairs.select(F.col("earlier").alias("id")))
+    # The words of all other lines stay where they are.
+    wanted = stored(sets.select("id", "tokens").join(either, "id", "left_semi"), "paired-lines")
+    later = wanted.select(F.col("id").alias("later"), F.col("tokens").alias("a"))
+    earlier = wanted.select(F.col("id").alias("earlier"), F.col("tokens").alias("b"))
+    both = pairs.join(later, "later").join(earlier, "earlier")
     return both.where(similar(F.col("a"), F.col("b"), least)).select("later").distinct()
 
 
@@ -108,7 +112,7 @@ def with_earlier_match(sets: DataFrame, least: float) -> DataFrame:
     settles most members of a large group of variants; only the others are
     compared with all earlier lines that pass the filters.
     """
-    entries = saved(sets.select("id", F.size("tokens").alias("n"), "bits", F.posexplode(prefix(F.col("tokens"), least)).alias("i", "token")))
+    entries = sets.select("id", F.size("tokens").alias("n"), "bits", F.posexplode(prefix(F.col("tokens"), least)).alias("i", "token"))
     first = entries.groupBy("token").agg(F.min("id").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
     n, m = F.col("a.n"), F.col("b.n")
     overlap = F.ceil((n + m) * (least / (1 + least)) - 1e-9)
@@ -121,7 +125,7 @@ def with_earlier_match(sets: DataFrame, least: float) -> DataFrame:
     )
     pair = [F.col("a.id").alias("later"), F.col("b.id").alias("earlier")]
     firsts = entries.join(first, (entries["token"] == first["token"]) & (entries["id"] == first["earlier"]), "left_semi")
-    matched = saved(confirmed(entries.alias("a").join(firsts.alias("b"), close).select(*pair), sets, least))
+    matched = stored(confirmed(entries.alias("a").join(firsts.alias("b"), close).select(*pair), sets, least), "matched-lines")
     rest = entries.join(matched, F.col("id") == F.col("later"), "left_anti")
     return matched.union(confirmed(rest.alias("a").join(entries.alias("b"), close).select(*pair), sets, least))
 
@@ -133,7 +137,7 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """
     found = lines(docs, frequencies(docs))
     first = F.struct(*PLACE, "tokens", "bits")
-    texts = saved(found.groupBy(*KEY).agg(F.min(first).alias("first"), F.max(F.struct(*PLACE)).alias("last")))
+    texts = stored(found.groupBy(*KEY).agg(F.min(first).alias("first"), F.max(F.struct(*PLACE)).alias("last")), "distinct-lines")
     place = F.struct(*[F.col("first")[c].alias(c) for c in PLACE])
     near = with_earlier_match(texts.select(place.alias("id"), "first.tokens", "first.bits"), least).withColumn("near", F.lit(True))
     # Only sets with a line to remove go on.
