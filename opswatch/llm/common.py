@@ -77,8 +77,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet, and let Spark delete the shuffle files of that job as soon as it ends."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet to a new shared folder: smaller than a checkpoint, and of known size to the planner."""
     path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,90 +1,153 @@
 """Removal of near-duplicate lines: an exact set-similarity join with prefix filtering.
 
 A line is the set of its words.  Two sets with a Jaccard similarity of at least
-0.8 share a word among the rarest fifth of each, so only lines that share such
-a word are compared, after filters on length, position and a bitmap of the set.
-Words are split and numbered in Python, which takes a fraction of the time that
-built-in functions need; everything after that is DataFrame code.
+0.8 share a word among the rarest fifth of the longer one and the rarest ninth
+of the shorter one, so only lines that share such a word are compared, after
+filters on length, position and a bitmap of the set.  Words are split and
+numbered with numpy, whole batches of text at a time; everything after that is
+DataFrame code.  The words of all lines are written once and stay there: what
+is shuffled are single words with the number of their line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opswatch.llm.common import fresh, let, stored
+from opswatch.llm.common import fresh, let, stored, with_stored_order
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hash slots. Any order of the words gives exact results;
 # the better it follows rarity, the fewer lines meet.
 SLOTS = 1 << 20
+BLOCKS = 256
+# All words are compared, in this many steps.
+SHARES = 4
+# Texts are split in portions of about this many bytes, which bounds the memory of a task.
+PORTION = 1 << 20
 # A line is known by its document, the version of the text where a doc_id has several, and its number from 0.
 PLACE = ["doc_id", "version", "line"]
 KEY = ["key", "more_key"]
 
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\f"))
+LETTERS = np.random.default_rng(3).integers(0, 2**63, 256, np.uint64)
+BASE = 0x9E3779B97F4A7C15
+MIXERS = [np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
-def hashed_lines(text: str) -> Iterator[tuple[int, list[int]]]:
-    """The number and the hashed words of every line with a word in it; case does not matter."""
-    for number, line in enumerate(text.lower().encode("utf-8", "replace").split(b"\n")):
-        if words := line.split():
-            yield number, list(map(crc32, words))
 
+@lru_cache(maxsize=4)
+def powers(base: int, size: int) -> np.ndarray:
+    """1, base, base ** 2, ... modulo 2 ** 64."""
+    factors = np.full(size, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
-def bitmap(words: list[int]) -> int:
-    """64 bits, as a signed number, of which each word sets one."""
-    bits = 0
-    for word in words:
-        bits |= 1 << (word >> 26)
-    return bits - (bits >> 63 << 64)
+
+def mixed(values: np.ndarray, mixer: np.uint64) -> np.ndarray:
+    values = values * mixer
+    values ^= values >> np.uint64(32)
+    return values * MIXERS[0]
+
+
+def portions(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in lower case, in portions, each with the number of its first text."""
+    start, size, portion = 0, 0, []
+    for number, text in enumerate(texts):
+        portion.append(text.lower().encode("utf-8", "replace"))
+        size += len(portion[-1])
+        if size >= PORTION:
+            yield start, portion
+            start, size, portion = number + 1, 0, []
+    if portion:
+        yield start, portion
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every word, and the number of its line, counted through all texts.
+
+    The hash is a polynomial of the word's bytes, read off one running sum over all texts.
+    """
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    size = max(PORTION, 1 << len(data).bit_length())
+    sums = np.cumsum(LETTERS[data] * powers(BASE, size)[: len(data)])
+    # Both ends are white space or the start, whose terms cancel out or are taken away here.
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    words = (sums[ends - 1] - before) * powers(pow(BASE, -1, 2**64), size)[starts]
+    return mixed(words, MIXERS[1]) >> np.uint64(32), np.searchsorted(np.flatnonzero(data == 10), starts)
 
 
 def frequencies(docs: DataFrame) -> np.ndarray:
-    """How often the words of each slot occur, in powers of two."""
+    """How often the words of each slot occur, in powers of two: 0 for never, 1 for once."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            parts = []
-            for text in batch["text"]:
-                words = np.fromiter(map(crc32, text.lower().encode("utf-8", "replace").split()), np.int64)
-                parts.append(words % SLOTS)
-            total += np.bincount(np.concatenate([*parts, np.zeros(0, np.int64)]), minlength=SLOTS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total[used]})
+            for _, texts in portions(batch["text"].to_pylist()):
+                total += np.bincount((hashed_words(texts)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        yield pa.RecordBatch.from_pydict({"block": pa.array(range(BLOCKS), pa.int32()), "counts": [part.tobytes() for part in np.split(total, BLOCKS)]})
 
-    counts = docs.where("doc_id is not null and text is not null").select("text").mapInPandas(count, "slot int, n long")
-    found = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    powers = np.zeros(SLOTS, np.uint8)
-    powers[found["slot"].to_numpy()] = 1 + np.log2(found["n"].to_numpy()).astype(np.uint8)
-    return powers
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(part, np.int64) for part in parts["counts"])
+        power = np.where(total > 0, 1 + np.log2(np.maximum(total, 1)), 0).astype(np.uint8)
+        return pd.DataFrame({"block": parts["block"][:1], "powers": [power.tobytes()]})
 
+    counts = docs.where("doc_id is not null and text is not null").select("text").mapInArrow(count, "block int, counts binary")
+    found = {row["block"]: row["powers"] for row in counts.groupBy("block").applyInPandas(add, "block int, powers binary").collect()}
+    return np.frombuffer(b"".join(found.get(block, bytes(SLOTS // BLOCKS)) for block in range(BLOCKS)), np.uint8)
 
-def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
-    """Every line with a word in it: its place, its distinct words (rarest first) and a key of that set."""
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks = often.tolist()
-        for batch in batches:
-            rows = []
-            for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-                for number, words in hashed_lines(text):
-                    ordered = sorted({ranks[w % SLOTS] << 32 | w for w in words})
-                    rows.append((doc_id, version, number, (np.array(ordered) & 0xFFFFFFFF).astype(np.uint32).view(np.int32), bitmap(words)))
-            yield pd.DataFrame(rows, columns=[*PLACE, "tokens", "bits"])
 
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    found = texts.mapInPandas(split, "doc_id long, version long, line int, tokens array<int>, bits long")
-    return found.withColumns({"key": F.xxhash64("tokens"), "more_key": F.xxhash64(F.lit(7), "tokens")})
+def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
+    """Every line with a word in it: its place, a key of its set of words, and the words.
 
+    ``tokens`` are the distinct words, rarest first, of which the first
+    ``alone`` occur nowhere else; ``bits`` has 64 bits, of which each word sets one.
+    """
 
-def prefix(ordered: Column, least: float) -> Column:
-    """The words of which any similar set must share one."""
-    return F.slice(ordered, 1, F.size(ordered) - F.ceil(F.size(ordered) * least - 1e-9).cast("int") + 1)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, version = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "version"))
+            for first, texts in portions(batch["text"].to_pylist()):
+                words, line = hashed_words(texts)
+                rank = often[words % np.uint64(SLOTS)].astype(np.uint64)
+                # 26 bits for the line, 6 for the frequency, 32 for the word.
+                ordered = np.sort(line.astype(np.uint64) << np.uint64(38) | rank << np.uint64(32) | words)
+                ordered = ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
+                line = (ordered >> np.uint64(38)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(line, prepend=-1))
+                if not len(starts):
+                    continue
+                words = ordered & np.uint64(0xFFFFFFFF)
+                before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
+                text = np.searchsorted(before, line[starts], "right") - 1
+                once = (ordered >> np.uint64(32) & np.uint64(63)) == 1
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": doc_id[first + text],
+                        "version": version[first + text],
+                        "line": (line[starts] - before[text]).astype(np.int32),
+                        "key": np.add.reduceat(mixed(words + np.uint64(1), MIXERS[1]), starts).view(np.int64),
+                        "more_key": np.add.reduceat(mixed(words + np.uint64(1), MIXERS[2]), starts).view(np.int64),
+                        "bits": np.bitwise_or.reduceat(np.uint64(1) << (words >> np.uint64(26)), starts).view(np.int64),
+                        "alone": np.add.reduceat(once, starts, dtype=np.int32),
+                        "tokens": pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), words.astype(np.uint32).view(np.int32)),
+                    }
+                )
+
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    return texts.mapInArrow(split, "doc_id long, version long, line int, key long, more_key long, bits long, alone int, tokens array<int>")
+
+
+def prefix_size(n: Column, share: float) -> Column:
+    """How many of the rarest of ``n`` words hold one of any ``share`` of them."""
+    return n - F.ceil(n * share - 1e-9).cast("int") + 1
 
 
 def similar(a: Column, b: Column, least: float) -> Column:
@@ -92,42 +155,63 @@ def similar(a: Column, b: Column, least: float) -> Column:
     return shared >= least * (F.size(a) + F.size(b) - shared) - 1e-9
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, found: DataFrame, least: float) -> DataFrame:
     """Of the pairs (later, earlier) those whose sets are similar: the later lines."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    either = pairs.select(F.col("later").alias("id")).union(pairs.select(F.col("earlier").alias("id")))
+    either = pairs.select(F.col("later").alias("id")).union(pairs.select(F.col("earlier").alias("id"))).distinct()
     # The words of all other lines stay where they are.
-    wanted = stored(sets.select("id", "tokens").join(either, "id", "left_semi"), "paired-lines")
+    places = sets.join(either, "id").select("id", *PLACE)
+    wanted = stored(found.select(*PLACE, "tokens").join(places, PLACE).select("id", "tokens").dropDuplicates(["id"]), "paired-lines")
     later = wanted.select(F.col("id").alias("later"), F.col("tokens").alias("a"))
     earlier = wanted.select(F.col("id").alias("earlier"), F.col("tokens").alias("b"))
     both = pairs.join(later, "later").join(earlier, "earlier")
     return both.where(similar(F.col("a"), F.col("b"), least)).select("later").distinct()
 
 
-def with_earlier_match(sets: DataFrame, least: float) -> DataFrame:
-    """The lines that resemble an earlier one, as ``later``.
+def with_earlier_match(sets: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """The sets that resemble an earlier one, as ``later``.
 
-    ``sets`` has id (in the order of lines), tokens (rarest first) and bits.  Each line
-    is first compared with the earliest line that shares a prefix word, which
-    settles most members of a large group of variants; only the others are
-    compared with all earlier lines that pass the filters.
+    ``sets`` has id (in the order of lines), n, bits, alone and words (those of the
+    prefix that occur elsewhere).  Each line is first compared with the
+    earliest line that shares one of its rarest words, which settles most
+    members of a large group of variants; only the others are compared with
+    all lines that pass the filters.
     """
-    entries = sets.select("id", F.size("tokens").alias("n"), "bits", F.posexplode(prefix(F.col("tokens"), least)).alias("i", "token"))
-    first = entries.groupBy("token").agg(F.min("id").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
-    n, m = F.col("a.n"), F.col("b.n")
-    overlap = F.ceil((n + m) * (least / (1 + least)) - 1e-9)
-    close = (
-        (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.id") > F.col("b.id"))
-        & (F.least(n, m) >= least * F.greatest(n, m) - 1e-9)
-        & (F.least(n - F.col("a.i"), m - F.col("b.i")) >= overlap)
-        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= n + m - 2 * overlap)
-    )
-    pair = [F.col("a.id").alias("later"), F.col("b.id").alias("earlier")]
-    firsts = entries.join(first, (entries["token"] == first["token"]) & (entries["id"] == first["earlier"]), "left_semi")
-    matched = stored(confirmed(entries.alias("a").join(firsts.alias("b"), close).select(*pair), sets, least), "matched-lines")
-    rest = entries.join(matched, F.col("id") == F.col("later"), "left_anti")
-    return matched.union(confirmed(rest.alias("a").join(entries.alias("b"), close).select(*pair), sets, least))
+
+    def entries(sets: DataFrame, *more: str) -> DataFrame:
+        """One row for each word of the prefix, with its place ``i`` among the words of the line."""
+        return sets.select("id", "n", "bits", *more, "alone", F.posexplode("words").alias("i", "token")).withColumn("i", F.col("alone") + F.col("i")).drop("alone")
+
+    # Of two similar sets the shorter one holds at least this share of its words in common.
+    rarest = F.col("i") < prefix_size(F.col("n"), 2 * least / (1 + least))
+
+    def close(a: str, b: str) -> Column:
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        overlap = F.ceil((n + m) * (least / (1 + least)) - 1e-9)
+        return (
+            (F.least(n, m) >= least * F.greatest(n, m) - 1e-9)
+            & (F.least(n - F.col(f"{a}.i"), m - F.col(f"{b}.i")) >= overlap)
+            & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= n + m - 2 * overlap)
+        )
+
+    in_order = Window.partitionBy("token").orderBy("id")
+    firsts = entries(sets).where(rarest).select(F.struct("id", "n", "bits", "i").alias("a"), F.struct(*[F.first(c).over(in_order).alias(c) for c in ("id", "n", "bits", "i")]).alias("b"))
+    pairs = firsts.where((F.col("a.id") > F.col("b.id")) & close("a", "b")).select(F.col("a.id").alias("later"), F.col("b.id").alias("earlier"))
+    matched = stored(confirmed(pairs, sets, found, least), "matched-lines")
+
+    settled = matched.select(F.col("later").alias("id"), F.lit(True).alias("settled"))
+    # Marked before the words become rows, so that only lines are shuffled for it.
+    marked = entries(sets.join(settled, "id", "left").withColumn("open", F.col("settled").isNull()), "open")
+    order = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") < F.col("b.id")))
+    undecided = F.when(F.col("a.id") > F.col("b.id"), F.col("a.open")).otherwise(F.col("b.open"))
+
+    def met(words: DataFrame) -> DataFrame:
+        pairs = words.where(rarest).alias("a").join(words.alias("b"), (F.col("a.token") == F.col("b.token")) & order & undecided & close("a", "b"))
+        return pairs.select(F.greatest("a.id", "b.id").alias("later"), F.least("a.id", "b.id").alias("earlier"))
+
+    # One share of the words after the other, since all of them at once take more disk than the texts.
+    shares = [stored(met(marked.where(F.pmod("token", F.lit(SHARES)) == share)), "met-lines") for share in range(SHARES)]
+    return matched.union(confirmed(reduce(DataFrame.union, shares), sets, found, least))
 
 
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -135,14 +219,16 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     Lines are ordered by doc_id, version of the text, and line number.
     """
-    found = lines(docs, frequencies(docs))
-    first = F.struct(*PLACE, "tokens", "bits")
-    texts = stored(found.groupBy(*KEY).agg(F.min(first).alias("first"), F.max(F.struct(*PLACE)).alias("last")), "distinct-lines")
-    place = F.struct(*[F.col("first")[c].alias(c) for c in PLACE])
-    near = with_earlier_match(texts.select(place.alias("id"), "first.tokens", "first.bits"), least).withColumn("near", F.lit(True))
+    found = stored(lines(docs, frequencies(docs)), "lines")
+    n = F.size("tokens")
+    words = F.slice("tokens", F.col("alone") + 1, F.greatest(prefix_size(n, least) - F.col("alone"), F.lit(0)))
+    first = F.struct(*PLACE, n.alias("n"), "bits", "alone", words.alias("words"))
+    distinct = found.groupBy(*KEY).agg(F.min(first).alias("first"), F.count("*").alias("places")).select(*KEY, "first.*", "places")
+    sets = with_stored_order(stored(distinct.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE), "distinct-lines"), "id")
+    near = with_earlier_match(sets, found, least).select(F.col("later").alias("id"), F.lit(True).alias("near"))
     # Only sets with a line to remove go on.
-    decided = texts.select(*KEY, place.alias("first"), "last").join(near, F.col("first") == F.col("later"), "left").where(F.col("near") | (F.col("first") != F.col("last"))).select(*KEY, "first", "near")
-    again = found.drop("tokens", "bits").join(decided, KEY)
+    decided = sets.join(near, "id", "left").where("near or places > 1").select(*KEY, F.struct(*PLACE).alias("first"), "near")
+    again = found.select(*PLACE, *KEY).join(decided, KEY)
     return again.where(F.coalesce("near", F.lit(False)) | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opswatch.llm import cotraining, curriculum, language, line_dedup, near_duplicates, packing, pseudonyms, quality_rules, token_archive, vector_search
-from opswatch.llm.common import documents, shared_folder, tokenizer_path, word_count
+from opswatch.llm.common import documents, shared_folder, stored, tokenizer_path, word_count
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +80,17 @@ def test_a_changed_word_does_not_save_a_line(spark):
     )
 
 
+def test_stored_results_leave_no_shuffle_files(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in manager.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = shuffled()
+    stored(spark.range(1000).repartition(3, "id"), "numbers")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_mix_meets_its_targets(docs, texts):
     plan = curriculum.schedule(docs).toPandas()
     assert len(plan) == len(texts) and (plan["taken"] <= 3 * plan["size"]).all()
