@@ -42,3 +42,16 @@ def test_no_event_is_copied_per_run_time(spark):
     assert {r.as_of.replace(tzinfo=timezone.utc): r.n for r in rows.groupBy("as_of").agg(F.sum("n").alias("n")).collect()} == {AS_OF + timedelta(seconds=i): 101 - i for i in range(50)}
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [hour") > plan.index("Join Inner")
+
+
+def test_windows_hold_one_row_per_hour(spark):
+    events = spark.range(7200).select(F.timestamp_micros(F.lit(int(AS_OF.timestamp()) * 1_000_000) - F.col("id") * 1_000_000).alias("at"))
+    times = spark.createDataFrame([(AS_OF - timedelta(seconds=i),) for i in range(50)], "as_of timestamp")
+    rows = tallied(events, "at", times, timedelta(hours=1), []).groupBy("as_of").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).collect()
+    assert len(rows) == 50 and all(r.rows <= 3 and r.n == 3601 for r in rows)
+
+
+def test_latencies_are_not_shuffled_per_run_time(spark, sf001):
+    times = spark.createDataFrame([(t,) for t in TIMES], "as_of timestamp")
+    plan = performance.endpoint_metrics_at(Tables(spark, sf001).gateway, times)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [as_of" not in plan.split("Join Inner")[0]
