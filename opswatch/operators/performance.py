@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from opswatch.functions import sqltext as q
 from opswatch.functions.common import is_error, ratio, rounded_ratio, ts_lit, utc
 from opswatch.functions.ranking import with_rank
-from opswatch.functions.windows import Anchors, anchored, tallied
+from opswatch.functions.windows import Anchors, anchored, events_within, tallied
 from opswatch.settings import DEFAULT_AS_OF, GATEWAY_COPIES, SLA, SlaLimits
 
 HOUR = timedelta(hours=1)
@@ -51,12 +51,39 @@ def _requests(gateway: DataFrame, as_of: datetime, span: timedelta, **kw) -> Dat
 # ------------------------------------------------------------ last hour
 
 
+def _percentile(ordered: Column, share: float) -> Column:
+    """The percentile of an array of sorted numbers, between two of them in proportion."""
+    place = (F.size(ordered) - 1) * F.lit(share)
+    low, high = F.floor(place), F.ceil(place)
+    below, above = F.get(ordered, low.cast("int")).cast("double"), F.get(ordered, high.cast("int")).cast("double")
+    return F.when(below == above, below).otherwise((high - place) * below + (place - low) * above)
+
+
+def _metrics_at_many(gateway: DataFrame, anchors: DataFrame, keys: list[str], tokens: list[str]) -> DataFrame:
+    """The measures of :func:`endpoint_metrics_at` for many run times, each from the events of its hour."""
+    found = events_within(gateway.withColumn("failed", is_error()), "event_time", anchors, keys, ["latency_ms", "failed", *tokens], GATEWAY_COPIES)
+    found = found.withColumn("latencies", F.filter("events.latency_ms", lambda ms: ms.isNotNull()))
+
+    def total(values: str) -> Column:
+        return F.aggregate(values, F.lit(None).cast("long"), lambda so_far, value: F.coalesce(so_far + value, so_far, value.cast("long")))
+
+    return found.select(
+        "as_of",
+        *keys,
+        F.size("events").cast("long").alias("request_count"),
+        F.try_divide(total("latencies"), F.size("latencies")).alias("avg_latency_ms"),
+        F.size(F.filter("events.failed", lambda failed: failed)).cast("long").alias("error_count"),
+        F.array(*[_percentile(F.col("latencies"), share) for share in (0.5, 0.95, 0.99)]).alias("_p"),
+        *[total(f"events.{c}").alias(c) for c in tokens],
+    )
+
+
 def endpoint_metrics_at(gateway: DataFrame, anchors: Anchors) -> DataFrame:
     """Last-hour metrics per ``as_of``, endpoint and model."""
     tokens = ["total_tokens", "input_tokens", "output_tokens"]
     keys = ["endpoint_name", "destination_name"]
     n, latency = F.col("n"), F.col("latency_ms")
-    return (
+    measures = _metrics_at_many(gateway, anchors, keys, tokens) if isinstance(anchors, DataFrame) else (
         tallied(gateway.withColumn("failed", is_error()), "event_time", anchors, HOUR, [*keys, "latency_ms", "failed"], tokens, GATEWAY_COPIES)
         .groupBy("as_of", *keys)
         .agg(
@@ -68,6 +95,9 @@ def endpoint_metrics_at(gateway: DataFrame, anchors: Anchors) -> DataFrame:
             F.sum("input_tokens").alias("input_tokens"),
             F.sum("output_tokens").alias("output_tokens"),
         )
+    )
+    return (
+        measures
         .select(
             "as_of",
             "endpoint_name",
