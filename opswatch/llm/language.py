@@ -26,6 +26,8 @@ WORD_START = "▁"
 # Fractions, raised digits and the like count as word characters, but are no letters.
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+# The same runs, but with numerals in them; much faster to find.
+LETTERS_AND_NUMERALS = re.compile(r"[^\W\d_]+")
 # Distinct words a task remembers before it starts afresh, which bounds its memory.
 CACHED_WORDS = 300_000
 # Probability of a character that no piece covers, the same in every language.
@@ -36,7 +38,9 @@ BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall(text.lower()) if text else []
+    """The runs of letters of a text, in lower case."""
+    found = LETTERS_AND_NUMERALS.findall(text.lower()) if text else []
+    return found if "".join(found).isalpha() else [part for word in found for part in LETTERS.findall(word)]
 
 
 def code_points(words: list[str], length: int) -> np.ndarray:

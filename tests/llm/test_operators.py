@@ -31,6 +31,17 @@ def test_language_of_unseen_texts(docs):
     assert len(found) > 20 and (found["lang"] == found["lang_pred"]).mean() > 0.95
 
 
+def test_words_are_found_quickly():
+    # Made-up text: numerals such as fractions part words, and plain text is split without looking for each of them.
+    assert language.words_of("Ein½Liter x²y Ⅷ a1b_c naïve 漢字") == ["ein", "liter", "x", "y", "a", "b", "c", "naïve", "漢字"]
+    text, spent = "some plain words " * 100_000, []
+    for find in (language.words_of, language.LETTERS.findall):
+        start = time.process_time()
+        assert len(find(text)) == 300_000
+        spent.append(time.process_time() - start)
+    assert spent[0] < spent[1] / 2
+
+
 def test_all_segmentations_are_summed():
     model = language.PieceModel(["x"], ["▁a", "▁", "a", "b", "ab"], np.array([[0.3], [0.1], [0.2], [0.1], [0.2], [1e-9]]))
     expected = 0.3 * 0.1 + 0.1 * 0.2 * 0.1 + 0.1 * 0.2
