@@ -3,10 +3,10 @@
 A line is the set of its words.  Two sets with a Jaccard similarity of at least
 0.8 share a word among the rarest fifth of the longer one and the rarest ninth
 of the shorter one, so only lines that share such a word are compared, after
-filters on length, position and a bitmap of the set.  Words are split and
+filters on length, position and the parities of the set.  Words are split and
 numbered with numpy, whole batches of text at a time; everything after that is
-DataFrame code.  The words of all lines are written once and stay there: what
-is shuffled are single words with the number of their line.
+DataFrame code.  The words of all lines are written once and stay there until
+the join is done: what is shuffled are single words with the number of their line.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opswatch.llm.common import fresh, let, stored, with_stored_order
+from opswatch.llm.common import fresh, let, scratch, stored, with_stored_order
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hash slots. Any order of the words gives exact results;
@@ -34,6 +34,9 @@ PORTION = 1 << 20
 # A line is known by its document, the version of the text where a doc_id has several, and its number from 0.
 PLACE = ["doc_id", "version", "line"]
 KEY = ["key", "more_key"]
+# For each of 128 groups of words, whether a line has an odd number of them. Two lines differ in at least as many words
+# as parities, and unrelated ones in about half of these, however long they are.
+PARITIES = ["bits", "more_bits"]
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\f"))
 LETTERS = np.random.default_rng(3).integers(0, 2**63, 256, np.uint64)
@@ -108,7 +111,7 @@ def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
     """Every line with a word in it: its place, a key of its set of words, and the words.
 
     ``tokens`` are the distinct words, rarest first, of which the first
-    ``alone`` occur nowhere else; ``bits`` has 64 bits, of which each word sets one.
+    ``alone`` occur nowhere else; each word flips one of the 128 bits of ``bits`` and ``more_bits``.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +130,8 @@ def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
                 words = ordered & np.uint64(0xFFFFFFFF)
                 before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
                 text = np.searchsorted(before, line[starts], "right") - 1
+                flips = np.uint64(1) << (words >> np.uint64(26))
+                group = (words >> np.uint64(25)) & np.uint64(1)
                 once = (ordered >> np.uint64(32) & np.uint64(63)) == 1
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -135,14 +140,15 @@ def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
                         "line": (line[starts] - before[text]).astype(np.int32),
                         "key": np.add.reduceat(mixed(words + np.uint64(1), MIXERS[1]), starts).view(np.int64),
                         "more_key": np.add.reduceat(mixed(words + np.uint64(1), MIXERS[2]), starts).view(np.int64),
-                        "bits": np.bitwise_or.reduceat(np.uint64(1) << (words >> np.uint64(26)), starts).view(np.int64),
+                        "bits": np.bitwise_xor.reduceat(flips * (np.uint64(1) - group), starts).view(np.int64),
+                        "more_bits": np.bitwise_xor.reduceat(flips * group, starts).view(np.int64),
                         "alone": np.add.reduceat(once, starts, dtype=np.int32),
                         "tokens": pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), words.astype(np.uint32).view(np.int32)),
                     }
                 )
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    return texts.mapInArrow(split, "doc_id long, version long, line int, key long, more_key long, bits long, alone int, tokens array<int>")
+    return texts.mapInArrow(split, "doc_id long, version long, line int, key long, more_key long, bits long, more_bits long, alone int, tokens array<int>")
 
 
 def prefix_size(n: Column, share: float) -> Column:
@@ -156,23 +162,26 @@ def similar(a: Column, b: Column, least: float) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """Of the pairs (later, earlier) those whose sets are similar: the later lines."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    either = pairs.select(F.col("later").alias("id")).union(pairs.select(F.col("earlier").alias("id"))).distinct()
-    # The words of all other lines stay where they are.
-    places = sets.join(either, "id").select("id", *PLACE)
-    wanted = stored(found.select(*PLACE, "tokens").join(places, PLACE).select("id", "tokens").dropDuplicates(["id"]), "paired-lines")
-    later = wanted.select(F.col("id").alias("later"), F.col("tokens").alias("a"))
-    earlier = wanted.select(F.col("id").alias("earlier"), F.col("tokens").alias("b"))
-    both = pairs.join(later, "later").join(earlier, "earlier")
-    return both.where(similar(F.col("a"), F.col("b"), least)).select("later").distinct()
+    """Of the pairs (later, earlier) those whose sets are similar: the later lines, stored."""
+    with scratch(pairs.sparkSession) as keep:
+        pairs = keep(pairs.distinct(), "line-pairs")
+        either = pairs.select(F.col("later").alias("id")).union(pairs.select(F.col("earlier").alias("id"))).distinct()
+        places = keep(sets.join(either, "id").select("id", *PLACE), "paired-places")
+        # One share of the documents after the other, since the join shuffles the words of all their lines.
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))
+        words = [keep(found.where(part == share).select(*PLACE, "tokens").join(places.where(part == share), PLACE).select("id", "tokens").dropDuplicates(["id"]), "paired-lines") for share in range(SHARES)]
+        wanted = reduce(DataFrame.union, words)
+        later = wanted.select(F.col("id").alias("later"), F.col("tokens").alias("a"))
+        earlier = wanted.select(F.col("id").alias("earlier"), F.col("tokens").alias("b"))
+        both = pairs.join(later, "later").join(earlier, "earlier")
+        return stored(both.where(similar(F.col("a"), F.col("b"), least)).select("later").distinct(), "matched-lines")
 
 
 def with_earlier_match(sets: DataFrame, found: DataFrame, least: float) -> DataFrame:
     """The sets that resemble an earlier one, as ``later``.
 
-    ``sets`` has id (in the order of lines), n, bits, alone and words (those of the
-    prefix that occur elsewhere).  Each line is first compared with the
+    ``sets`` has id (in the order of lines), n, the parities, alone and words (those of
+    the prefix that occur elsewhere).  Each line is first compared with the
     earliest line that shares one of its rarest words, which settles most
     members of a large group of variants; only the others are compared with
     all lines that pass the filters.
@@ -180,7 +189,7 @@ def with_earlier_match(sets: DataFrame, found: DataFrame, least: float) -> DataF
 
     def entries(sets: DataFrame, *more: str) -> DataFrame:
         """One row for each word of the prefix, with its place ``i`` among the words of the line."""
-        return sets.select("id", "n", "bits", *more, "alone", F.posexplode("words").alias("i", "token")).withColumn("i", F.col("alone") + F.col("i")).drop("alone")
+        return sets.select("id", "n", *PARITIES, *more, "alone", F.posexplode("words").alias("i", "token")).withColumn("i", F.col("alone") + F.col("i")).drop("alone")
 
     # Of two similar sets the shorter one holds at least this share of its words in common.
     rarest = F.col("i") < prefix_size(F.col("n"), 2 * least / (1 + least))
@@ -188,16 +197,18 @@ def with_earlier_match(sets: DataFrame, found: DataFrame, least: float) -> DataF
     def close(a: str, b: str) -> Column:
         n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
         overlap = F.ceil((n + m) * (least / (1 + least)) - 1e-9)
+        differing = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in PARITIES])
         return (
             (F.least(n, m) >= least * F.greatest(n, m) - 1e-9)
             & (F.least(n - F.col(f"{a}.i"), m - F.col(f"{b}.i")) >= overlap)
-            & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= n + m - 2 * overlap)
+            & (differing <= n + m - 2 * overlap)
         )
 
     in_order = Window.partitionBy("token").orderBy("id")
-    firsts = entries(sets).where(rarest).select(F.struct("id", "n", "bits", "i").alias("a"), F.struct(*[F.first(c).over(in_order).alias(c) for c in ("id", "n", "bits", "i")]).alias("b"))
+    entry = ["id", "n", *PARITIES, "i"]
+    firsts = entries(sets).where(rarest).select(F.struct(*entry).alias("a"), F.struct(*[F.first(c).over(in_order).alias(c) for c in entry]).alias("b"))
     pairs = firsts.where((F.col("a.id") > F.col("b.id")) & close("a", "b")).select(F.col("a.id").alias("later"), F.col("b.id").alias("earlier"))
-    matched = stored(confirmed(pairs, sets, found, least), "matched-lines")
+    matched = confirmed(pairs, sets, found, least)
 
     settled = matched.select(F.col("later").alias("id"), F.lit(True).alias("settled"))
     # Marked before the words become rows, so that only lines are shuffled for it.
@@ -210,8 +221,9 @@ def with_earlier_match(sets: DataFrame, found: DataFrame, least: float) -> DataF
         return pairs.select(F.greatest("a.id", "b.id").alias("later"), F.least("a.id", "b.id").alias("earlier"))
 
     # One share of the words after the other, since all of them at once take more disk than the texts.
-    shares = [stored(met(marked.where(F.pmod("token", F.lit(SHARES)) == share)), "met-lines") for share in range(SHARES)]
-    return matched.union(confirmed(reduce(DataFrame.union, shares), sets, found, least))
+    with scratch(sets.sparkSession) as keep:
+        shares = [keep(met(marked.where(F.pmod("token", F.lit(SHARES)) == share)), "met-lines") for share in range(SHARES)]
+        return matched.union(confirmed(reduce(DataFrame.union, shares), sets, found, least))
 
 
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -219,17 +231,18 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     Lines are ordered by doc_id, version of the text, and line number.
     """
-    found = stored(lines(docs, frequencies(docs)), "lines")
-    n = F.size("tokens")
-    words = F.slice("tokens", F.col("alone") + 1, F.greatest(prefix_size(n, least) - F.col("alone"), F.lit(0)))
-    first = F.struct(*PLACE, n.alias("n"), "bits", "alone", words.alias("words"))
-    distinct = found.groupBy(*KEY).agg(F.min(first).alias("first"), F.count("*").alias("places")).select(*KEY, "first.*", "places")
-    sets = with_stored_order(stored(distinct.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE), "distinct-lines"), "id")
-    near = with_earlier_match(sets, found, least).select(F.col("later").alias("id"), F.lit(True).alias("near"))
-    # Only sets with a line to remove go on.
-    decided = sets.join(near, "id", "left").where("near or places > 1").select(*KEY, F.struct(*PLACE).alias("first"), "near")
-    again = found.select(*PLACE, *KEY).join(decided, KEY)
-    return again.where(F.coalesce("near", F.lit(False)) | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
+    with scratch(docs.sparkSession) as keep:
+        found = keep(lines(docs, frequencies(docs)), "lines")
+        n = F.size("tokens")
+        words = F.slice("tokens", F.col("alone") + 1, F.greatest(prefix_size(n, least) - F.col("alone"), F.lit(0)))
+        first = F.struct(*PLACE, n.alias("n"), *PARITIES, "alone", words.alias("words"))
+        distinct = found.groupBy(*KEY).agg(F.min(first).alias("first"), F.count("*").alias("places")).select(*KEY, "first.*", "places")
+        sets = with_stored_order(keep(distinct.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE), "distinct-lines"), "id")
+        near = with_earlier_match(sets, found, least).select(F.col("later").alias("id"), F.lit(True).alias("near"))
+        # Only sets with a line to remove go on.
+        decided = sets.join(near, "id", "left").where("near or places > 1").select(*KEY, F.struct(*PLACE).alias("first"), "near")
+        again = found.select(*PLACE, *KEY).join(decided, KEY)
+        return stored(again.where(F.coalesce("near", F.lit(False)) | (F.struct(*PLACE) != F.col("first"))).select(*PLACE), "repeated-lines")
 
 
 def without_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 import time
@@ -91,6 +92,30 @@ def test_a_changed_word_does_not_save_a_line(spark):
     )
 
 
+def test_long_lines_are_told_apart_before_their_words_are_fetched(spark):
+    # Made-up lines of 150 words each that have little in common.
+    draw = random.Random(7)
+    rows = [(i, " ".join(f"w{draw.randrange(5000)}" for _ in range(150))) for i in range(40)]
+    often = np.ones(line_dedup.SLOTS, np.uint8)
+    found = line_dedup.lines(spark.createDataFrame(rows, "doc_id long, text string"), often).collect()
+    flipped = [sum((row[bits] % 2**64) << 64 * i for i, bits in enumerate(line_dedup.PARITIES)) for row in found]
+    # Two lines with a similarity of 0.8 differ in at most a ninth of their words.
+    passed = [a for a, b in itertools.combinations(flipped, 2) if (a ^ b).bit_count() <= 300 / 9]
+    assert len(found) == 40 and len(passed) < 10
+
+
+def test_line_join_deletes_what_only_it_reads(spark):
+    root = shared_folder(spark, "any").rsplit("/", 1)[0].removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    # Made-up lines, the second one with another word.
+    words = [f"w{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["new", *words[1:]]))], "doc_id long, text string")
+    found = line_dedup.without_repeated_lines(docs)
+    left = {re.sub(r"-[0-9a-f]{32}$", "", name) for name in set(os.listdir(root)) - before}
+    assert left <= {"matched-lines", "repeated-lines"}
+    assert sorted(r["removed_lines"] for r in found.collect()) == [0, 1]
+
+
 def test_stored_results_leave_no_shuffle_files(spark):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {name for name in manager.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
