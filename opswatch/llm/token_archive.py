@@ -12,9 +12,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,11 +32,24 @@ PART_ROWS = 10_000
 # Each turn replaces up to TURN_RULES pairs that occur at least LEAST_COUNT times; all ids still fit 16 bits.
 TURNS, TURN_RULES, LEAST_COUNT = 6, 2_500, 16
 CACHED_WORDS = 400_000
+BATCH_ROWS = 1_000
 # The tokenizer never joins text across a space that follows a visible character.
 UNSAFE_SPACE = re.compile(r"\s ")
+# Words of Latin letters and common marks, also across a line break, and the pieces in which the tokenizer cuts them.
+LETTER, MARK = "A-Za-zÀ-ÖØ-öø-ʯ", ".,;:!?"
+PLAIN = re.compile(rf"[{LETTER}{MARK}](?:\n?[{LETTER}{MARK}])*")
+PIECE = re.compile(rf" ?[{LETTER}]+| ?[{MARK}]+|\n")
+# The vocabulary writes each byte as a visible character: those that are none by these.
+VISIBLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 SHARD = "part int, shard int, doc_ids binary, doc_starts binary, doc_lengths binary, rules binary, rule_lengths binary, symbols binary, n_ids long"
 
 
+def visible(piece: str) -> str:
+    if piece.isascii():
+        return piece.replace(" ", "Ġ").replace("\n", "Ċ")
+    return piece.encode().decode("latin-1").translate(VISIBLE)
+
+
 class Encoder:
     """Encodes whole texts; words are encoded once and remembered."""
 
@@ -41,8 +57,11 @@ class Encoder:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        cutter = self.tokenizer.pre_tokenizer
+        self.byte_level = isinstance(cutter, ByteLevel) and cutter.use_regex and self.tokenizer.normalizer is None
         self.clear()
 
     def clear(self) -> None:
@@ -53,28 +72,46 @@ class Encoder:
     def plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of words that follow a space."""
-        new = list(words - self.rows.keys())
-        found = self.plain([" " + w for w in new])
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint16)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+    def pieces(self, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
+        """The ids of the pieces of plain words, each after a space, and which of the pieces begin a word."""
+        found = PIECE.findall("".join([" " + w for w in words]))
+        tokenize = self.tokenizer.model.tokenize
+        known = {p: [t.id for t in tokenize(visible(p))] for p in set(found)}
+        return [known[p] for p in found], np.fromiter((p[0] == " " for p in found), bool, len(found))
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words that follow a space.
+
+        The model is given the pieces of plain words directly, which takes less
+        time than encoding each word as a text.
+        """
+        plain, others = [], []
+        for word in words:
+            (plain if self.byte_level and PLAIN.fullmatch(word) else others).append(word)
+        found, begins = self.pieces(plain)
+        found += self.plain([" " + w for w in others])
+        begins = np.concatenate([begins, np.ones(len(others), bool)])
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.rows.update(zip(plain + others, range(len(self.rows), len(self.rows) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint16)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[np.append(begins[1:], True)[: len(ends)]]])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.rows) > CACHED_WORDS:
             self.clear()
-        words = [None if UNSAFE_SPACE.search(t) else t.split(" ") for t in texts]
-        self.learn(set().union(*(w[1:] for w in words if w)))
-        heads = self.plain([w[0] if w else t for t, w in zip(texts, words)])
-        out = []
-        for head, split in zip(heads, words):
-            ids = np.array(head, np.uint16)
-            if split and len(split) > 1:
-                rows = np.fromiter(map(self.rows.__getitem__, split[1:]), np.int64, len(split) - 1)
-                ids = np.concatenate([ids, joined(self.ids, self.ends[rows], self.ends[rows + 1] - self.ends[rows])])
-            out.append(ids)
-        return out
+        whole = [UNSAFE_SPACE.search(t) is not None for t in texts]
+        # The first word follows no space.
+        cut = [(t, "", "") if w else t.partition(" ") for t, w in zip(texts, whole)]
+        heads = self.plain([head for head, _, _ in cut])
+        split = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cut], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn([w for w in distinct if w not in self.rows])
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        starts, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        ids, before = joined(self.ids, starts, lengths), np.concatenate([[0], np.cumsum(lengths)])
+        edges = before[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy())])]
+        return [np.concatenate([np.array(head, np.uint16), ids[a:b]]) for head, a, b in zip(heads, edges, edges[1:])]
 
 
 def joined(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -164,8 +201,8 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str | None = None) ->
         encoder, part, shard = Encoder(path), TaskContext.get().partitionId(), 0
         doc_ids, found, size = [], [], 0
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                some = batch.iloc[start : start + 200]
+            for start in range(0, len(batch), BATCH_ROWS):
+                some = batch.iloc[start : start + BATCH_ROWS]
                 for doc_id, ids in zip(some["doc_id"], encoder.encode([t or "" for t in some["text"]])):
                     doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                     found.append(np.append(ids, np.uint16(END)))

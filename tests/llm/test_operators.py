@@ -166,6 +166,23 @@ def test_encoder_handles_any_white_space():
     assert [ids.tolist() for ids in encoder.encode(texts)] == encoder.plain(texts)
 
 
+def test_encoder_handles_plain_words_by_their_pieces():
+    # Made-up words: letters and marks beside characters that need the whole tokenizer.
+    parts = ["a", "Zo", "é", "ÿĀ", "×", "ª", "漢", "7", "'s", "'ll", ".", ",!", "\n", "\n\n", "\t", "\x85", "\xa0", "Ġ", "<|endoftext|>", " "]
+    draw = random.Random(4)
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(30))) for _ in range(2_000)]
+    encoder = token_archive.Encoder(tokenizer_path(token_archive.VOCABULARY))
+    assert [ids.tolist() for ids in encoder.encode(texts)] == encoder.plain(texts)
+
+
+def test_new_plain_words_are_no_texts_of_their_own(monkeypatch):
+    encoder, sent = token_archive.Encoder(tokenizer_path(token_archive.VOCABULARY)), []
+    plain = encoder.plain
+    monkeypatch.setattr(encoder, "plain", lambda texts: sent.extend(texts) or plain(texts))
+    encoder.encode(["some plain words, été.\nNext line 7"])
+    assert sent == ["some", " 7"]
+
+
 def test_search_matches_all_pairs(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
     rows = vector_search.whole_numbers(vectors).toPandas()
