@@ -3,34 +3,28 @@
 A line is the set of its words.  Two sets with a Jaccard similarity of at least
 0.8 share a word among the rarest fifth of the longer one and the rarest ninth
 of the shorter one, so only lines that share such a word are compared, after
-filters on length, position and the parities of the set.  Words are split and
-numbered with numpy, whole batches of text at a time; everything after that is
-DataFrame code.  The words of all lines are written once and stay there until
-the join is done: what is shuffled are single words with the number of their line.
+filters on length, position and the parities of the set.  The words of all
+lines are written once and stay there until the join is done: what is shuffled
+are single words with the number of their line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opswatch.llm.common import fresh, let, scratch, stored, with_stored_order
+from opswatch.llm.common import SPACE_CLASS, SPACES, fresh, let, scratch, stored, with_stored_order
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hash slots. Any order of the words gives exact results;
 # the better it follows rarity, the fewer lines meet.
 SLOTS = 1 << 20
-BLOCKS = 256
 # All words are compared, in this many steps.
 SHARES = 4
-# Texts are split in portions of about this many bytes, which bounds the memory of a task.
-PORTION = 1 << 20
 # A line is known by its document, the version of the text where a doc_id has several, and its number from 0.
 PLACE = ["doc_id", "version", "line"]
 KEY = ["key", "more_key"]
@@ -38,73 +32,21 @@ KEY = ["key", "more_key"]
 # as parities, and unrelated ones in about half of these, however long they are.
 PARITIES = ["bits", "more_bits"]
 
-SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\f"))
-LETTERS = np.random.default_rng(3).integers(0, 2**63, 256, np.uint64)
-BASE = 0x9E3779B97F4A7C15
-MIXERS = [np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
+GAP = rf"{SPACE_CLASS}+"
 
 
-@lru_cache(maxsize=4)
-def powers(base: int, size: int) -> np.ndarray:
-    """1, base, base ** 2, ... modulo 2 ** 64."""
-    factors = np.full(size, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-def mixed(values: np.ndarray, mixer: np.uint64) -> np.ndarray:
-    values = values * mixer
-    values ^= values >> np.uint64(32)
-    return values * MIXERS[0]
-
-
-def portions(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts in lower case, in portions, each with the number of its first text."""
-    start, size, portion = 0, 0, []
-    for number, text in enumerate(texts):
-        portion.append(text.lower().encode("utf-8", "replace"))
-        size += len(portion[-1])
-        if size >= PORTION:
-            yield start, portion
-            start, size, portion = number + 1, 0, []
-    if portion:
-        yield start, portion
-
-
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash of every word, and the number of its line, counted through all texts.
-
-    The hash is a polynomial of the word's bytes, read off one running sum over all texts.
-    """
-    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    size = max(PORTION, 1 << len(data).bit_length())
-    sums = np.cumsum(LETTERS[data] * powers(BASE, size)[: len(data)])
-    # Both ends are white space or the start, whose terms cancel out or are taken away here.
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    words = (sums[ends - 1] - before) * powers(pow(BASE, -1, 2**64), size)[starts]
-    return mixed(words, MIXERS[1]) >> np.uint64(32), np.searchsorted(np.flatnonzero(data == 10), starts)
+def slot(word: Column) -> Column:
+    return F.pmod(word, F.lit(SLOTS))
 
 
 def frequencies(docs: DataFrame) -> np.ndarray:
     """How often the words of each slot occur, in powers of two: 0 for never, 1 for once."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for _, texts in portions(batch["text"].to_pylist()):
-                total += np.bincount((hashed_words(texts)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        yield pa.RecordBatch.from_pydict({"block": pa.array(range(BLOCKS), pa.int32()), "counts": [part.tobytes() for part in np.split(total, BLOCKS)]})
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.int64) for part in parts["counts"])
-        power = np.where(total > 0, 1 + np.log2(np.maximum(total, 1)), 0).astype(np.uint8)
-        return pd.DataFrame({"block": parts["block"][:1], "powers": [power.tobytes()]})
-
-    counts = docs.where("doc_id is not null and text is not null").select("text").mapInArrow(count, "block int, counts binary")
-    found = {row["block"]: row["powers"] for row in counts.groupBy("block").applyInPandas(add, "block int, powers binary").collect()}
-    return np.frombuffer(b"".join(found.get(block, bytes(SLOTS // BLOCKS)) for block in range(BLOCKS)), np.uint8)
+    words = docs.where("doc_id is not null").select(F.explode(F.split(F.lower("text"), GAP)).alias("word")).where("word <> ''")
+    counts = words.groupBy(slot(F.hash("word")).alias("slot")).count()
+    found = counts.select("slot", F.length(F.bin("count")).cast("byte").alias("power")).toArrow()
+    powers = np.zeros(SLOTS, np.uint8)
+    powers[found["slot"].to_numpy()] = found["power"].to_numpy()
+    return powers
 
 
 def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
@@ -113,42 +55,28 @@ def lines(docs: DataFrame, often: np.ndarray) -> DataFrame:
     ``tokens`` are the distinct words, rarest first, of which the first
     ``alone`` occur nowhere else; each word flips one of the 128 bits of ``bits`` and ``more_bits``.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_id, version = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "version"))
-            for first, texts in portions(batch["text"].to_pylist()):
-                words, line = hashed_words(texts)
-                rank = often[words % np.uint64(SLOTS)].astype(np.uint64)
-                # 26 bits for the line, 6 for the frequency, 32 for the word.
-                ordered = np.sort(line.astype(np.uint64) << np.uint64(38) | rank << np.uint64(32) | words)
-                ordered = ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
-                line = (ordered >> np.uint64(38)).astype(np.int64)
-                starts = np.flatnonzero(np.diff(line, prepend=-1))
-                if not len(starts):
-                    continue
-                words = ordered & np.uint64(0xFFFFFFFF)
-                before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
-                text = np.searchsorted(before, line[starts], "right") - 1
-                flips = np.uint64(1) << (words >> np.uint64(26))
-                group = (words >> np.uint64(25)) & np.uint64(1)
-                once = (ordered >> np.uint64(32) & np.uint64(63)) == 1
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": doc_id[first + text],
-                        "version": version[first + text],
-                        "line": (line[starts] - before[text]).astype(np.int32),
-                        "key": np.add.reduceat(mixed(words + np.uint64(1), MIXERS[1]), starts).view(np.int64),
-                        "more_key": np.add.reduceat(mixed(words + np.uint64(1), MIXERS[2]), starts).view(np.int64),
-                        "bits": np.bitwise_xor.reduceat(flips * (np.uint64(1) - group), starts).view(np.int64),
-                        "more_bits": np.bitwise_xor.reduceat(flips * group, starts).view(np.int64),
-                        "alone": np.add.reduceat(once, starts, dtype=np.int32),
-                        "tokens": pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), words.astype(np.uint32).view(np.int32)),
-                    }
-                )
-
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    return texts.mapInArrow(split, "doc_id long, version long, line int, key long, more_key long, bits long, more_bits long, alone int, tokens array<int>")
+    powers, least = F.lit(often.tobytes()), -(2**31)
+
+    def ranked(word: Column) -> Column:
+        """The frequency of a word above its 32 bits."""
+        power = F.ascii(F.substring(powers, slot(word) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(power.cast("long"), 32) + (word.cast("long") - least)
+
+    def parities(half: Callable[[Column], Column]) -> Column:
+        """One bit for each of 64 groups of half of the words; a shift heeds the last six bits of a word only."""
+        flipped = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one, word))
+        return F.aggregate(F.filter("tokens", half), F.lit(0).cast("long"), flipped)
+
+    one, version = F.lit(1).cast("long"), F.xxhash64("text").alias("version")
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), version, F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
+    full = texts.withColumn("content", F.btrim("content", F.lit(SPACES))).where("content <> ''")
+    words = full.select(*PLACE, F.transform(F.split("content", GAP), lambda word: F.hash(word)).alias("words"))
+    ordered = words.select(*PLACE, F.sort_array(F.transform(F.array_distinct("words"), ranked)).alias("ordered"))
+    tokens = F.transform("ordered", lambda word: (word.bitwiseAND(2**32 - 1) + least).cast("int"))
+    alone = F.size(F.filter("ordered", lambda word: word < 2 << 32))
+    keys = [F.xxhash64("tokens").alias("key"), F.xxhash64(F.lit(1), "tokens").alias("more_key")]
+    bits = [parities(half).alias(name) for half, name in zip((lambda word: word < 0, lambda word: word >= 0), PARITIES)]
+    return ordered.select(*PLACE, alone.alias("alone"), tokens.alias("tokens")).select(*PLACE, *keys, *bits, "alone", "tokens")
 
 
 def prefix_size(n: Column, share: float) -> Column:

@@ -104,6 +104,16 @@ def test_long_lines_are_told_apart_before_their_words_are_fetched(spark):
     assert len(found) == 40 and len(passed) < 10
 
 
+def test_lines_are_split_without_python_workers(spark):
+    # Made-up lines; the marks between words are white space of every kind.
+    docs = spark.createDataFrame([(1, "One two\ttwo \n \n\x0bthree"), (2, None)], "doc_id long, text string")
+    found = line_dedup.lines(docs, np.ones(line_dedup.SLOTS, np.uint8))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow", plan)
+    assert sorted((r["line"], len(r["tokens"]), r["alone"]) for r in found.collect()) == [(0, 2, 2), (2, 1, 1)]
+    assert sorted(line_dedup.frequencies(docs))[-4:] == [0, 1, 1, 2]
+
+
 def test_line_join_deletes_what_only_it_reads(spark):
     root = shared_folder(spark, "any").rsplit("/", 1)[0].removeprefix("file:")
     before = set(os.listdir(root)) if os.path.isdir(root) else set()
